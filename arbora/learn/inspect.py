@@ -50,9 +50,11 @@ def model_nodes(spark: SparkSession, model_path: str) -> DataFrame:
 
 
 def tree_weights(spark: SparkSession, model_path: str) -> DataFrame:
-    """``(tree_id, weight)`` from the saved ensemble."""
+    """``(tree_id, weight)`` from the saved ensemble, whose tree table holds
+    (tree id, tree parameters as JSON, weight) in that order."""
     meta = spark.read.parquet(f"{model_path}/treesMetadata")
-    return meta.select(F.col("treeID").cast("int").alias("tree_id"), F.col("weights").cast("double").alias("weight"))
+    tree_id, _, weight = meta.columns[:3]
+    return meta.select(F.col(tree_id).cast("int").alias("tree_id"), F.col(weight).cast("double").alias("weight"))
 
 
 def tree_summary(spark: SparkSession, model_path: str) -> DataFrame:

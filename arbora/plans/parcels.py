@@ -28,6 +28,7 @@ from arbora.operators.join import join_coverage, left_join
 from arbora.operators.profile import bin_edges, column_means
 from arbora.operators.stump import best_split
 from arbora.sources.tables import read_table
+from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,81 @@ BINNED = (
     "latitude", "longitude",
 )
 SALE_OUTPUT = ("parcelid", "logerror", "transactiondate", "loaded_at")
+# The attribute columns of parcel_properties, in table order.
+PROPERTY_ATTRIBUTES = (
+    "rooms", "baths", "beds", "area_sqft", "lot_sqft", "year_built", "stories", "pool", "garage_cars",
+    "heating", "aircon", "zone", "county", "land_use", "view_code", "units", "tax_building", "tax_land",
+    "tax_total", "tax_year", "latitude", "longitude", "census_block", "legal_desc",
+)
+
+_SALES_JOINED = "parcel_sales s LEFT JOIN parcel_properties p ON s.parcelid = p.parcelid"
+_SALE_SPLIT = sql.split_label(SEED, TRAIN_FRACTION, "parcelid", "transactiondate")
+
+# Reference SQL for the jobs below (tables as views under their names).
+SALES_WITH_PROPERTIES_SQL = (
+    "SELECT s.parcelid, s.logerror, s.transactiondate, s.loaded_at, "
+    + ", ".join(f"p.{c}" for c in PROPERTY_ATTRIBUTES)
+    + f" FROM {_SALES_JOINED}"
+)
+SALES_JOIN_COVERAGE_SQL = """
+WITH l AS (SELECT parcelid, count(*) AS ln FROM parcel_sales GROUP BY parcelid),
+     r AS (SELECT parcelid, count(*) AS rn FROM parcel_properties GROUP BY parcelid)
+SELECT CAST(coalesce(sum(ln), 0) AS BIGINT) AS sale_rows,
+       CAST(coalesce(sum(CASE WHEN rn IS NOT NULL THEN ln END), 0) AS BIGINT) AS matched_rows,
+       CAST(coalesce(sum(CASE WHEN rn IS NULL THEN ln END), 0) AS BIGINT) AS unmatched_rows,
+       CAST(coalesce(sum(ln * coalesce(rn, 1)), 0) AS BIGINT) AS joined_rows,
+       CAST(count(l.parcelid) AS BIGINT) AS parcels,
+       CAST(coalesce(max(ln), 0) AS BIGINT) AS top_parcel_rows
+FROM l LEFT JOIN r ON l.parcelid = r.parcelid
+"""
+FILL_MISSING_ZERO_SQL = (
+    "SELECT s.parcelid, s.logerror, coalesce(s.transactiondate, '0') AS transactiondate, s.loaded_at, "
+    + ", ".join(f"coalesce(p.{c}, '0') AS {c}" for c in PROPERTY_ATTRIBUTES)
+    + f" FROM {_SALES_JOINED}"
+)
+COERCE_PROPERTY_NUMBERS_SQL = (
+    "SELECT parcelid, "
+    + ", ".join(f"{sql.lenient(c)} AS {c}" for c in PROPERTY_ATTRIBUTES)
+    + " FROM parcel_properties"
+)
+FILL_JOINED_WITH_PROPERTY_MEANS_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"avg({sql.number(c)}) AS {c}" for c in MEAN_FILLED)
+    + " FROM parcel_properties) SELECT s.parcelid, s.transactiondate, s.loaded_at, "
+    + ", ".join(f"coalesce(p.{c}, CAST(m.{c} AS VARCHAR)) AS {c}" for c in MEAN_FILLED)
+    + f" FROM {_SALES_JOINED} CROSS JOIN m"
+)
+PROPERTY_COLUMN_MEANS_SQL = sql.means(sql.stacked("parcel_properties", PROPERTY_ATTRIBUTES))
+PROPERTY_CATEGORY_DICTIONARY_SQL = "SELECT * FROM " + sql.dictionary(
+    sql.stacked("parcel_properties", PROPERTY_ATTRIBUTES)
+)
+SPLIT_PARCEL_SALES_SQL = f"SELECT parcelid, logerror, transactiondate, loaded_at, {_SALE_SPLIT} AS split FROM parcel_sales"
+FIRST_SALES_BY_KEY_SQL = (
+    "SELECT parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
+    "ORDER BY parcelid, transactiondate, loaded_at, logerror LIMIT 100"
+)
+LOGERROR_STUMP_SQL = f"""
+WITH j AS (SELECT {sql.number('p.rooms')} AS x, s.logerror AS y FROM {_SALES_JOINED}),
+     v AS (SELECT x, count(*) AS n, sum(y) AS sy, sum(y * y) AS sq FROM j WHERE x IS NOT NULL GROUP BY x),
+     c AS (SELECT x, lead(x) OVER (ORDER BY x) AS nx,
+                  sum(n) OVER w AS ln, sum(sy) OVER w AS ls, sum(sq) OVER w AS lq,
+                  sum(n) OVER () AS tn, sum(sy) OVER () AS ts, sum(sq) OVER () AS tq
+           FROM v WINDOW w AS (ORDER BY x ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT (x + nx) / 2 AS threshold, CAST(ln AS BIGINT) AS left_rows, CAST(tn - ln AS BIGINT) AS right_rows,
+       ls / ln AS left_mean, (ts - ls) / (tn - ln) AS right_mean
+FROM c WHERE nx IS NOT NULL
+ORDER BY (lq - ls * ls / ln) + ((tq - lq) - (ts - ls) * (ts - ls) / (tn - ln)), threshold
+LIMIT 1
+"""
+BASELINE_MONTH_RMSE_SQL = f"""
+WITH p AS (SELECT logerror, substr(transactiondate, 1, 7) AS month, {_SALE_SPLIT} AS split FROM parcel_sales),
+     tr AS (SELECT month, avg(logerror) AS mm FROM p WHERE split = 'train' GROUP BY month),
+     g AS (SELECT avg(logerror) AS gm FROM p WHERE split = 'train')
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CASE WHEN count(*) > 0 THEN sqrt(avg(power(coalesce(tr.mm, g.gm) - p.logerror, 2))) END AS rmse
+FROM p LEFT JOIN tr ON p.month = tr.month CROSS JOIN g
+WHERE p.split = 'test'
+"""
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:

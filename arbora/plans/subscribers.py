@@ -40,6 +40,7 @@ from arbora.operators.profile import (
 )
 from arbora.sources.csv import write_csv
 from arbora.sources.tables import read_table
+from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,104 @@ TRAIN_FRACTION = 0.7
 THRESHOLD = 100
 # Columns filled with their means.
 MEAN_FILLED = ("rev_mean", "mou_mean", "change_mou", "change_rev", "avg6mou", "avg6qty", "pre_hnd_price", "lor")
+# The columns of the subscribers table, in table order.
+SUBSCRIBER_COLUMNS = (
+    "cust_id", "rev_mean", "mou_mean", "da_mean", "ovrmou_mean", "ovrrev_mean", "vceovr_mean", "datovr_mean",
+    "roam_mean", "rev_range", "totmrc_range", "da_range", "ovrmou_range", "ovrrev_range", "vceovr_range",
+    "datovr_range", "roam_range", "change_mou", "change_rev", "unan_vce_mean", "unan_dat_mean", "comp_vce_mean",
+    "comp_dat_mean", "custcare_mean", "ccrndmou_mean", "cc_mou_mean", "inonemin_mean", "threeway_mean",
+    "mou_cvce_mean", "mou_rvce_mean", "owylis_vce_mean", "mouowylisv_mean", "iwylis_vce_mean", "mouiwylisv_mean",
+    "peak_vce_mean", "peak_dat_mean", "mou_peav_mean", "opk_vce_mean", "mou_opkv_mean", "drop_blk_mean",
+    "complete_mean", "callfwdv_mean", "unan_vce_range", "unan_dat_range", "recv_vce_range", "callfwdv_range",
+    "asl_flag", "totcalls", "totmou", "avgmou", "avgqty", "avg3mou", "avg3qty", "avg3rev", "avg6mou", "avg6qty",
+    "hnd_price", "pre_hnd_price", "lor", "marital", "wrkwoman", "forgntvl", "proptype", "pcowner", "kid0_2",
+    "kid3_5", "kid6_10", "kid11_15", "kid16_17", "car_buy", "open_date", "buy_phone", "minzu", "rating",
+)
+_TEXT_COLUMNS = SUBSCRIBER_COLUMNS[1:]
+_ALL = sql.stacked("subscribers", SUBSCRIBER_COLUMNS)
+_SPLIT = sql.split_label(SEED, TRAIN_FRACTION, "cust_id")
+
+# Reference SQL for the jobs below (tables as views under their names).
+SUBSCRIBER_COLUMN_MEANS_SQL = sql.means(sql.stacked("subscribers", _TEXT_COLUMNS))
+SUBSCRIBER_DISTINCT_VALUES_SQL = (
+    f"SELECT column_name, value, count(*) AS rows FROM {_ALL} WHERE value IS NOT NULL GROUP BY column_name, value"
+)
+SUBSCRIBER_CARDINALITY_SQL = f"""
+SELECT column_name, CAST(n AS BIGINT) AS distinct_values, has_null, n <= {THRESHOLD} AS encodable
+FROM (SELECT column_name, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n,
+             bool_or(value IS NULL) AS has_null
+      FROM {_ALL} GROUP BY column_name)
+"""
+SUBSCRIBER_PROFILE_SQL = f"""
+SELECT s.column_name, CAST(p.position AS INTEGER) AS position,
+       count(*) FILTER (WHERE value IS NULL) AS nulls, count(num) AS numbers,
+       count(*) FILTER (WHERE value IS NOT NULL AND num IS NULL) AS others,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       avg(num) AS mean, CAST(min(length(value)) AS INTEGER) AS min_length,
+       CAST(max(length(value)) AS INTEGER) AS max_length
+FROM (SELECT column_name, value, {sql.number('value')} AS num FROM {_ALL}) s
+JOIN {sql.positions(SUBSCRIBER_COLUMNS)} p ON s.column_name = p.column_name
+GROUP BY s.column_name, p.position
+"""
+SUBSCRIBER_CATEGORY_DICTIONARY_SQL = "SELECT * FROM " + sql.dictionary(_ALL, THRESHOLD)
+ENCODE_SUBSCRIBERS_SQL = f"""
+SELECT p.column_name, CAST(p.position AS INTEGER) AS position, CAST(c.n AS BIGINT) AS distinct_values,
+       c.n <= {THRESHOLD} AS encoded,
+       CASE WHEN c.n <= {THRESHOLD} THEN CAST(c.k AS INTEGER) END AS codes
+FROM {sql.positions(SUBSCRIBER_COLUMNS)} p
+JOIN (SELECT column_name, count(DISTINCT value) AS k,
+             count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n
+      FROM {_ALL} GROUP BY column_name) c ON p.column_name = c.column_name
+"""
+_TRAIN_TEXT = sql.stacked(f"(SELECT * FROM subscribers WHERE {_SPLIT} = 'train')", _TEXT_COLUMNS)
+_TEST_TEXT = sql.stacked(f"(SELECT * FROM subscribers WHERE {_SPLIT} = 'test')", _TEXT_COLUMNS, keep=["cust_id"])
+ENCODE_WITH_TRAIN_DICTIONARY_SQL = f"""
+SELECT t.cust_id, t.column_name, t.value, d.code
+FROM {_TEST_TEXT} t
+JOIN {sql.distinct_counts(_TRAIN_TEXT)} c ON t.column_name = c.column_name AND c.n <= {THRESHOLD}
+LEFT JOIN {sql.dictionary(_TRAIN_TEXT, THRESHOLD)} d ON t.column_name = d.column_name AND t.value = d.value
+"""
+_KEYED = sql.stacked("subscribers", SUBSCRIBER_COLUMNS, keep=["cust_id"])
+DECODE_SUBSCRIBER_CODES_SQL = f"""
+SELECT t.cust_id, t.column_name, d.code, d.value
+FROM {_KEYED} t
+JOIN {sql.distinct_counts(_ALL)} c ON t.column_name = c.column_name AND c.n <= {THRESHOLD}
+LEFT JOIN {sql.dictionary(_ALL, THRESHOLD)} d ON t.column_name = d.column_name AND t.value = d.value
+"""
+ENCODE_SUBSCRIBER_STREAM_SQL = f"""
+SELECT t.cust_id, t.column_name, d.code
+FROM {_KEYED} t
+JOIN {sql.distinct_counts(_ALL)} c ON t.column_name = c.column_name AND c.n <= {THRESHOLD}
+LEFT JOIN {sql.dictionary(_ALL, THRESHOLD)} d ON t.column_name = d.column_name AND t.value = d.value
+"""
+FILL_SUBSCRIBER_MEANS_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(f"avg({sql.number(c)}) AS {c}" for c in MEAN_FILLED)
+    + " FROM subscribers) SELECT s.cust_id, "
+    + ", ".join(f"coalesce(s.{c}, CAST(m.{c} AS VARCHAR)) AS {c}" for c in MEAN_FILLED)
+    + " FROM subscribers s CROSS JOIN m"
+)
+INDEX_RATING_LABELS_SQL = """
+SELECT rating, rows, CAST(row_number() OVER (ORDER BY rows DESC, rating) - 1 AS DOUBLE) AS label_index
+FROM (SELECT rating, count(*) AS rows FROM subscribers WHERE rating IS NOT NULL GROUP BY rating)
+"""
+SET_CONSTANT_COLUMN_SQL = "SELECT cust_id, 'x' AS f FROM subscribers"
+SPLIT_SUBSCRIBERS_SQL = f"SELECT cust_id, {_SPLIT} AS split FROM subscribers"
+BASELINE_RATING_PRECISION_SQL = f"""
+WITH r AS (SELECT hnd_price, rating, {_SPLIT} AS split FROM subscribers WHERE rating IS NOT NULL),
+     cnt AS (SELECT hnd_price, rating, count(*) AS n FROM r WHERE split = 'train' GROUP BY hnd_price, rating),
+     best AS (SELECT hnd_price, rating FROM
+              (SELECT *, row_number() OVER (PARTITION BY hnd_price ORDER BY n DESC, rating) AS rk FROM cnt)
+              WHERE rk = 1),
+     top AS (SELECT rating FROM r WHERE split = 'train' GROUP BY rating ORDER BY count(*) DESC, rating LIMIT 1)
+SELECT CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE t.rating = coalesce(b.rating, (SELECT rating FROM top))) AS BIGINT) AS correct,
+       CASE WHEN count(*) > 0 THEN
+            count(*) FILTER (WHERE t.rating = coalesce(b.rating, (SELECT rating FROM top))) / count(*) END
+       AS precision
+FROM r t LEFT JOIN best b ON t.hnd_price IS NOT DISTINCT FROM b.hnd_price
+WHERE t.split = 'test'
+"""
 
 
 def subscribers(spark: SparkSession, folder: str) -> DataFrame:

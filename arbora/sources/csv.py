@@ -16,9 +16,9 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"'}
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, *, sep: str = ",", multiline: bool = False
+    spark: SparkSession, path: str | list[str], *, sep: str = ",", multiline: bool = False
 ) -> DataFrame:
-    """Read a headered CSV file or folder as nullable strings, dropping malformed lines.
+    """Read headered CSV files or folders as nullable strings, dropping malformed lines.
 
     ``multiline`` allows quoted values that span lines, at the cost of reading
     each file in one task.

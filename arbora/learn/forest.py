@@ -26,9 +26,11 @@ def forest_options(
     feature_subset: str = "auto",
     checkpoint_interval: int = 10,
     cache_node_ids: bool = False,
+    bootstrap: bool = True,
     seed: int = 123,
 ) -> dict:
     return {
+        "bootstrap": bootstrap,
         "numTrees": num_trees,
         "maxDepth": max_depth,
         "maxBins": max_bins,

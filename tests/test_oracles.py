@@ -43,17 +43,22 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
-    duck_views(con, sf001)
+    duck_views(con, folder)
     return con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
+def test_job_matches_reference_sql(spark, folder, duck, name):
     job, query = CASES[name]
-    df = job(spark, sf001)
+    df = job(spark, folder)
     expected_rel = duck.sql(query)
     assert list(df.columns) == list(expected_rel.columns)
     got = normalized(df.collect())

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Any character that can never be part of a number or of the trimmed edges.
+_NOT_NUMERIC = r"[^0-9eE+.\-\x00-\x20]"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,15 +28,27 @@ def trim_control(c: Column | str) -> Column:
     return F.regexp_replace(_col(c).cast("string"), CONTROL_EDGES, "")
 
 
+def _numeric_cast(c: Column | str) -> tuple[Column, Column]:
+    # Spark's text-to-double cast trims U+0000..U+0020 at both ends and accepts
+    # exactly the plain decimal numbers plus forms that need a letter other
+    # than e/E (NaN, Infinity, 1d, hex). Ruling out every other character
+    # therefore gives the number rule with one cast and one character scan,
+    # instead of a trim and a full pattern match per value.
+    text = _col(c).cast("string")
+    value = text.try_cast("double")
+    return value, value.isNotNull() & ~text.rlike(_NOT_NUMERIC)
+
+
 def is_number(c: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number; null stays null."""
-    return trim_control(c).rlike(NUMBER_PATTERN)
+    value, ok = _numeric_cast(c)
+    return F.when(_col(c).isNotNull(), F.coalesce(ok, F.lit(False)))
 
 
 def number_or_null(c: Column | str) -> Column:
     """The value as a double when it is a number, else null."""
-    t = trim_control(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    value, ok = _numeric_cast(c)
+    return F.when(ok, value)
 
 
 def lenient_number(

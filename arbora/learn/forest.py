@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame
 from arbora.learn.indexers import fit_label_indexer, fit_slot_indexer
 
 
+def training_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread examples for a fit and keep them for its many passes.
+
+    Upstream steps may leave few partitions (adaptive execution merges small
+    shuffle outputs), which would leave tree learning to a few tasks. The rows
+    are hash-partitioned on their row keys, so the layout (and with it every
+    seeded fit) repeats, and a key holding many rows is still spread when the
+    keys include per-row columns. The partition count follows the session's
+    shuffle setting, which a cluster sizes to its data, and is at least the
+    number of cores.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys).persist()
+
+
 def forest_options(
     *,
     num_trees: int = 10,

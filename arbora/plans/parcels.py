@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from arbora.functions.hashing import split_label
 from arbora.functions.text import number_or_null
 from arbora.learn import inspect
-from arbora.learn.forest import fit_boosted_regressor, fit_forest_regressor
+from arbora.learn.forest import fit_boosted_regressor, fit_forest_regressor, training_rows
 from arbora.learn.metrics import overall_precision, rmse
 from arbora.operators.encode import fit_dictionary
 from arbora.operators.features import coerce_numbers, dense_examples, first_rows, with_split
 from arbora.operators.impute import fill_means, fit_means
 from arbora.operators.join import join_coverage, left_join
-from arbora.operators.profile import bin_edges, column_means
+from arbora.operators.profile import bin_edges, column_means, profile
 from arbora.operators.stump import best_split
 from arbora.sources.tables import read_table
 from arbora.plans import sqltext as sql
@@ -236,12 +236,13 @@ class BoostRun:
 def split_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Parcel examples with their 80/20 part."""
     ex = parcel_examples(spark, folder)
-    return ex.withColumn("split", split_label(SEED, TRAIN_FRACTION, KEY, "transactiondate"))
+    ex = ex.withColumn("split", split_label(SEED, TRAIN_FRACTION, KEY, "transactiondate"))
+    return training_rows(ex, KEY, "transactiondate", "loaded_at")
 
 
 def train_boosted(spark: SparkSession, folder: str, rounds: int = 50) -> BoostRun:
     """Fit 50 rounds of depth-5 boosted trees on the training sales."""
-    ex = split_examples(spark, folder).persist()
+    ex = split_examples(spark, folder)
     train = ex.where(F.col("split") == "train")
     test = ex.where(F.col("split") == "test")
     model = fit_boosted_regressor(train, rounds=rounds, max_depth=5, step_size=0.1, seed=SEED)
@@ -280,9 +281,30 @@ def boosting_round_rmse(spark: SparkSession, folder: str) -> DataFrame:
 
 def parcel_forest_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """20-tree regression forest of logerror; predictions for the held-out sales."""
-    ex = split_examples(spark, folder).persist()
+    ex = split_examples(spark, folder)
     train = ex.where(F.col("split") == "train")
     test = ex.where(F.col("split") == "test")
     model = fit_forest_regressor(train, max_categories=None, num_trees=20, max_depth=5, max_bins=32, seed=SEED)
     scored = model.transform(test)
     return scored.select("parcelid", F.col("label").alias("logerror"), "transactiondate", "loaded_at", "prediction")
+
+
+def property_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, numbers, other texts, distinct values, mean and text lengths of
+    every attribute column, in one job: which attributes are usable numbers,
+    codes to encode, or mostly missing."""
+    return profile(properties(spark, folder))
+
+
+def parcel_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-tree feature importances of the 20-tree logerror forest, with the
+    slot's column name: which attributes drive the valuation error."""
+    ex = split_examples(spark, folder)
+    model = fit_forest_regressor(
+        ex.where(F.col("split") == "train"), max_categories=None, num_trees=20, max_depth=5, max_bins=32, seed=SEED
+    )
+    path = inspect.save_model(model.stages[-1], new_run_dir(spark, "parcel_forest_importance") + "/model")
+    names = ["transactiondate", *attribute_columns(properties(spark, folder))]
+    slot_names = spark.createDataFrame(list(enumerate(names)), "feature int, column_name string")
+    imp = inspect.feature_importance(inspect.model_nodes(spark, path))
+    return imp.join(F.broadcast(slot_names), "feature").select("tree_id", "feature", "column_name", "importance")

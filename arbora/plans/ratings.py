@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arbora.functions.hashing import split_label
 from arbora.learn import inspect
-from arbora.learn.forest import fit_forest_classifier, last_stage
+from arbora.learn.forest import fit_forest_classifier, last_stage, training_rows
 from arbora.learn.metrics import accuracy
 from arbora.sources.delimited import check_labeled_lines, header_line, parse_labeled_lines
 from arbora.sources.tables import read_table
@@ -47,7 +47,8 @@ def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     100 values categorical; decoded predictions for the held-out lines. Logs the
     test error, tree weights and first-tree importances; the node table is
     written with the model."""
-    ex = parse_rating_lines(spark, folder).withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id")).persist()
+    ex = parse_rating_lines(spark, folder).withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id"))
+    ex = training_rows(ex, "line_id")
     model = fit_forest_classifier(
         ex.where(F.col("split") == "train"), index_rows=ex, max_categories=100,
         num_trees=10, max_depth=5, max_bins=100, seed=SEED,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from arbora.functions.hashing import split_label
 from arbora.functions.text import trim_control
-from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, forest_options
+from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, forest_options, training_rows
 from arbora.learn.indexers import fit_label_indexer, fit_slot_indexer, max_slot_categories
 from arbora.learn.metrics import split_report
 from arbora.plans import ratings, svm
@@ -86,8 +86,8 @@ def valid_runs(spark: SparkSession, folder: str) -> list[Row]:
 def _parts(spark: SparkSession, folder: str, run: Row) -> tuple[DataFrame, DataFrame]:
     ex = examples_of(spark, folder, run["source"])
     if run["test_source"]:
-        return ex, examples_of(spark, folder, run["test_source"])
-    parts = ex.withColumn("split", split_label(SEED, 1.0 - run["frac_test"], "line_id")).persist()
+        return training_rows(ex, "line_id"), examples_of(spark, folder, run["test_source"])
+    parts = training_rows(ex.withColumn("split", split_label(SEED, 1.0 - run["frac_test"], "line_id")), "line_id")
     return parts.where(F.col("split") == "train").drop("split"), parts.where(F.col("split") == "test").drop("split")
 
 

@@ -18,7 +18,7 @@ from arbora.functions.hashing import split_label
 from arbora.functions.text import is_number, number_or_null
 from arbora.functions.vectors import dense_vector
 from arbora.learn import inspect
-from arbora.learn.forest import fit_forest_classifier, last_stage
+from arbora.learn.forest import fit_forest_classifier, last_stage, training_rows
 from arbora.learn.indexers import label_index_table
 from arbora.learn.metrics import accuracy, confusion, overall_precision, split_report
 from arbora.operators.encode import (
@@ -367,7 +367,7 @@ def train_rating_forest(spark: SparkSession, folder: str) -> RatingForest:
     rated = subscribers(spark, folder).where(F.col(LABEL).isNotNull())
     examples, dictionary, numeric = rating_examples(rated)
     names = [c for c, _ in rating_features(rated, dictionary, numeric)]
-    examples = examples.withColumn("split", split_label(SEED, TRAIN_FRACTION, KEY)).persist()
+    examples = training_rows(examples.withColumn("split", split_label(SEED, TRAIN_FRACTION, KEY)), KEY)
     train = examples.where(F.col("split") == "train")
     model = fit_forest_classifier(
         train, index_rows=examples, max_categories=100, num_trees=10, max_depth=5, max_bins=100, seed=SEED
@@ -434,7 +434,7 @@ def score_unrated_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     subs = subscribers(spark, folder)
     rated = subs.where(F.col(LABEL).isNotNull())
     examples, dictionary, numeric = rating_examples(rated)
-    examples = examples.persist()
+    examples = training_rows(examples, KEY)
     model = fit_forest_classifier(
         examples, max_categories=100, handle_invalid="keep", num_trees=10, max_depth=5, max_bins=100, seed=SEED
     )

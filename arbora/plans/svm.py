@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from arbora.functions.hashing import split_label
 from arbora.learn import inspect
-from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, last_stage
+from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, last_stage, training_rows
 from arbora.learn.indexers import fit_slot_indexer, slot_category_table
 from arbora.learn.metrics import accuracy, rmse
 from arbora.sources.libsvm import check_svm_lines as check_lines
@@ -53,7 +53,7 @@ def index_svm_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_examples(spark: SparkSession, folder: str) -> DataFrame:
     ex = parse_svm_lines(spark, folder)
-    return ex.withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id")).persist()
+    return training_rows(ex.withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id")), "line_id")
 
 
 @dataclass

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arbora.functions.text import NUMBER_PATTERN, trim_control
+from arbora.functions.text import is_number, trim_control
 from arbora.functions.vectors import sparse_vector
 
 _EDGE = "[\\x00-\\x20]"
@@ -53,42 +53,36 @@ def _layout(header: str, label_position: int, delimiter: str, regex: bool) -> tu
     return label_index, n - 1
 
 
-def _parsed(
-    line: Column, header: str, label_position: int, delimiter: str, regex: bool
-) -> dict[str, Column]:
+def _staged(
+    lines: DataFrame, line: str, header: str, label_position: int, delimiter: str, regex: bool
+) -> DataFrame:
+    """Add the parsing steps as columns, one projection each, so every step
+    (split, field list, trimmed entries) is computed once per line."""
     label_index, width = _layout(header, label_position, delimiter, regex)
     pattern = delimiter if regex else _java_quote(delimiter)
-    raw = F.split(trim_control(line), pattern, -1)
-    last = F.aggregate(
-        F.sequence(F.lit(1), F.size(raw)),
-        F.lit(0),
-        lambda acc, i: F.when(F.element_at(raw, i) != "", i).otherwise(acc),
-    )
-    fields = F.slice(raw, 1, last)
-    label_text = trim_control(F.get(fields, label_index))
-    features = F.concat(F.slice(fields, 1, label_index), F.slice(fields, label_index + 2, 2**30))
-    entries = F.transform(
-        features, lambda x, i: F.struct(i.alias("i"), trim_control(x).alias("t"))
+    t = lines.withColumn("_is_header", F.col(line) == F.lit(header))
+    # Trailing empty fields are dropped: strip trailing delimiters, then split.
+    t = t.withColumn("_fields", F.split(F.regexp_replace(trim_control(F.col(line)), f"(?:{pattern})+$", ""), pattern, -1))
+    t = t.withColumn("_label_text", trim_control(F.get("_fields", label_index))).withColumn(
+        "_features", F.concat(F.slice("_fields", 1, label_index), F.slice("_fields", label_index + 2, 2**30))
     )
-    present = F.filter(entries, lambda e: e["t"] != "")
+    t = t.withColumn("_entries", F.transform("_features", lambda x, i: F.struct(i.alias("i"), trim_control(x).alias("t"))))
+    t = t.withColumn("_present", F.filter("_entries", lambda e: e["t"] != ""))
     problem = (
-        F.when(label_text.isNull() | (label_text == ""), F.lit("missing or blank label"))
-        .when(~label_text.rlike(NUMBER_PATTERN), F.lit("label is not a number"))
-        .when(F.size(features) > width, F.lit("more fields than the header"))
-        .when(F.exists(present, lambda e: ~e["t"].rlike(NUMBER_PATTERN)), F.lit("field is not a number"))
+        F.when(F.col("_label_text").isNull() | (F.col("_label_text") == ""), F.lit("missing or blank label"))
+        .when(~is_number("_label_text"), F.lit("label is not a number"))
+        .when(F.size("_features") > width, F.lit("more fields than the header"))
+        .when(F.exists("_present", lambda e: ~is_number(e["t"])), F.lit("field is not a number"))
+    )
+    return t.select(
+        "*",
+        problem.alias("_problem"),
+        F.col("_label_text").try_cast("double").alias("_label"),
+        F.transform("_present", lambda e: e["i"]).alias("_indices"),
+        F.transform("_present", lambda e: e["t"].try_cast("double")).alias("_values"),
+        F.size(F.filter("_entries", lambda e: e["t"] == "")).alias("_blank"),
+        F.col(line).rlike(f"^{_EDGE}|{_EDGE}$|{_EDGE}{pattern}|{pattern}{_EDGE}").alias("_padded"),
     )
-    return {
-        "is_header": line == F.lit(header),
-        "label": label_text.try_cast("double"),
-        "indices": F.transform(present, lambda e: e["i"]),
-        "values": F.transform(present, lambda e: e["t"].try_cast("double")),
-        "blank_fields": F.size(F.filter(entries, lambda e: e["t"] == "")),
-        "padded": line.rlike(
-            f"^{_EDGE}|{_EDGE}$|{_EDGE}{pattern}|{pattern}{_EDGE}"
-        ),
-        "problem": problem,
-        "width": F.lit(width),
-    }
 
 
 def parse_labeled_lines(
@@ -111,25 +105,22 @@ def parse_labeled_lines(
     if on_error not in ("fail", "drop"):
         raise ValueError("on_error must be 'fail' or 'drop'")
     _, width = _layout(header, label_position, delimiter, regex)
-    p = _parsed(F.col(line), header, label_position, delimiter, regex)
-    data = lines.where(~p["is_header"])
+    data = _staged(lines.where(F.col(line) != F.lit(header)), line, header, label_position, delimiter, regex)
     if on_error == "drop":
-        data = data.where(p["problem"].isNull())
-        label = p["label"]
+        data = data.where(F.col("_problem").isNull())
+        label = F.col("_label")
     else:
         label = F.coalesce(
             F.when(
-                p["problem"].isNotNull(),
-                F.raise_error(
-                    F.concat(F.lit("bad data line ("), p["problem"], F.lit("): "), F.col(line))
-                ),
+                F.col("_problem").isNotNull(),
+                F.raise_error(F.concat(F.lit("bad data line ("), F.col("_problem"), F.lit("): "), F.col(line))),
             ).cast("double"),
-            p["label"],
+            F.col("_label"),
         )
     return data.select(
         F.col(line_id).alias("line_id"),
         label.alias("label"),
-        sparse_vector(width, p["indices"], p["values"]).alias("features"),
+        sparse_vector(width, F.col("_indices"), F.col("_values")).alias("features"),
     )
 
 
@@ -146,13 +137,13 @@ def check_labeled_lines(
     """Per-file counts before parsing: ``lines``, ``header_lines``, ``data_lines``,
     ``blank_fields`` (empty feature fields), ``padded_lines`` (white space at an
     end or around a field) and ``bad_lines`` (lines the parser would reject)."""
-    p = _parsed(F.col(line), header, label_position, delimiter, regex)
-    data = ~p["is_header"]
-    return lines.groupBy(group).agg(
+    staged = _staged(lines, line, header, label_position, delimiter, regex)
+    data = ~F.col("_is_header")
+    return staged.groupBy(group).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(p["is_header"], 1)).alias("header_lines"),
+        F.count(F.when(F.col("_is_header"), 1)).alias("header_lines"),
         F.count(F.when(data, 1)).alias("data_lines"),
-        F.coalesce(F.sum(F.when(data, p["blank_fields"])), F.lit(0)).cast("bigint").alias("blank_fields"),
-        F.count(F.when(data & p["padded"], 1)).alias("padded_lines"),
-        F.count(F.when(data & p["problem"].isNotNull(), 1)).alias("bad_lines"),
+        F.coalesce(F.sum(F.when(data, F.col("_blank"))), F.lit(0)).cast("bigint").alias("blank_fields"),
+        F.count(F.when(data & F.col("_padded"), 1)).alias("padded_lines"),
+        F.count(F.when(data & F.col("_problem").isNotNull(), 1)).alias("bad_lines"),
     )

@@ -1,9 +1,10 @@
 """LIBSVM text lines (``label index:value ...``) as labelled sparse examples.
 
 Lines are parsed with native array expressions, one row per line, so the work
-spreads over the input partitions with no shuffle. Blank lines and ``#``
-comment lines are skipped; every other line must be well formed or the job
-fails with the offending text in the message.
+spreads over the input partitions with no shuffle. Each intermediate (trimmed
+text, tokens, index and value texts) is its own projection, so it is computed
+once per line. Blank lines and ``#`` comment lines are skipped; every other line
+must be well formed or the job fails with the offending text in the message.
 """
 
 from __future__ import annotations
@@ -11,58 +12,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbora.functions.text import trim_control
+from arbora.functions.text import is_number, trim_control
 from arbora.functions.vectors import sparse_vector
 
-_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-# One feature token: a 1-based index, a colon and a number.
-TOKEN_PATTERN = r"^0*[1-9][0-9]*:" + _NUMBER + "$"
-LABEL_PATTERN = "^" + _NUMBER + "$"
-
-
-def _kept(text: Column) -> Column:
-    return (text != "") & ~text.startswith("#")
-
-
-def _parts(line: Column) -> dict[str, Column]:
-    text = trim_control(line)
-    tokens = F.split(text, r"[\x00-\x20]+")
-    label_token = F.get(tokens, 0)
-    pairs = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    indices = F.transform(pairs, lambda p: F.substring_index(p, ":", 1).try_cast("int") - 1)
-    values = F.transform(pairs, lambda p: F.substring_index(p, ":", -1).try_cast("double"))
-    return {
-        "text": text,
-        "kept": _kept(text),
-        "label_token": label_token,
-        "label": F.when(label_token.rlike(LABEL_PATTERN), label_token.try_cast("double")),
-        "pairs": pairs,
-        "indices": indices,
-        "values": values,
-    }
-
-
-def _problem(p: dict[str, Column], width: Column | None) -> Column:
-    bad_label = ~p["label_token"].rlike(LABEL_PATTERN)
-    bad_token = F.exists(p["pairs"], lambda t: ~t.rlike(TOKEN_PATTERN))
-    unordered = F.array_sort(F.array_distinct(p["indices"])) != p["indices"]
+
+def _valid_token(p: Column) -> Column:
+    """``index:value`` with a 1-based integer index and a number."""
+    idx = F.substring_index(p, ":", 1)
+    val = F.substring_index(p, ":", -1)
+    return (
+        (F.length(idx) > 0)
+        & (F.translate(idx, "0123456789", "") == "")
+        & (F.coalesce(idx.try_cast("int"), F.lit(0)) >= 1)
+        & F.coalesce(is_number(val), F.lit(False))
+        & (F.concat(idx, F.lit(":"), val) == p)
+    )
+
+
+def _stages(lines: DataFrame, line: str) -> DataFrame:
+    t = lines.withColumn("_t", trim_control(F.col(line)))
+    t = t.withColumn("_kept", (F.col("_t") != "") & ~F.col("_t").startswith("#"))
+    t = t.withColumn("_tokens", F.split("_t", r"[\x00-\x20]+"))
+    t = t.withColumn("_label_token", F.get("_tokens", 0)).withColumn(
+        "_pairs", F.slice("_tokens", 2, F.greatest(F.size("_tokens") - 1, F.lit(0)))
+    )
+    t = t.withColumn("_indices", F.transform("_pairs", lambda p: F.substring_index(p, ":", 1).try_cast("int") - 1))
+    t = t.withColumn("_values", F.transform("_pairs", lambda p: F.substring_index(p, ":", -1).try_cast("double")))
+    return t.withColumn(
+        "_label", F.when(F.coalesce(is_number("_label_token"), F.lit(False)), F.col("_label_token").try_cast("double"))
+    )
+
+
+def _problem(width: int | None) -> Column:
+    unordered = F.array_sort(F.array_distinct("_indices")) != F.col("_indices")
     problem = (
-        F.when(bad_label, F.lit("label is not a number"))
-        .when(bad_token, F.lit("token is not index:value"))
+        F.when(F.col("_label").isNull(), F.lit("label is not a number"))
+        .when(F.exists("_pairs", lambda p: ~_valid_token(p)), F.lit("token is not index:value"))
         .when(unordered, F.lit("indices are not strictly ascending"))
     )
     if width is not None:
         problem = problem.when(
-            F.coalesce(F.array_max(p["indices"]), F.lit(-1)) >= width,
-            F.lit("index beyond the vector width"),
+            F.coalesce(F.array_max("_indices"), F.lit(-1)) >= width, F.lit("index beyond the vector width")
         )
     return problem
 
 
 def svm_width(lines: DataFrame, line: str = "line") -> int:
     """Largest 1-based index over the kept lines (0 when there is none)."""
-    p = _parts(F.col(line))
-    row = lines.where(p["kept"]).agg(F.max(F.array_max(p["indices"]) + 1).alias("w")).first()
+    row = _stages(lines, line).where("_kept").agg(F.max(F.array_max("_indices") + 1).alias("w")).first()
     return int(row["w"] or 0)
 
 
@@ -81,16 +78,15 @@ def parse_svm_lines(
     """
     if width is None:
         width = svm_width(lines, line)
-    p = _parts(F.col(line))
-    problem = _problem(p, F.lit(width))
+    staged = _stages(lines, line).where("_kept").withColumn("_problem", _problem(width))
     checked = F.when(
-        problem.isNotNull(),
-        F.raise_error(F.concat(F.lit("bad LIBSVM line ("), problem, F.lit("): "), p["text"])),
+        F.col("_problem").isNotNull(),
+        F.raise_error(F.concat(F.lit("bad LIBSVM line ("), F.col("_problem"), F.lit("): "), F.col("_t"))),
     )
-    return lines.where(p["kept"]).select(
+    return staged.select(
         F.col(line_id).alias("line_id"),
-        F.coalesce(checked.cast("double"), p["label"]).alias("label"),
-        sparse_vector(width, p["indices"], p["values"]).alias("features"),
+        F.coalesce(checked.cast("double"), F.col("_label")).alias("label"),
+        sparse_vector(width, F.col("_indices"), F.col("_values")).alias("features"),
     )
 
 
@@ -102,15 +98,14 @@ def check_svm_lines(lines: DataFrame, *, line_id: str = "line_id", line: str = "
     ``explicit_zeros`` tokens whose value is 0; ``repeated_lines`` kept lines
     whose exact text already occurred on an earlier line.
     """
-    p = _parts(F.col(line))
-    kept = p["kept"]
-    zeros = F.size(F.filter(p["values"], lambda v: v == 0.0))
-    return lines.agg(
+    kept = F.col("_kept")
+    zeros = F.size(F.filter("_values", lambda v: v == 0.0))
+    return _stages(lines, line).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(kept, 1)).alias("examples"),
         F.count(F.when(~kept, 1)).alias("skipped"),
-        F.coalesce(F.max(F.when(kept, F.array_max(p["indices"]) + 1)), F.lit(0)).cast("int").alias("width"),
-        F.count_distinct(F.when(kept, p["label"])).alias("labels"),
+        F.coalesce(F.max(F.when(kept, F.array_max("_indices") + 1)), F.lit(0)).cast("int").alias("width"),
+        F.count_distinct(F.when(kept, F.col("_label"))).alias("labels"),
         F.coalesce(F.sum(F.when(kept, zeros)), F.lit(0)).cast("bigint").alias("explicit_zeros"),
         (F.count(F.when(kept, 1)) - F.count_distinct(F.when(kept, F.col(line)))).alias("repeated_lines"),
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.functions.text import is_number, trim_control
@@ -147,3 +147,30 @@ def check_labeled_lines(
         F.count(F.when(data & F.col("_padded"), 1)).alias("padded_lines"),
         F.count(F.when(data & F.col("_problem").isNotNull(), 1)).alias("bad_lines"),
     )
+
+
+def read_labeled_text(
+    spark: SparkSession,
+    path: str | list[str],
+    *,
+    label_position: int = -1,
+    delimiter: str = ",",
+    regex: bool = False,
+    on_error: str = "fail",
+) -> DataFrame:
+    """Read delimited text files that each start with the same header (such as
+    a CSV folder written in parts) as ``(line_id, label, features)``.
+
+    The header is the first line the reader returns; every copy of it, in
+    every file, is dropped. ``line_id`` numbers lines within the read and
+    repeats for the same files and split settings.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+    first = lines.select("line").first()
+    if first is None:
+        raise ValueError(f"no lines under {path}")
+    return parse_labeled_lines(
+        lines, first["line"], label_position=label_position, delimiter=delimiter, regex=regex, on_error=on_error
+    )

@@ -9,7 +9,7 @@ must be well formed or the job fails with the offending text in the message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.functions.text import is_number, trim_control
@@ -109,3 +109,12 @@ def check_svm_lines(lines: DataFrame, *, line_id: str = "line_id", line: str = "
         F.coalesce(F.sum(F.when(kept, zeros)), F.lit(0)).cast("bigint").alias("explicit_zeros"),
         (F.count(F.when(kept, 1)) - F.count_distinct(F.when(kept, F.col(line)))).alias("repeated_lines"),
     )
+
+
+def read_svm_text(spark: SparkSession, path: str | list[str], *, width: int | None = None) -> DataFrame:
+    """Read LIBSVM text files as ``(line_id, label, features)``; blank and
+    comment lines are skipped and ``line_id`` numbers the lines of the read."""
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")
+    )
+    return parse_svm_lines(lines, width=width)

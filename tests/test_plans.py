@@ -63,7 +63,8 @@ def test_parse_and_check_rating_lines(spark, sf001):
         label = float(EDGE.sub("", fields[width]))
         feats = {i: float(EDGE.sub("", f)) for i, f in enumerate(fields[:width]) if EDGE.sub("", f) != ""}
         assert got[lid].label == label
-        assert {i: got[lid].features[i] for i in got[lid].features.indices} == feats
+        vec = got[lid].features
+        assert dict(zip(vec.indices.tolist(), vec.values.tolist())) == feats
     check = {r.file_name: r for r in ratings.check_rating_lines(spark, sf001).collect()}
     per_file = Counter(f for _, f, _ in rows)
     for f, n in per_file.items():

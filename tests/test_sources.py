@@ -10,6 +10,8 @@ from arbora.sources import (
     parse_labeled_lines,
     parse_svm_lines,
     read_csv_text,
+    read_labeled_text,
+    read_svm_text,
     write_csv,
 )
 
@@ -108,3 +110,19 @@ def test_csv_round_trip_keeps_spaces_quotes_and_refuses_existing(spark, scratch)
     assert read_csv_text(spark, empty).first()["e"] is None
     assert write_csv(df.select(F.lit(1).alias("z")), out) == "exists"
     assert sorted(read_csv_text(spark, out).collect(), key=str) == sorted(rows, key=str)
+
+
+def test_labeled_text_files_drop_the_header_of_every_part(spark, scratch):
+    for part, rows in enumerate([FOUR_ROWS[1:3], FOUR_ROWS[3:]]):
+        with open(f"{scratch}/part-{part}.csv", "w") as fh:
+            fh.write("\n".join([FOUR_ROWS[0], *rows]) + "\n")
+    got = read_labeled_text(spark, scratch, label_position=0).collect()
+    assert sorted((r.label, tuple(r.features.toArray())) for r in got) == sorted([
+        (0.0, (2.0, 0.0, 3.0)), (1.0, (7.0, 5.0, 1.0)), (0.0, (1.0, 2.0, 0.0)), (1.0, (0.0, 0.0, 0.0))])
+
+
+def test_libsvm_text_files(spark, scratch):
+    with open(f"{scratch}/a.txt", "w") as fh:
+        fh.write("0 1:2 3:3\n# note\n1 1:7 2:5 3:1\n\n")
+    got = read_svm_text(spark, f"{scratch}/a.txt").collect()
+    assert sorted((r.label, r.features.size) for r in got) == [(0.0, 3), (1.0, 3)]

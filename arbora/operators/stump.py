@@ -37,35 +37,49 @@ def best_split(df: DataFrame, x: Column | str, y: Column | str, *, values_per_ra
     else:
         rng = F.lit(0)
     stats = stats.withColumn("r", rng)
-    per_range = stats.groupBy("r").agg(
-        F.sum("n").alias("rn"), F.sum("s").alias("rs"), F.sum("q").alias("rq"), F.min("x").alias("rmin")
-    )
-    # At most `ranges` rows: a window over all of them is a bounded, single-task step.
-    order = Window.orderBy("r")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = per_range.select(
-        "r",
-        F.coalesce(F.sum("rn").over(before), F.lit(0)).alias("on"),
-        F.coalesce(F.sum("rs").over(before), F.lit(0.0)).alias("os"),
-        F.coalesce(F.sum("rq").over(before), F.lit(0.0)).alias("oq"),
-        F.lead("rmin").over(order).alias("next_min"),
-        F.sum("rn").over(everything).alias("tn"),
-        F.sum("rs").over(everything).alias("ts"),
-        F.sum("rq").over(everything).alias("tq"),
-    )
     w = Window.partitionBy("r").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     wl = Window.partitionBy("r").orderBy("x")
-    cum = stats.join(F.broadcast(offsets), "r").select(
-        "x",
-        (F.col("on") + F.sum("n").over(w)).alias("ln"),
-        (F.col("os") + F.sum("s").over(w)).alias("ls"),
-        (F.col("oq") + F.sum("q").over(w)).alias("lq"),
-        F.coalesce(F.lead("x").over(wl), F.col("next_min")).alias("next_x"),
-        "tn",
-        "ts",
-        "tq",
-    )
+    if ranges == 1:
+        # Fewer than `values_per_range` distinct values: one range, no offsets.
+        whole = Window.partitionBy("r")
+        cum = stats.select(
+            "x",
+            F.sum("n").over(w).alias("ln"),
+            F.sum("s").over(w).alias("ls"),
+            F.sum("q").over(w).alias("lq"),
+            F.lead("x").over(wl).alias("next_x"),
+            F.sum("n").over(whole).alias("tn"),
+            F.sum("s").over(whole).alias("ts"),
+            F.sum("q").over(whole).alias("tq"),
+        )
+    else:
+        per_range = stats.groupBy("r").agg(
+            F.sum("n").alias("rn"), F.sum("s").alias("rs"), F.sum("q").alias("rq"), F.min("x").alias("rmin")
+        )
+        # At most `ranges` rows: a window over all of them is a bounded, single-task step.
+        order = Window.orderBy("r")
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        offsets = per_range.select(
+            "r",
+            F.coalesce(F.sum("rn").over(before), F.lit(0)).alias("on"),
+            F.coalesce(F.sum("rs").over(before), F.lit(0.0)).alias("os"),
+            F.coalesce(F.sum("rq").over(before), F.lit(0.0)).alias("oq"),
+            F.lead("rmin").over(order).alias("next_min"),
+            F.sum("rn").over(everything).alias("tn"),
+            F.sum("rs").over(everything).alias("ts"),
+            F.sum("rq").over(everything).alias("tq"),
+        )
+        cum = stats.join(F.broadcast(offsets), "r").select(
+            "x",
+            (F.col("on") + F.sum("n").over(w)).alias("ln"),
+            (F.col("os") + F.sum("s").over(w)).alias("ls"),
+            (F.col("oq") + F.sum("q").over(w)).alias("lq"),
+            F.coalesce(F.lead("x").over(wl), F.col("next_min")).alias("next_x"),
+            "tn",
+            "ts",
+            "tq",
+        )
     rn = F.col("tn") - F.col("ln")
     rs = F.col("ts") - F.col("ls")
     rq = F.col("tq") - F.col("lq")

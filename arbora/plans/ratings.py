@@ -18,6 +18,7 @@ from arbora.learn.forest import fit_forest_classifier, last_stage, training_rows
 from arbora.learn.metrics import accuracy
 from arbora.sources.delimited import check_labeled_lines, header_line, parse_labeled_lines
 from arbora.sources.tables import read_table
+from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,38 @@ SEED = 123
 TRAIN_FRACTION = 0.7
 
 
+def _fields(x: str) -> str:
+    return f"string_split(regexp_replace({sql.trimmed(x)}, ',+$', ''), ',')"
+
+
+def _trimmed_is_number(x: str) -> str:
+    return f"regexp_full_match({sql.trimmed(x)}, '{sql.NUMBER_RE}')"
+
+
+# Reference SQL for the jobs below (tables as views under their names).
+CHECK_RATING_LINES_SQL = rf"""
+WITH h AS (SELECT line AS header FROM rating_lines ORDER BY line_id LIMIT 1),
+     w AS (SELECT len({_fields('header')}) - 1 AS width, header FROM h),
+     l AS (SELECT r.file_name, r.line, r.line = w.header AS is_header, w.width,
+                  {_fields('r.line')} AS f FROM rating_lines r CROSS JOIN w),
+     p AS (SELECT *, f[width + 1] AS label_text,
+                  list_concat(f[1:width], f[width + 2:]) AS feats FROM l)
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE is_header) AS header_lines,
+       count(*) FILTER (WHERE NOT is_header) AS data_lines,
+       CAST(coalesce(sum(CASE WHEN NOT is_header THEN
+            len(list_filter(feats, lambda x: {sql.trimmed('x')} = '')) END), 0) AS BIGINT) AS blank_fields,
+       count(*) FILTER (WHERE NOT is_header AND regexp_matches(line,
+            '^[\x00-\x20]|[\x00-\x20]$|[\x00-\x20],|,[\x00-\x20]')) AS padded_lines,
+       count(*) FILTER (WHERE NOT is_header AND (
+            label_text IS NULL OR {sql.trimmed('label_text')} = '' OR NOT {_trimmed_is_number('label_text')}
+            OR len(feats) > width
+            OR len(list_filter(feats, lambda x: {sql.trimmed('x')} <> '' AND NOT {_trimmed_is_number('x')})) > 0
+       )) AS bad_lines
+FROM p GROUP BY file_name
+"""
+
+
 def rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rating_lines")
 

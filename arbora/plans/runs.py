@@ -29,6 +29,7 @@ from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, for
 from arbora.learn.indexers import fit_label_indexer, fit_slot_indexer, max_slot_categories
 from arbora.learn.metrics import split_report
 from arbora.plans import ratings, svm
+from arbora.plans import sqltext as sql
 from arbora.sources.tables import read_table
 from arbora.workspace import new_run_dir, path_exists
 
@@ -40,6 +41,63 @@ MAX_DEPTH_LIMIT = 30
 SOURCES = ("svm_lines", "rating_lines")
 TASKS = ("classification", "regression")
 
+_SVM_SLOTS = rf"""
+(SELECT CAST(split_part(x, ':', 1) AS INTEGER) - 1 AS slot, CAST(split_part(x, ':', 2) AS DOUBLE) AS value, id
+ FROM (SELECT line_id AS id, unnest(string_split_regex(t, '[\x00-\x20]+')[2:]) AS x
+       FROM (SELECT line_id, {sql.trimmed('line')} AS t FROM svm_lines)
+       WHERE t <> '' AND NOT starts_with(t, '#')))
+"""
+_SVM_EXAMPLES = rf"""
+(SELECT count(*) FROM (SELECT {sql.trimmed('line')} AS t FROM svm_lines) WHERE t <> '' AND NOT starts_with(t, '#'))
+"""
+_RATING_SLOTS = rf"""
+(SELECT pos - 1 AS slot, CAST({sql.trimmed('x')} AS DOUBLE) AS value, id
+ FROM (SELECT id, unnest(feats) AS x, generate_subscripts(feats, 1) AS pos
+       FROM (SELECT r.line_id AS id,
+                    list_concat(f[1:w.width], f[w.width + 2:]) AS feats
+             FROM (SELECT line_id, line,
+                          string_split(regexp_replace({sql.trimmed('line')}, ',+$', ''), ',') AS f
+                   FROM rating_lines) r
+             CROSS JOIN (SELECT len(string_split(regexp_replace({sql.trimmed('line')}, ',+$', ''), ',')) - 1 AS width,
+                                line AS header
+                         FROM rating_lines ORDER BY line_id LIMIT 1) w
+             WHERE r.line <> w.header))
+ WHERE {sql.trimmed('x')} <> '')
+"""
+_RATING_EXAMPLES = """
+(SELECT count(*) FROM rating_lines WHERE line <> (SELECT line FROM rating_lines ORDER BY line_id LIMIT 1))
+"""
+
+
+def _max_categories_sql(slots: str, examples: str, limit: int) -> str:
+    """Largest distinct-value count among slots with at most ``limit`` values,
+    an absent entry counting as 0.0."""
+    return f"""(SELECT coalesce(max(k), 0) FROM (
+        SELECT slot, count(DISTINCT value) + CASE WHEN count(DISTINCT id) < {examples}
+                                                   AND count(*) FILTER (WHERE value = 0) = 0 THEN 1 ELSE 0 END AS k
+        FROM {slots} GROUP BY slot) WHERE k <= {limit})"""
+
+
+# Reference SQL for the settings check (tables as views under their names).
+CHECK_FOREST_SETTINGS_SQL = f"""
+WITH arity AS (
+    SELECT 'svm_lines' AS src, {_max_categories_sql(_SVM_SLOTS, _SVM_EXAMPLES, MAX_CATEGORIES)} AS categories
+    UNION ALL
+    SELECT 'rating_lines', {_max_categories_sql(_RATING_SLOTS, _RATING_EXAMPLES, MAX_CATEGORIES)}),
+checked AS (
+    SELECT r.run_id, lower({sql.trimmed('r.algo')}) AS algo,
+           CASE WHEN lower({sql.trimmed('r.algo')}) NOT IN ('classification', 'regression') THEN 'unknown algo'
+                WHEN NOT (r.frac_test >= 0 AND r.frac_test < 1) THEN 'frac_test out of range'
+                WHEN NOT (r.max_depth >= 0 AND r.max_depth <= {MAX_DEPTH_LIMIT}) THEN 'max_depth out of range'
+                WHEN NOT (r.max_bins >= 2 AND r.max_bins >= coalesce(a.categories, 0)) THEN 'max_bins too small'
+                WHEN NOT (r.source IN ('svm_lines', 'rating_lines')
+                          AND (r.test_source IS NULL OR r.test_source IN ('svm_lines', 'rating_lines')))
+                     THEN 'unknown source'
+           END AS reason
+    FROM forest_runs r LEFT JOIN arity a ON r.source = a.src)
+SELECT run_id, algo, reason IS NULL AS valid, reason FROM checked
+"""
+
 
 def examples_of(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """Labelled sparse examples ``(line_id, label, features)`` of a source table."""

@@ -22,6 +22,7 @@ from arbora.learn.metrics import accuracy, rmse
 from arbora.sources.libsvm import check_svm_lines as check_lines
 from arbora.sources.libsvm import parse_svm_lines as parse_lines
 from arbora.sources.tables import read_table
+from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,44 @@ SEED = 123
 TRAIN_FRACTION = 0.7
 MAX_CATEGORIES = 4
 
+_KEPT_LINES = rf"""
+(SELECT line, kept, string_split_regex(t, '[\x00-\x20]+') AS tok
+ FROM (SELECT line, t, t <> '' AND NOT starts_with(t, '#') AS kept
+       FROM (SELECT line, {sql.trimmed('line')} AS t FROM svm_lines)))
+"""
+# Reference SQL for the jobs below (tables as views under their names).
+CHECK_SVM_LINES_SQL = f"""
+SELECT count(*) AS lines,
+       count(*) FILTER (WHERE kept) AS examples,
+       count(*) FILTER (WHERE NOT kept) AS skipped,
+       CAST(coalesce(max(CASE WHEN kept THEN
+            list_max(list_transform(tok[2:], lambda x: CAST(split_part(x, ':', 1) AS INTEGER))) END), 0) AS INTEGER)
+           AS width,
+       count(DISTINCT CASE WHEN kept THEN TRY_CAST(tok[1] AS DOUBLE) END) AS labels,
+       CAST(coalesce(sum(CASE WHEN kept THEN
+            len(list_filter(tok[2:], lambda x: TRY_CAST(split_part(x, ':', 2) AS DOUBLE) = 0)) END), 0) AS BIGINT)
+           AS explicit_zeros,
+       count(*) FILTER (WHERE kept) - count(DISTINCT CASE WHEN kept THEN line END) AS repeated_lines
+FROM {_KEPT_LINES}
+"""
+INDEX_SVM_FEATURES_SQL = f"""
+WITH kk AS (SELECT tok FROM {_KEPT_LINES} WHERE kept),
+     pairs AS (SELECT CAST(split_part(x, ':', 1) AS INTEGER) - 1 AS slot, CAST(split_part(x, ':', 2) AS DOUBLE) AS value
+               FROM (SELECT unnest(tok[2:]) AS x FROM kk)),
+     width AS (SELECT coalesce(max(slot) + 1, 0) AS w FROM pairs),
+     named AS (SELECT slot, count(*) AS n FROM pairs GROUP BY slot),
+     vals AS (SELECT DISTINCT slot, value FROM pairs
+              UNION
+              SELECT s.range AS slot, 0.0 AS value FROM range(0, (SELECT w FROM width)) s
+              LEFT JOIN named ON named.slot = s.range
+              WHERE coalesce(named.n, 0) < (SELECT count(*) FROM kk)),
+     cats AS (SELECT slot FROM vals GROUP BY slot HAVING count(*) <= {MAX_CATEGORIES})
+SELECT CAST(v.slot AS INTEGER) AS slot, v.value,
+       CAST(row_number() OVER (PARTITION BY v.slot ORDER BY CASE WHEN v.value = 0 THEN 0 ELSE 1 END, v.value) - 1
+            AS INTEGER) AS code
+FROM vals v JOIN cats ON v.slot = cats.slot
+"""
+
 
 def svm_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "svm_lines")

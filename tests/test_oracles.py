@@ -3,11 +3,14 @@
 import duckdb
 import pytest
 
-from arbora.plans import documents, parcels, subscribers
+from arbora.plans import documents, parcels, ratings, subscribers, svm
 from arbora.streaming import jobs as streams
 from tests.conftest import duck_views, normalized
 
 CASES = {
+    "check_svm_lines": (svm.check_svm_lines, svm.CHECK_SVM_LINES_SQL),
+    "index_svm_features": (svm.index_svm_features, svm.INDEX_SVM_FEATURES_SQL),
+    "check_rating_lines": (ratings.check_rating_lines, ratings.CHECK_RATING_LINES_SQL),
     "rule_accuracy": (documents.rule_accuracy, documents.RULE_ACCURACY_SQL),
     "baseline_month_rmse": (parcels.baseline_month_rmse, parcels.BASELINE_MONTH_RMSE_SQL),
     "baseline_rating_precision": (subscribers.baseline_rating_precision, subscribers.BASELINE_RATING_PRECISION_SQL),
@@ -65,3 +68,12 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     expected = normalized(expected_rel.fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+def test_forest_settings_check_matches_reference_sql(spark, sf001):
+    from arbora.plans import runs
+
+    con = duckdb.connect()
+    duck_views(con, sf001)
+    got = normalized(runs.check_forest_settings(spark, sf001).collect())
+    assert got == normalized(con.sql(runs.CHECK_FOREST_SETTINGS_SQL).fetchall())

@@ -57,31 +57,42 @@ def fit_dictionary(
     exclude: Sequence[str] = (),
     screen: bool = True,
 ) -> CategoryDictionary:
-    """Fit the code dictionary of every column with at most ``threshold`` values."""
+    """Fit the code dictionary of every column with at most ``threshold`` values.
+
+    With ``screen`` (the default) one HyperLogLog pass keeps the columns whose
+    estimate is at most about twice the threshold; without it one exact count
+    per column does (and every column's exact count is kept). Either way the
+    surviving columns hold a bounded number of values, and one more query
+    counts and ranks them exactly.
+    """
     cols = columns_of(df, columns, exclude)
-    candidates = cols
-    if screen and cols:
+    exact: dict[str, int] = {}
+    if not cols:
+        return CategoryDictionary({}, {})
+    if screen:
         est = {r["column_name"]: r["estimate"] for r in approx_cardinality(df, cols).collect()}
         candidates = [c for c in cols if est[c] <= 2 * threshold + 2]
+    else:
+        per_column = value_counts(df, cols).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
+        exact = {r["column_name"]: r["n"] for r in per_column.collect()}
+        candidates = [c for c in cols if exact.get(c, 0) <= threshold]
     if not candidates:
-        return CategoryDictionary({}, {})
-    counts = value_counts(df, candidates)
-    per_column = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    distinct = {r["column_name"]: r["n"] for r in per_column.collect()}
-    admitted = [c for c in candidates if distinct.get(c, 0) <= threshold]
-    ranked = (
-        counts.where(F.col("column_name").isin(admitted) & F.col("value").isNotNull())
-        .select(
-            "column_name",
-            "value",
-            (F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1).alias("code"),
-        )
-        .collect()
+        return CategoryDictionary({}, exact)
+    by_column = Window.partitionBy("column_name")
+    ranked = value_counts(df, candidates).select(
+        "column_name",
+        "value",
+        F.count(F.lit(1)).over(by_column).alias("n"),
+        (F.row_number().over(by_column.orderBy(F.col("value").asc_nulls_last())) - 1).alias("code"),
     )
+    rows = ranked.collect()
+    distinct = {r["column_name"]: r["n"] for r in rows}
+    admitted = [c for c in candidates if distinct.get(c, 0) <= threshold]
     values: dict[str, list[str]] = {c: [] for c in admitted}
-    for r in sorted(ranked, key=lambda r: (r["column_name"], r["code"])):
-        values[r["column_name"]].append(r["value"])
-    return CategoryDictionary(values, {c: distinct[c] for c in candidates if c in distinct})
+    for r in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
+        if r["column_name"] in values and r["value"] is not None:
+            values[r["column_name"]].append(r["value"])
+    return CategoryDictionary(values, {**exact, **distinct})
 
 
 def encode(df: DataFrame, dictionary: CategoryDictionary) -> DataFrame:

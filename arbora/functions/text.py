@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Any character that can never be part of a number or of the trimmed edges.
-_NOT_NUMERIC = r"[^0-9eE+.\-\x00-\x20]"
+# Characters a number may contain, with the U+0000..U+0020 that may pad it.
+_NUMERIC_CHARS = "0123456789eE+-." + "".join(chr(i) for i in range(0x21))
 
 
 def _col(c: Column | str) -> Column:
@@ -32,11 +32,11 @@ def _numeric_cast(c: Column | str) -> tuple[Column, Column]:
     # Spark's text-to-double cast trims U+0000..U+0020 at both ends and accepts
     # exactly the plain decimal numbers plus forms that need a letter other
     # than e/E (NaN, Infinity, 1d, hex). Ruling out every other character
-    # therefore gives the number rule with one cast and one character scan,
-    # instead of a trim and a full pattern match per value.
+    # therefore gives the number rule with one cast and one character
+    # translation, instead of a trim and a full pattern match per value.
     text = _col(c).cast("string")
     value = text.try_cast("double")
-    return value, value.isNotNull() & ~text.rlike(_NOT_NUMERIC)
+    return value, value.isNotNull() & (F.translate(text, _NUMERIC_CHARS, "") == "")
 
 
 def is_number(c: Column | str) -> Column:

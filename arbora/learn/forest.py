@@ -23,13 +23,15 @@ def training_rows(df: DataFrame, *keys: str) -> DataFrame:
     shuffle outputs), which would leave tree learning to a few tasks. The rows
     are hash-partitioned on their row keys, so the layout (and with it every
     seeded fit) repeats, and a key holding many rows is still spread when the
-    keys include per-row columns. The partition count follows the session's
-    shuffle setting, which a cluster sizes to its data, and is at least the
-    number of cores.
+    keys include per-row columns. Tree learning makes a pass over every
+    partition per tree level, so the default is one partition per core
+    (``defaultParallelism``); set ``spark.arbora.trainingPartitions`` for
+    example sets much larger than the cluster's memory per core.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *keys).persist()
+    configured = spark.conf.get("spark.arbora.trainingPartitions", None)
+    n = int(configured) if configured else spark.sparkContext.defaultParallelism
+    return df.repartition(max(1, n), *keys).persist()
 
 
 def forest_options(

@@ -83,3 +83,9 @@ def feature_importance(nodes: DataFrame) -> DataFrame:
     return per_feature.join(per_tree, "tree_id").where(F.col("tw") > 0).select(
         "tree_id", "feature", (F.col("w") / F.col("tw")).alias("importance")
     )
+
+
+def write_nodes(spark: SparkSession, model_path: str, path: str) -> str:
+    """Write the node table of a saved ensemble as parquet at ``path`` (new)."""
+    model_nodes(spark, model_path).write.mode("errorifexists").parquet(path)
+    return path

@@ -87,7 +87,9 @@ def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
         num_trees=10, max_depth=5, max_bins=100, seed=SEED,
     )
     test = model.transform(ex.where(F.col("split") == "test"))
-    path = inspect.save_model(last_stage(model), new_run_dir(spark, "classify_rating_lines") + "/model")
+    run = new_run_dir(spark, "classify_rating_lines")
+    path = inspect.save_model(last_stage(model), f"{run}/model")
+    inspect.write_nodes(spark, path, f"{run}/nodes")
     err = accuracy(test, "prediction", "indexed_label").first()
     nodes = inspect.model_nodes(spark, path)
     first_tree = inspect.feature_importance(nodes.where(F.col("tree_id") == 0)).orderBy("feature").collect()

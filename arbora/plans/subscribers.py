@@ -386,7 +386,8 @@ def rate_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "rate_subscribers")
     persist_dictionary(forest.dictionary.to_frame(spark), path=f"{run}/dictionary")
     model_path = inspect.save_model(last_stage(forest.model), f"{run}/model")
-    log.info("rating forest nodes written with the model at %s", model_path)
+    nodes = inspect.write_nodes(spark, model_path, f"{run}/nodes")
+    log.info("rating forest node table written to %s", nodes)
     test = _scored(forest).where(F.col("split") == "test")
     err = accuracy(test, "prediction", "indexed_label").first()
     log.info("rating forest: test rows %s, test error %s", err["rows"], err["test_error"])

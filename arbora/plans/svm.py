@@ -118,7 +118,9 @@ def classify_job(spark: SparkSession, folder: str, name: str = "classify_svm_lin
     """Train the classifier, then report: test error, the node table (written
     with the model), tree weights and the first tree's feature importances."""
     forest = train_classifier(spark, folder)
-    path = inspect.save_model(last_stage(forest.model), new_run_dir(spark, name) + "/model")
+    run = new_run_dir(spark, name)
+    path = inspect.save_model(last_stage(forest.model), f"{run}/model")
+    inspect.write_nodes(spark, path, f"{run}/nodes")
     err = accuracy(forest.test_scores(), "prediction", "indexed_label").first()
     nodes = inspect.model_nodes(spark, path)
     weights = [r["weight"] for r in inspect.tree_weights(spark, path).orderBy("tree_id").collect()]
@@ -151,7 +153,9 @@ def regress_svm_lines(spark: SparkSession, folder: str) -> DataFrame:
         num_trees=20, max_depth=5, max_bins=32, seed=SEED,
     )
     scored = model.transform(ex.where(F.col("split") == "test"))
-    path = inspect.save_model(last_stage(model), new_run_dir(spark, "regress_svm_lines") + "/model")
+    run = new_run_dir(spark, "regress_svm_lines")
+    path = inspect.save_model(last_stage(model), f"{run}/model")
+    nodes = inspect.write_nodes(spark, path, f"{run}/nodes")
     err = rmse(scored).first()
-    log.info("LIBSVM regression forest: test rows %s, rmse %s, nodes at %s", err["rows"], err["rmse"], path)
+    log.info("LIBSVM regression forest: test rows %s, rmse %s, node table at %s", err["rows"], err["rmse"], nodes)
     return scored.select("line_id", "label", "prediction")

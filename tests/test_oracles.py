@@ -7,6 +7,11 @@ from arbora.plans import documents, parcels, ratings, subscribers, svm
 from arbora.streaming import jobs as streams
 from tests.conftest import duck_views, normalized
 
+SPARK_TYPE = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+    "BOOLEAN": "boolean", "TIMESTAMP": "timestamp_ntz",
+}
+
 CASES = {
     "check_svm_lines": (svm.check_svm_lines, svm.CHECK_SVM_LINES_SQL),
     "index_svm_features": (svm.index_svm_features, svm.INDEX_SVM_FEATURES_SQL),
@@ -64,6 +69,8 @@ def test_job_matches_reference_sql(spark, folder, duck, name):
     df = job(spark, folder)
     expected_rel = duck.sql(query)
     assert list(df.columns) == list(expected_rel.columns)
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        SPARK_TYPE[str(t)] for t in expected_rel.types]
     got = normalized(df.collect())
     expected = normalized(expected_rel.fetchall())
     assert len(got) == len(expected)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.operators.profile import approx_cardinality, columns_of, value_counts
+from arbora.sources.tables import as_frame
 
 DICTIONARY_SCHEMA = "column_name string, code int, value string"
 
@@ -50,7 +51,7 @@ class CategoryDictionary:
 
 
 def fit_dictionary(
-    df: DataFrame,
+    df: DataFrame | str,
     columns: Sequence[str] | None = None,
     *,
     threshold: int = 100,
@@ -63,8 +64,10 @@ def fit_dictionary(
     estimate is at most about twice the threshold; without it one exact count
     per column does (and every column's exact count is kept). Either way the
     surviving columns hold a bounded number of values, and one more query
-    counts and ranks them exactly.
+    counts and ranks them exactly. ``df`` is a DataFrame or the name of a view
+    or table.
     """
+    df = as_frame(df)
     cols = columns_of(df, columns, exclude)
     exact: dict[str, int] = {}
     if not cols:
@@ -85,7 +88,9 @@ def fit_dictionary(
         F.count(F.lit(1)).over(by_column).alias("n"),
         (F.row_number().over(by_column.orderBy(F.col("value").asc_nulls_last())) - 1).alias("code"),
     )
-    rows = ranked.collect()
+    # Only admitted columns send their values to the driver; a rejected one
+    # sends a single row carrying its exact count.
+    rows = ranked.where((F.col("n") <= threshold) | (F.col("code") == 0)).collect()
     distinct = {r["column_name"]: r["n"] for r in rows}
     admitted = [c for c in candidates if distinct.get(c, 0) <= threshold]
     values: dict[str, list[str]] = {c: [] for c in admitted}

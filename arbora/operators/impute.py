@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from arbora.operators.profile import column_means
+from arbora.sources.tables import as_frame
 
 
-def fit_means(source: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Mean of the values that read as numbers in each column (None when there are none)."""
-    rows = column_means(source, columns).select("column_name", "mean").collect()
+def fit_means(source: DataFrame | str, columns: Sequence[str]) -> dict[str, float | None]:
+    """Mean of the values that read as numbers in each column (None when there
+    are none). ``source`` is a DataFrame or the name of a view or table."""
+    rows = column_means(as_frame(source), columns).select("column_name", "mean").collect()
     return {r["column_name"]: r["mean"] for r in rows}
 
 

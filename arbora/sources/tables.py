@@ -1,4 +1,5 @@
-"""Parquet tables kept as ``<folder>/<name>.parquet``."""
+"""Parquet tables kept as ``<folder>/<name>.parquet``, and named tables of the
+session catalog (temporary views included)."""
 
 from __future__ import annotations
 
@@ -21,3 +22,15 @@ def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = Tr
         if df.rdd.getNumPartitions() < cores:
             df = df.repartition(cores)
     return df
+
+
+def as_frame(source: DataFrame | str) -> DataFrame:
+    """``source`` itself, or the view or catalog table of that name in the
+    active session, so statistics can be fitted on a table other steps
+    registered with ``createOrReplaceTempView`` or ``saveAsTable``."""
+    if isinstance(source, str):
+        spark = SparkSession.getActiveSession()
+        if spark is None:
+            raise RuntimeError(f"no active Spark session to look up table {source!r}")
+        return spark.table(source)
+    return source

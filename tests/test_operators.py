@@ -80,6 +80,22 @@ def test_fill_means_keeps_types(spark):
     assert fill_means(text, fit_means(text, ["b"])).collect()[3].b == "3.3333333333333335"
 
 
+def test_fits_take_a_view_name(spark):
+    df = spark.createDataFrame(
+        [("2", "x", 1.5), ("7", None, None), (" 1 ", "y", 2.5), (None, "x", None), ("n/a", "z", 4.0)],
+        "a string, b string, c double",
+    )
+    df.createOrReplaceTempView("fit_source")
+    assert fit_means("fit_source", ["a", "c"]) == fit_means(df, ["a", "c"])
+    assert fit_means("fit_source", ["c"])["c"] == spark.sql(
+        "select avg(c) from fit_source where c is not null").first()[0]
+    by_name = fit_dictionary("fit_source", threshold=4, screen=False)
+    assert by_name.values == fit_dictionary(df, threshold=4, screen=False).values
+    assert "a" not in by_name.values and by_name.distinct_values["a"] == 5
+    assert by_name.values["b"] == [
+        r.b for r in spark.sql("select distinct b from fit_source where b is not null order by b").collect()]
+
+
 def test_salted_left_join_equals_plain_join(spark):
     rng = random.Random(3)
     # Made-up facts where key 1 holds a third of the rows.

@@ -5,6 +5,7 @@ from arbora.operators.encode import (
     CategoryDictionary,
     decode,
     encode,
+    encode_to_csv,
     encoded_rows,
     fit_dictionary,
     persist_dictionary,
@@ -34,6 +35,7 @@ __all__ = [
     "dense_examples",
     "distinct_values",
     "encode",
+    "encode_to_csv",
     "encoded_rows",
     "fill_means",
     "first_rows",

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.operators.profile import approx_cardinality, columns_of, value_counts
+from arbora.sources.csv import write_csv
 from arbora.sources.tables import as_frame
 
 DICTIONARY_SCHEMA = "column_name string, code int, value string"
@@ -154,3 +155,52 @@ def persist_dictionary(
         frame.write.mode("errorifexists").parquet(path)
     else:
         raise ValueError("give a path or a table name")
+
+
+@dataclass
+class EncodeResult:
+    status: str
+    csv_path: str
+    dictionary_path: str | None
+    summary: DataFrame
+
+
+def encode_to_csv(
+    spark: SparkSession,
+    table: DataFrame,
+    csv_path: str,
+    dictionary_path: str,
+    *,
+    threshold: int = 100,
+    exclude: Sequence[str] = (),
+    screen: bool = False,
+) -> EncodeResult:
+    """Encode every column with at most ``threshold`` values, write the encoded
+    table as a headered CSV folder and persist the dictionary.
+
+    An existing CSV target is refused: the status is ``"exists"`` and neither
+    output is written. The summary has one row per input column: position,
+    exact distinct values (null counted; null for columns that were excluded,
+    or screened out as clearly above the threshold), whether it was encoded and
+    its code count.
+    """
+    dictionary = fit_dictionary(table, threshold=threshold, exclude=exclude, screen=screen)
+    status = write_csv(encode(table, dictionary), csv_path)
+    written_dictionary = None
+    if status == "written":
+        persist_dictionary(dictionary.to_frame(spark), path=dictionary_path)
+        written_dictionary = dictionary_path
+    rows = [
+        (
+            c,
+            i,
+            dictionary.distinct_values.get(c),
+            c in dictionary.values,
+            len(dictionary.values[c]) if c in dictionary.values else None,
+        )
+        for i, c in enumerate(table.columns)
+    ]
+    summary = spark.createDataFrame(
+        rows, "column_name string, position int, distinct_values bigint, encoded boolean, codes int"
+    )
+    return EncodeResult(status, csv_path, written_dictionary, summary)

@@ -21,11 +21,11 @@ from arbora.functions.text import number_or_null
 from arbora.learn import inspect
 from arbora.learn.forest import fit_boosted_regressor, fit_forest_regressor, training_rows
 from arbora.learn.metrics import overall_precision, rmse
-from arbora.operators.encode import fit_dictionary
+from arbora.operators.encode import encode_to_csv, fit_dictionary
 from arbora.operators.features import coerce_numbers, dense_examples, first_rows, with_split
 from arbora.operators.impute import fill_means, fit_means
 from arbora.operators.join import join_coverage, left_join
-from arbora.operators.profile import bin_edges, column_means, profile
+from arbora.operators.profile import bin_edges, cardinality, column_means, profile
 from arbora.operators.stump import best_split
 from arbora.sources.tables import read_table
 from arbora.plans import sqltext as sql
@@ -94,6 +94,12 @@ PROPERTY_COLUMN_MEANS_SQL = sql.means(sql.stacked("parcel_properties", PROPERTY_
 PROPERTY_CATEGORY_DICTIONARY_SQL = "SELECT * FROM " + sql.dictionary(
     sql.stacked("parcel_properties", PROPERTY_ATTRIBUTES)
 )
+PROPERTY_CARDINALITY_SQL = f"""
+SELECT column_name, CAST(n AS BIGINT) AS distinct_values, has_null, n <= 100 AS encodable
+FROM (SELECT column_name, count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n,
+             bool_or(value IS NULL) AS has_null
+      FROM {sql.stacked("parcel_properties", PROPERTY_ATTRIBUTES)} GROUP BY column_name)
+"""
 SPLIT_PARCEL_SALES_SQL = f"SELECT parcelid, logerror, transactiondate, loaded_at, {_SALE_SPLIT} AS split FROM parcel_sales"
 FIRST_SALES_BY_KEY_SQL = (
     "SELECT parcelid, logerror, transactiondate, loaded_at FROM parcel_sales "
@@ -308,3 +314,26 @@ def parcel_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
     slot_names = spark.createDataFrame(list(enumerate(names)), "feature int, column_name string")
     imp = inspect.feature_importance(inspect.model_nodes(spark, path))
     return imp.join(F.broadcast(slot_names), "feature").select("tree_id", "feature", "column_name", "importance")
+
+
+def property_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values of every attribute column (null counted as a value)
+    and whether the column is encodable at 100: sizes the attribute dictionary
+    before encoding."""
+    props = properties(spark, folder)
+    return cardinality(props, attribute_columns(props), threshold=100)
+
+
+def encode_properties(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every attribute column with at most 100 values to codes, write the
+    encoded table as a headered CSV folder and persist the dictionary beside it;
+    one summary row per column. The parcel key is never encoded, and columns
+    whose HyperLogLog estimate is far above 100 are not counted exactly (their
+    distinct_values is null)."""
+    run = new_run_dir(spark, "encode_properties")
+    result = encode_to_csv(
+        spark, properties(spark, folder), f"{run}/encoded_csv", f"{run}/dictionary",
+        threshold=100, exclude=[KEY], screen=True,
+    )
+    log.info("encoded attribute table written to %s, dictionary to %s", result.csv_path, result.dictionary_path)
+    return result.summary

@@ -75,17 +75,23 @@ def check_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     return check_labeled_lines(lines, header_line(lines), group="file_name", label_position=-1, delimiter=",")
 
 
-def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """10-tree, depth-5, 100-bin forest of the rating code; slots with at most
-    100 values categorical; decoded predictions for the held-out lines. Logs the
-    test error, tree weights and first-tree importances; the node table is
-    written with the model."""
+def train_rating_lines_forest(spark: SparkSession, folder: str):
+    """The fitted rating-file forest pipeline and its split examples."""
     ex = parse_rating_lines(spark, folder).withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id"))
     ex = training_rows(ex, "line_id")
     model = fit_forest_classifier(
         ex.where(F.col("split") == "train"), index_rows=ex, max_categories=100,
         num_trees=10, max_depth=5, max_bins=100, seed=SEED,
     )
+    return model, ex
+
+
+def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """10-tree, depth-5, 100-bin forest of the rating code; slots with at most
+    100 values categorical; decoded predictions for the held-out lines. Logs the
+    test error, tree weights and first-tree importances; the node table is
+    written with the model."""
+    model, ex = train_rating_lines_forest(spark, folder)
     test = model.transform(ex.where(F.col("split") == "test"))
     run = new_run_dir(spark, "classify_rating_lines")
     path = inspect.save_model(last_stage(model), f"{run}/model")
@@ -96,3 +102,10 @@ def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     log.info("rating-file forest: test rows %s, test error %s, tree 0 importances %s",
              err["rows"], err["test_error"], [(r["feature"], round(r["importance"], 6)) for r in first_tree])
     return test.select("line_id", "label", "predicted_label")
+
+
+def rating_lines_forest_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of every tree of the rating-file forest, read from its saved copy."""
+    model, _ = train_rating_lines_forest(spark, folder)
+    path = inspect.save_model(last_stage(model), new_run_dir(spark, "rating_lines_forest_nodes") + "/model")
+    return inspect.model_nodes(spark, path)

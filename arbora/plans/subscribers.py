@@ -23,12 +23,13 @@ from arbora.learn.indexers import label_index_table
 from arbora.learn.metrics import accuracy, confusion, overall_precision, split_report
 from arbora.operators.encode import (
     CategoryDictionary,
+    EncodeResult,
     decode,
+    encode_to_csv,
     encoded_rows,
     fit_dictionary,
     persist_dictionary,
 )
-from arbora.operators.encode import encode as encode_table
 from arbora.operators.features import with_split
 from arbora.operators.impute import fill_means, fit_means
 from arbora.operators.profile import (
@@ -38,7 +39,6 @@ from arbora.operators.profile import (
     distinct_values,
     profile,
 )
-from arbora.sources.csv import write_csv
 from arbora.sources.tables import read_table
 from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
@@ -194,45 +194,13 @@ def subscriber_category_dictionary(spark: SparkSession, folder: str) -> DataFram
     return spark.read.parquet(path)
 
 
-@dataclass
-class EncodeResult:
-    status: str
-    csv_path: str
-    dictionary_path: str | None
-    summary: DataFrame
-
-
 def encode_job(spark: SparkSession, table: DataFrame, csv_path: str, dictionary_path: str) -> EncodeResult:
-    """Encode every column with at most 100 values, write the encoded table as a
-    headered CSV folder and persist the dictionary.
-
-    An existing CSV target is refused: the status is ``"exists"`` and neither
-    output is written. The summary has one row per input column: position,
-    exact distinct values (null counted), whether it was encoded and its code
-    count.
-    """
-    dictionary = fit_dictionary(table, threshold=THRESHOLD, screen=False)
-    status = write_csv(encode_table(table, dictionary), csv_path)
-    written_dictionary = None
-    if status == "written":
-        persist_dictionary(dictionary.to_frame(spark), path=dictionary_path)
-        written_dictionary = dictionary_path
-    else:
+    """Encode every column with at most 100 values (exact counts for all columns)
+    to a headered CSV folder plus dictionary; see ``encode_to_csv``."""
+    result = encode_to_csv(spark, table, csv_path, dictionary_path, threshold=THRESHOLD, screen=False)
+    if result.status != "written":
         log.warning("encoded CSV target %s already exists; nothing written", csv_path)
-    rows = [
-        (
-            c,
-            i,
-            dictionary.distinct_values.get(c),
-            c in dictionary.values,
-            len(dictionary.values[c]) if c in dictionary.values else None,
-        )
-        for i, c in enumerate(table.columns)
-    ]
-    summary = spark.createDataFrame(
-        rows, "column_name string, position int, distinct_values bigint, encoded boolean, codes int"
-    )
-    return EncodeResult(status, csv_path, written_dictionary, summary)
+    return result
 
 
 def encode_subscribers(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,7 @@ CASES = {
     "property_column_means": (parcels.property_column_means, parcels.PROPERTY_COLUMN_MEANS_SQL),
     "subscriber_distinct_values": (subscribers.subscriber_distinct_values, subscribers.SUBSCRIBER_DISTINCT_VALUES_SQL),
     "subscriber_cardinality": (subscribers.subscriber_cardinality, subscribers.SUBSCRIBER_CARDINALITY_SQL),
+    "property_cardinality": (parcels.property_cardinality, parcels.PROPERTY_CARDINALITY_SQL),
     "subscriber_profile": (subscribers.subscriber_profile, subscribers.SUBSCRIBER_PROFILE_SQL),
     "subscriber_category_dictionary": (
         subscribers.subscriber_category_dictionary, subscribers.SUBSCRIBER_CATEGORY_DICTIONARY_SQL),

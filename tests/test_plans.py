@@ -206,3 +206,34 @@ def test_document_forest_and_runs(spark, sf001):
         assert (r.metric is None) == (r.rows == 0)
     resumed = runs.resume_forest_training(spark, sf001).collect()
     assert all(r.resumed_parts >= 1 and r.resumed_parts + r.trained_parts == r.parts for r in resumed)
+
+
+def test_property_cardinality_and_encoding(spark, sf001):
+    props = table(sf001, "parcel_properties").df()
+    expected = {c: int(props[c].nunique(dropna=False)) for c in props.columns if c != "parcelid"}
+    got = {r.column_name: r for r in parcels.property_cardinality(spark, sf001).collect()}
+    assert {c: r.distinct_values for c, r in got.items()} == expected
+    assert all(r.encodable == (r.distinct_values <= 100) for r in got.values())
+    assert all(r.has_null == bool(props[c].isna().any()) for c, r in got.items())
+    summary = {r.column_name: r for r in parcels.encode_properties(spark, sf001).collect()}
+    assert list(summary) == list(props.columns)
+    assert not summary["parcelid"].encoded and summary["parcelid"].distinct_values is None
+    for c, r in got.items():
+        assert summary[c].encoded == r.encodable
+        if r.encodable:
+            assert summary[c].distinct_values == r.distinct_values
+            assert summary[c].codes == r.distinct_values - int(r.has_null)
+
+
+def test_rating_lines_forest_nodes(spark, sf001):
+    nodes = ratings.rating_lines_forest_nodes(spark, sf001).collect()
+    by_id = {(n.tree_id, n.node_id): n for n in nodes}
+    assert sorted({n.tree_id for n in nodes}) == list(range(10))
+    for n in nodes:
+        if n.left_child >= 0:
+            kids = by_id[(n.tree_id, n.left_child)], by_id[(n.tree_id, n.right_child)]
+            assert n.rows == kids[0].rows + kids[1].rows and n.feature is not None
+        else:
+            assert n.feature is None and n.gain is None
+    per_tree = Counter(n.tree_id for n in nodes)
+    assert all(k % 2 == 1 and k <= 63 for k in per_tree.values())

@@ -1,11 +1,13 @@
 """Round trips and batch-versus-stream equalities for jobs without reference SQL."""
 
 import re
+from collections import Counter
 
 import duckdb
 from pyspark.sql import functions as F
 
 from arbora.operators import decode, fit_dictionary, persist_dictionary
+from arbora.operators.encode import encode_to_csv
 from arbora.plans import parcels, ratings, subscribers, svm
 from arbora.sources.csv import read_csv_text
 from arbora.streaming import jobs as streams
@@ -87,3 +89,22 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
         "parcelid", F.col("label").alias("logerror"), "transactiondate", "loaded_at", "prediction"
     )
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_encoded_attributes_decode_to_the_original(spark, data_root, scratch):
+    # The odd tables repeat keys and rows and hold nulls.
+    props = parcels.properties(spark, f"{data_root}/odd")
+    result = encode_to_csv(spark, props, f"{scratch}/csv", f"{scratch}/dictionary", exclude=["parcelid"], screen=True)
+    assert result.status == "written"
+    encoded_cols = [r.column_name for r in result.summary.where("encoded").collect()]
+    assert encoded_cols and "parcelid" not in encoded_cols
+    values = {}
+    for r in spark.read.parquet(f"{scratch}/dictionary").collect():
+        values[(r.column_name, r.code)] = r.value
+    encoded = read_csv_text(spark, f"{scratch}/csv")
+    decoded = Counter(
+        tuple(None if r[c] is None else values[(c, int(r[c]))] for c in encoded_cols)
+        for r in encoded.select(*encoded_cols).collect()
+    )
+    original = Counter(tuple(r) for r in props.select(*encoded_cols).collect())
+    assert decoded == original

@@ -12,10 +12,16 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from arbora.learn.indexers import fit_label_indexer, fit_slot_indexer
 
 
+# Target size of one cached partition of training rows (as JSON text, which
+# over-states the binary size, so real partitions come out smaller).
+DEFAULT_PARTITION_BYTES = 128 * 1024 * 1024
+
+
 def training_rows(df: DataFrame, *keys: str) -> DataFrame:
     """Spread examples for a fit and keep them for its many passes.
 
@@ -23,15 +29,32 @@ def training_rows(df: DataFrame, *keys: str) -> DataFrame:
     shuffle outputs), which would leave tree learning to a few tasks. The rows
     are hash-partitioned on their row keys, so the layout (and with it every
     seeded fit) repeats, and a key holding many rows is still spread when the
-    keys include per-row columns. Tree learning makes a pass over every
-    partition per tree level, so the default is one partition per core
-    (``defaultParallelism``); set ``spark.arbora.trainingPartitions`` for
-    example sets much larger than the cluster's memory per core.
+    keys include per-row columns.
+
+    Tree learning makes a pass over every partition per tree level, so small
+    example sets do best with one partition per core. The cache is therefore
+    built with one partition per core, then one aggregate over it counts the
+    rows and their size (the JSON text of each row: a dense vector's every
+    value, a sparse vector's stored entries). When partitions would exceed
+    ``spark.arbora.trainingPartitionBytes`` (128 MiB by default), the cached
+    rows are re-spread over as many partitions as that size needs. Setting
+    ``spark.arbora.trainingPartitions`` fixes the count instead.
     """
     spark = df.sparkSession
     configured = spark.conf.get("spark.arbora.trainingPartitions", None)
-    n = int(configured) if configured else spark.sparkContext.defaultParallelism
-    return df.repartition(max(1, n), *keys).persist()
+    if configured:
+        return df.repartition(max(1, int(configured)), *keys).persist()
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    rows = df.repartition(cores, *keys).persist()
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("b")).first()["b"] or 0
+    target = int(spark.conf.get("spark.arbora.trainingPartitionBytes", str(DEFAULT_PARTITION_BYTES)))
+    needed = -(-size // max(1, target))
+    if needed <= cores:
+        return rows
+    spread = rows.repartition(int(needed), *keys).persist()
+    spread.count()
+    rows.unpersist()
+    return spread
 
 
 def forest_options(

@@ -4,7 +4,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from arbora.learn import inspect
-from arbora.learn.forest import fit_boosted_regressor, fit_forest_classifier, fit_forest_regressor, last_stage
+from arbora.learn.forest import (
+    fit_boosted_regressor,
+    fit_forest_classifier,
+    fit_forest_regressor,
+    last_stage,
+    training_rows,
+)
 from arbora.learn.indexers import fit_slot_indexer, label_index_table, slot_category_table
 from arbora.learn.metrics import accuracy, overall_precision, rmse, split_report
 
@@ -91,3 +97,20 @@ def test_indexer_tables(spark):
     vdf = spark.createDataFrame([(Vectors.dense([float(x) for x in v]),) for v in vecs], ["features"])
     table = {(r.slot, r.value): r.code for r in slot_category_table(spark, fit_slot_indexer(vdf, 4)).collect()}
     assert table == {(0, 0.0): 0, (0, -1.0): 1, (0, 3.0): 2, (1, 5.0): 0, (1, 7.0): 1}
+
+
+def test_training_rows_spread_by_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(4000).select(
+        F.col("id"), F.array_repeat(F.col("id").cast("double"), 50).alias("values"))
+    small = training_rows(df, "id")
+    assert small.rdd.getNumPartitions() == cores
+    spark.conf.set("spark.arbora.trainingPartitionBytes", "20000")
+    try:
+        spread = training_rows(df, "id")
+    finally:
+        spark.conf.unset("spark.arbora.trainingPartitionBytes")
+    assert spread.rdd.getNumPartitions() > cores
+    assert sorted(r.id for r in spread.select("id").collect()) == list(range(4000))
+    again = training_rows(df, "id")
+    assert again.rdd.getNumPartitions() == cores

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.linalg import Vectors
@@ -114,3 +116,40 @@ def test_training_rows_spread_by_size(spark):
     assert sorted(r.id for r in spread.select("id").collect()) == list(range(4000))
     again = training_rows(df, "id")
     assert again.rdd.getNumPartitions() == cores
+
+
+def walk(tree, features):
+    """Leaf prediction of one tree for one feature vector, from node rows."""
+    children = {c for n in tree.values() for c in (n.left_child, n.right_child) if c >= 0}
+    node = tree[next(i for i in tree if i not in children)]
+    while node.left_child >= 0:
+        x = features[node.feature]
+        left = x in node.categories if node.categories is not None else x <= node.threshold
+        node = tree[node.left_child if left else node.right_child]
+    return node.prediction
+
+
+def test_scores_equal_a_walk_of_the_node_table(spark, scratch):
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        kind, a, b = rng.randint(0, 3), rng.uniform(-5, 5), rng.uniform(0, 1)
+        rows.append((i, kind * 2.0 + (a > 1.0) * 3.0 + b + rng.gauss(0, 0.3), Vectors.dense([float(kind), a, b])))
+    df = spark.createDataFrame(rows, ["id", "label", "features"])
+    forest = fit_forest_regressor(df, max_categories=4, num_trees=5, max_depth=4, seed=5)
+    trees = {}
+    for n in inspect.model_nodes(spark, inspect.save_model(last_stage(forest), f"{scratch}/rf")).collect():
+        trees.setdefault(n.tree_id, {})[n.node_id] = n
+    assert any(n.categories is not None for t in trees.values() for n in t.values())
+    for r in forest.transform(df).collect():
+        walked = sum(walk(t, r.indexed_features) for t in trees.values()) / len(trees)
+        assert r.prediction == pytest.approx(walked, abs=1e-9)
+    boosted = fit_boosted_regressor(df, rounds=4, max_depth=3)
+    path = inspect.save_model(boosted, f"{scratch}/gbt")
+    weights = {r.tree_id: r.weight for r in inspect.tree_weights(spark, path).collect()}
+    trees = {}
+    for n in inspect.model_nodes(spark, path).collect():
+        trees.setdefault(n.tree_id, {})[n.node_id] = n
+    for r in boosted.transform(df).collect():
+        walked = sum(weights[i] * walk(t, r.features) for i, t in trees.items())
+        assert r.prediction == pytest.approx(walked, abs=1e-9)

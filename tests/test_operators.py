@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.feature import Imputer
 from pyspark.sql import functions as F
 
 from arbora.operators import (
@@ -150,3 +151,13 @@ def test_bin_edges_bracket_ranks(spark):
     assert len(edges) == 31
     for e in edges:
         assert abs(e.edge - e.bin / 32 * 10000) <= 0.01 * 10000 + 1
+
+
+def test_fill_means_equals_imputer(spark):
+    nan = float("nan")
+    df = spark.createDataFrame(
+        [(1.0, None), (None, 4.0), (nan, 2.5), (7.0, nan), (2.0, 10.0), (None, None)], "a double, b double")
+    ours = fill_means(df, fit_means(df, ["a", "b"])).collect()
+    imputer = Imputer(inputCols=["a", "b"], outputCols=["a_filled", "b_filled"], strategy="mean")
+    theirs = imputer.fit(df).transform(df).select("a_filled", "b_filled").collect()
+    assert [v for r in ours for v in (r.a, r.b)] == pytest.approx([v for r in theirs for v in r])

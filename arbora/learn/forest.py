@@ -27,9 +27,11 @@ def training_rows(df: DataFrame, *keys: str) -> DataFrame:
 
     Upstream steps may leave few partitions (adaptive execution merges small
     shuffle outputs), which would leave tree learning to a few tasks. The rows
-    are hash-partitioned on their row keys, so the layout (and with it every
-    seeded fit) repeats, and a key holding many rows is still spread when the
-    keys include per-row columns.
+    are hash-partitioned on their row keys and sorted by them inside each
+    partition: bootstrap samples and split candidates are drawn per partition
+    in row order, so a fixed layout and order make every seeded fit repeat
+    (a shuffle alone leaves the order to block fetch timing). A key holding
+    many rows is still spread when the keys include per-row columns.
 
     Tree learning makes a pass over every partition per tree level, so small
     example sets do best with one partition per core. The cache is therefore
@@ -43,15 +45,15 @@ def training_rows(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     configured = spark.conf.get("spark.arbora.trainingPartitions", None)
     if configured:
-        return df.repartition(max(1, int(configured)), *keys).persist()
+        return df.repartition(max(1, int(configured)), *keys).sortWithinPartitions(*keys).persist()
     cores = max(1, spark.sparkContext.defaultParallelism)
-    rows = df.repartition(cores, *keys).persist()
+    rows = df.repartition(cores, *keys).sortWithinPartitions(*keys).persist()
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("b")).first()["b"] or 0
     target = int(spark.conf.get("spark.arbora.trainingPartitionBytes", str(DEFAULT_PARTITION_BYTES)))
     needed = -(-size // max(1, target))
     if needed <= cores:
         return rows
-    spread = rows.repartition(int(needed), *keys).persist()
+    spread = rows.repartition(int(needed), *keys).sortWithinPartitions(*keys).persist()
     spread.count()
     rows.unpersist()
     return spread

@@ -153,3 +153,17 @@ def test_scores_equal_a_walk_of_the_node_table(spark, scratch):
     for r in boosted.transform(df).collect():
         walked = sum(weights[i] * walk(t, r.features) for i, t in trees.items())
         assert r.prediction == pytest.approx(walked, abs=1e-9)
+
+
+def test_seeded_fits_repeat_on_fresh_layouts(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.uniform(0, 10), Vectors.dense([rng.uniform(0, 1), rng.uniform(-1, 1)])) for i in range(600)]
+    df = spark.createDataFrame(rows, ["id", "label", "features"]).coalesce(1)
+    # The same rows arrive in opposite orders; the fitted forests must agree.
+    ascending = training_rows(df.sortWithinPartitions("id"), "id")
+    descending = training_rows(df.sortWithinPartitions(F.desc("id")), "id")
+    first = fit_forest_regressor(ascending, max_categories=None, num_trees=4, seed=9)
+    second = fit_forest_regressor(descending, max_categories=None, num_trees=4, seed=9)
+    a = [r.prediction for r in first.transform(df).orderBy("id").collect()]
+    b = [r.prediction for r in second.transform(df).orderBy("id").collect()]
+    assert a == b

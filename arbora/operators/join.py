@@ -26,6 +26,44 @@ def hot_keys(df: DataFrame, key: str, *, hot_parts: int = 64) -> list:
     return [r[key] for r in counts.where(F.col("n") * hot_parts > total).select(key).collect()]
 
 
+def salted_left(left: DataFrame, key: str, hot: list, salt_buckets: int = 32) -> DataFrame:
+    """``left`` with ``_salt``: a hash of the whole row for hot keys (repeatable
+    on retry), 0 for every other key."""
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets))).otherwise(F.lit(0))
+    return left.withColumn("_salt", salt.cast("int"))
+
+
+def salted_right(right: DataFrame, key: str, hot: list, salt_buckets: int = 32) -> DataFrame:
+    """``right`` with ``_salt``: rows of hot keys copied once per salt, others salt 0."""
+    salts = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    return right.withColumn("_salt", F.explode(salts))
+
+
+def prepared_right(right: DataFrame, key: str, hot: list, *, salt_buckets: int = 32, partitions: int | None = None) -> DataFrame:
+    """The salted right side hash-partitioned on ``(key, _salt)`` and persisted,
+    for joining many left inputs (such as the micro-batches of a stream):
+    each join then shuffles only its left rows into this layout. The layout
+    uses ``spark.sql.shuffle.partitions`` unless ``partitions`` is given."""
+    spark = right.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return salted_right(right, key, hot, salt_buckets).repartition(n, key, "_salt").persist()
+
+
+def join_prepared(
+    left: DataFrame, prepared: DataFrame, key: str, hot: list, *, salt_buckets: int = 32
+) -> DataFrame:
+    """``left`` left-joined to a side made by ``prepared_right`` with the same
+    ``hot`` keys and ``salt_buckets``; columns as in ``left_join``."""
+    right_cols = [c for c in prepared.columns if c not in (key, "_salt")]
+    left_cols = [c for c in left.columns if c != key]
+    overlap = set(left_cols) & set(right_cols)
+    if overlap:
+        raise ValueError(f"columns on both sides: {sorted(overlap)}")
+    salted = salted_left(left, key, hot, salt_buckets)
+    return salted.join(prepared, [key, "_salt"], "left").select(key, *left_cols, *right_cols)
+
+
 def left_join(
     left: DataFrame,
     right: DataFrame,
@@ -47,18 +85,10 @@ def left_join(
         raise ValueError(f"columns on both sides: {sorted(overlap)}")
     if not hot:
         return left.join(right, key, "left").select(key, *left_cols, *right_cols)
-    is_hot_left = F.col(key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt",
-        F.when(is_hot_left, F.pmod(F.xxhash64(*left.columns), F.lit(salt_buckets))).otherwise(F.lit(0)).cast("int"),
-    )
-    salted_right = right.withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
+    salted = salted_left(left, key, hot, salt_buckets)
+    return salted.join(salted_right(right, key, hot, salt_buckets), [key, "_salt"], "left").select(
+        key, *left_cols, *right_cols
     )
-    return salted_left.join(salted_right, [key, "_salt"], "left").select(key, *left_cols, *right_cols)
 
 
 def join_coverage(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

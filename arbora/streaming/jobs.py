@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arbora.operators.encode import CategoryDictionary, encoded_rows
 from arbora.operators.features import dense_examples
-from arbora.operators.join import hot_keys, left_join
+from arbora.operators.join import hot_keys, join_prepared, prepared_right
 from arbora.sources.delimited import header_line, parse_labeled_lines
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.sources.tables import read_table
@@ -35,10 +35,18 @@ def run_to_table(spark: SparkSession, stream: DataFrame, run_dir: str) -> DataFr
 
 
 def join_sales_stream(sales: DataFrame, properties: DataFrame, hot: list) -> DataFrame:
-    """Left-join arriving sales to the attribute table; ``hot`` keys (found
-    beforehand from sale history) are salted so no task takes all their rows.
+    """Left-join arriving sales to the attribute side made once by
+    ``prepared_properties`` with the same ``hot`` keys (found beforehand from
+    sale history), which are salted so no task takes all their rows. Each
+    micro-batch shuffles only its own sales into the attribute side's layout.
     Late sales join like any other: no watermark drops them."""
-    return left_join(sales, properties, "parcelid", hot=hot)
+    return join_prepared(sales, properties, "parcelid", hot)
+
+
+def prepared_properties(spark: SparkSession, folder: str, hot: list) -> DataFrame:
+    """The attribute table salted for ``hot`` keys, partitioned on the join keys
+    and kept for the life of a stream."""
+    return prepared_right(read_table(spark, folder, "parcel_properties", spread=False), "parcelid", hot)
 
 
 def score_sales(joined: DataFrame, model, attributes: list[str]) -> DataFrame:
@@ -63,9 +71,11 @@ def sales_stream_join(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales, join each to the attribute table, append; return the table."""
     sales_batch = read_table(spark, folder, "parcel_sales")
     hot = hot_keys(sales_batch, "parcelid")
-    props = read_table(spark, folder, "parcel_properties")
+    props = prepared_properties(spark, folder, hot)
     stream = read_stream(spark, _table_path(folder, "parcel_sales"))
-    return run_to_table(spark, join_sales_stream(stream, props, hot), new_run_dir(spark, "sales_stream_join"))
+    out = run_to_table(spark, join_sales_stream(stream, props, hot), new_run_dir(spark, "sales_stream_join"))
+    props.unpersist()
+    return out
 
 
 def score_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,11 +83,14 @@ def score_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     from arbora.plans.parcels import attribute_columns, train_boosted
 
     model = train_boosted(spark, folder).model
-    props = read_table(spark, folder, "parcel_properties")
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
+    props = prepared_properties(spark, folder, hot)
     stream = read_stream(spark, _table_path(folder, "parcel_sales"))
-    scored = score_sales(join_sales_stream(stream, props, hot), model, attribute_columns(props))
-    return run_to_table(spark, scored, new_run_dir(spark, "score_sales_stream"))
+    attributes = attribute_columns(read_table(spark, folder, "parcel_properties", spread=False))
+    scored = score_sales(join_sales_stream(stream, props, hot), model, attributes)
+    out = run_to_table(spark, scored, new_run_dir(spark, "score_sales_stream"))
+    props.unpersist()
+    return out
 
 
 def encode_subscriber_stream(spark: SparkSession, folder: str) -> DataFrame:

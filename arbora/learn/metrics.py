@@ -36,6 +36,24 @@ def rmse(df: DataFrame, prediction: str = "prediction", label: str = "label") ->
     return out.select("rows", F.sqrt(_ratio(F.col("sse"), F.col("rows"))).alias("rmse"))
 
 
+def regression_summary(df: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """``rows, rmse, correct, precision`` in one aggregate: the error of a
+    regressor and the exact-match share that a class metric would report."""
+    p = F.col(prediction).cast("double")
+    y = F.col(label).cast("double")
+    out = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum((p - y) * (p - y)).alias("sse"),
+        F.count(F.when(p == y, 1)).alias("correct"),
+    )
+    return out.select(
+        "rows",
+        F.sqrt(_ratio(F.col("sse"), F.col("rows"))).alias("rmse"),
+        "correct",
+        _ratio(F.col("correct").cast("double"), F.col("rows")).alias("precision"),
+    )
+
+
 def confusion(df: DataFrame, label: str, prediction: str) -> DataFrame:
     """Rows per (label, prediction) pair that occurs."""
     return df.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("rows"))

@@ -20,7 +20,7 @@ from arbora.functions.hashing import split_label
 from arbora.functions.text import number_or_null
 from arbora.learn import inspect
 from arbora.learn.forest import fit_boosted_regressor, fit_forest_regressor, training_rows
-from arbora.learn.metrics import overall_precision, rmse
+from arbora.learn.metrics import regression_summary, rmse
 from arbora.operators.encode import encode_to_csv, fit_dictionary
 from arbora.operators.features import coerce_numbers, dense_examples, first_rows, with_split
 from arbora.operators.impute import fill_means, fit_means
@@ -263,10 +263,9 @@ def boost_parcel_sales(spark: SparkSession, folder: str) -> DataFrame:
     out = run.scored.select(
         "parcelid", F.col("label").alias("logerror"), "transactiondate", "loaded_at", "prediction"
     )
-    err = rmse(run.scored).first()
-    prec = overall_precision(run.scored).first()
+    summary = regression_summary(run.scored).first()
     log.info("boosted parcel model: test rows %s, rmse %s, exact-match precision %s",
-             err["rows"], err["rmse"], prec["precision"])
+             summary["rows"], summary["rmse"], summary["precision"])
     return out
 
 

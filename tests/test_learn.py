@@ -14,7 +14,7 @@ from arbora.learn.forest import (
     training_rows,
 )
 from arbora.learn.indexers import fit_slot_indexer, label_index_table, slot_category_table
-from arbora.learn.metrics import accuracy, overall_precision, rmse, split_report
+from arbora.learn.metrics import accuracy, overall_precision, regression_summary, rmse, split_report
 
 XS = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
 YS = [1.0, 2.0, 3.0, 10.0, 11.0, 15.0]
@@ -39,6 +39,12 @@ def test_metrics_on_five_pairs(spark):
     assert rmse(df).first().rmse == pytest.approx(RegressionEvaluator(metricName="rmse").evaluate(df))
     empty = df.where("false")
     assert accuracy(empty).first().accuracy is None and rmse(empty).first().rmse is None
+    both = regression_summary(df).first()
+    assert (both.rows, both.correct) == (5, 3)
+    assert both.rmse == pytest.approx(rmse(df).first().rmse)
+    assert both.precision == pytest.approx(overall_precision(df).first().precision)
+    none = regression_summary(empty).first()
+    assert none.rows == 0 and none.rmse is None and none.precision is None
     rep = {r.split: (r.rows, r.metric) for r in split_report(df.withColumn("split", F.lit("test"))).collect()}
     assert rep["train"] == (0, None) and rep["test"][0] == 5
 

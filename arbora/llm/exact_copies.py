@@ -40,12 +40,13 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     docs = docs.drop(*({"keep_id", "group_size", "kept"} - {key, text}))
     digest = spare(docs, "digest")
     rows = _with_digest(docs, text, digest)
-    groups = (
-        rows.where(F.col(digest).isNotNull())
-        .groupBy(digest)
-        .agg(F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    length = spare(docs, "length")
+    copies = rows.where(F.col(digest).isNotNull()).withColumn(length, F.octet_length(F.coalesce(text, F.lit(""))))
+    groups = copies.groupBy(digest).agg(
+        F.max(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.max(length).alias(length)
     )
-    shared = rows.where(F.col(digest).isNotNull()).join(groups, digest)
+    # With the length as a second key both sides are dealt anew, so adaptive execution can split a large group.
+    shared = copies.join(groups, [digest, length])
     alone = rows.where(F.col(digest).isNull()).withColumns({"keep_id": F.col(key), "group_size": F.lit(1).cast("long")})
     columns = [*docs.columns, "keep_id", "group_size"]
     return (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,20 @@ def spare(df: DataFrame, name: str) -> str:
     return name
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the folder that ``spark.checkpoint.dir``
-    names, so a lost executor costs no recomputation. A session without one
-    (a local run) gets a temporary folder."""
-    spark = df.sparkSession
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """An unused folder path for what the job ``name`` writes, under the folder
+    that ``spark.checkpoint.dir`` names. A session without one (a local run)
+    gets a temporary folder."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="arbora-"))
+    return f"{context.getCheckpointDir().rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so that a
+    lost executor costs no recomputation."""
+    shared_folder(df.sparkSession, "")
     return df.checkpoint()
 
 

@@ -21,8 +21,7 @@ from arbora.llm.frames import documents, saved, spare, tokenizer_file
 
 CAPACITY = 4096
 END_ID = 2
-TABLE_WORDS = 1_000_000
-LONGEST_TABLED = 64
+TABLE_BYTES = 4_000_000
 ROWS_PER_SHARD = 50_000
 
 
@@ -34,21 +33,34 @@ def load_tokenizer(path: str):
 
 
 class WordTable(dict):
-    """Little-endian 32-bit ids of each word met so far, for tokenizers that
+    """Little-endian 32-bit ids of the words met so far, for tokenizers that
     drop white space, so that a text's ids are those of its words in turn.
-    It is emptied at ``TABLE_WORDS`` words and keeps no very long ones."""
+    It starts anew when its words hold ``TABLE_BYTES``."""
 
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
+        self.held = 0
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= LONGEST_TABLED:
-            if len(self) >= TABLE_WORDS:
+    def ids(self, text: str | None) -> bytes:
+        words = (text or "").encode().split()
+        missing = list({w for w in words if w not in self})
+        if missing:
+            if self.held > TABLE_BYTES:
                 self.clear()
-            self[word] = packed
-        return packed
+                self.held, missing = 0, list(set(words))
+            found = self.tokenizer.encode([w.decode() for w in missing], is_pretokenized=True, add_special_tokens=False)
+            parts: list[list[int]] = [[] for _ in missing]
+            for number, word in zip(found.ids, found.word_ids, strict=True):
+                parts[word].append(number)
+            self.update((w, struct.pack(f"<{len(x)}I", *x)) for w, x in zip(missing, parts, strict=True))
+            self.held += sum(map(len, missing))
+        return b"".join([self[w] for w in words])
+
+
+@cache
+def word_table(path: str) -> WordTable:
+    """The table that all tasks of a worker process share."""
+    return WordTable(load_tokenizer(path))
 
 
 def token_pieces(
@@ -69,12 +81,12 @@ def token_pieces(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(load_tokenizer(tokenizer_path))
+        table = word_table(tokenizer_path)
         end = struct.pack("<I", end_id)
         for batch in batches:
             rows = []
             for name, body in zip(batch["piece_key"], batch["body"], strict=True):
-                ids = b"".join([table[w] for w in (body or "").encode().split()]) + end
+                ids = table.ids(body) + end
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at : at + 4 * capacity]
                     rows.append((name, at // 4, len(part) // 4, part, len(ids) // 4))

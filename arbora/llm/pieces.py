@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from arbora.llm.frames import documents, tokenizer_file
 
 MARK = "▁"
-TABLE_CHUNKS = 1_000_000
+TABLE_CHUNKS = 400_000
 LONGEST_TABLED = 64
 
 
@@ -44,37 +45,32 @@ def chunks_are_independent(path: str) -> bool:
 
 
 class ChunkTable(dict):
-    """Ids of each chunk met so far. It is emptied when it holds
-    ``TABLE_CHUNKS``, and chunks over ``LONGEST_TABLED`` characters are not
-    kept, so its memory is bounded; neither changes a result."""
+    """Ids (32-bit, as bytes) of each chunk met so far. It is emptied when it
+    holds ``TABLE_CHUNKS``, and chunks over ``LONGEST_TABLED`` characters are
+    not kept, so its memory is bounded; neither changes a result."""
 
     def __init__(self, model) -> None:
         self.model = model
 
-    def __missing__(self, chunk: str) -> list[int]:
+    def __missing__(self, chunk: str) -> bytes:
         # The model puts a marker before every text, which stands for the first space.
         ids = self.model.encode(chunk[1:]) if len(chunk) > 1 else [self.model.piece_to_id(MARK)]
+        packed = np.array(ids, np.int32).tobytes()
         if len(chunk) <= LONGEST_TABLED:
             if len(self) >= TABLE_CHUNKS:
                 self.clear()
-            self[chunk] = ids
-        return ids
+            self[chunk] = packed
+        return packed
 
 
-def encode_texts(texts: list[str | None], path: str, table: ChunkTable) -> list[list[int]]:
+def encode_texts(texts: list[str | None], path: str, table: ChunkTable) -> list[np.ndarray]:
     """Ids of each text, as the library's ``encode`` gives them."""
     if not chunks_are_independent(path):
-        return [table.model.encode(t or "") for t in texts]
-    # A marker written in the text itself equals a space to the model.
+        return [np.array(table.model.encode(t or ""), np.int32) for t in texts]
     chunks = re.compile(" +[^ ]*").findall
-    encoded = []
-    for text in texts:
-        ids: list[int] = []
-        if text:
-            for chunk in chunks(" " + text.replace(MARK, " ")):
-                ids += table[chunk]
-        encoded.append(ids)
-    return encoded
+    # A marker written in the text itself equals a space to the model.
+    marked = (" " + t.replace(MARK, " ") if t else "" for t in texts)
+    return [np.frombuffer(b"".join([table[c] for c in chunks(t)]), np.int32) for t in marked]
 
 
 def encode(text: Column, model_file: str) -> Column:

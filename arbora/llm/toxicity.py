@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import documents
+from arbora.llm.words import slices
 
 LETTERS = 32
 GAPS = ((1, 2, 3), (2, 3, 4), (1, 3, 4), (1, 2, 4))  # places of the later letters
@@ -96,10 +97,10 @@ class Machine(NamedTuple):
 
     def margins(self, texts: list[str]) -> np.ndarray:
         """The margin of each text's worst word."""
-        letters, starts, text = word_letters(texts)
         worst = np.full(len(texts), -9.0)
-        if len(starts):
-            np.maximum.at(worst, text, self.word_margins(letters, starts))
+        for part in slices(texts):
+            letters, starts, text = word_letters(texts[part])
+            np.maximum.at(worst[part], text, self.word_margins(letters, starts))
         return worst
 
     def chances(self, texts: list[str]) -> np.ndarray:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
+SLICE_CHARS = 1_000_000
 LONGEST_TABLED = 64
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SHIFT = np.uint64(32)
@@ -48,3 +51,16 @@ def ascii_words(text: str | None, *, lower: bool = True) -> list[bytes]:
     """The runs of characters other than ASCII white space, A-Z lower-cased."""
     body = (text or "").encode()
     return (body.lower() if lower else body).split()
+
+
+def slices(texts: list[str]) -> Iterator[slice]:
+    """Cut a batch of texts so that each part holds about ``SLICE_CHARS``
+    characters, or one longer text, to bound the memory of array work."""
+    start = held = 0
+    for place, text in enumerate(texts):
+        if held and held + len(text) > SLICE_CHARS:
+            yield slice(start, place)
+            start, held = place, 0
+        held += len(text)
+    if start < len(texts):
+        yield slice(start, len(texts))

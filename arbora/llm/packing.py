@@ -21,7 +21,7 @@ from arbora.llm.frames import documents, saved, spare, tokenizer_file
 
 CAPACITY = 4096
 END_ID = 2
-TABLE_BYTES = 4_000_000
+TABLE_BYTES = 10_000_000
 ROWS_PER_SHARD = 50_000
 
 

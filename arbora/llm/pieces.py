@@ -2,7 +2,7 @@
 
 When no piece of a model crosses a white-space marker, a text falls into
 chunks (markers and the word after them) that are segmented independently.
-Each task keeps a table of the distinct chunks it has met, segments each once,
+Each worker keeps a table of the distinct chunks it has met, segments each once,
 and joins the ids back by position. Texts stay in the task that read them.
 """
 
@@ -13,12 +13,12 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from arbora.llm.frames import documents, tokenizer_file
+from arbora.llm.words import slices
 
 MARK = "▁"
 TABLE_CHUNKS = 400_000
@@ -63,6 +63,12 @@ class ChunkTable(dict):
         return packed
 
 
+@cache
+def chunk_table(path: str) -> ChunkTable:
+    """The table that all tasks of a worker process share."""
+    return ChunkTable(load_model(path))
+
+
 def encode_texts(texts: list[str | None], path: str, table: ChunkTable) -> list[np.ndarray]:
     """Ids of each text, as the library's ``encode`` gives them."""
     if not chunks_are_independent(path):
@@ -73,36 +79,33 @@ def encode_texts(texts: list[str | None], path: str, table: ChunkTable) -> list[
     return [np.frombuffer(b"".join([table[c] for c in chunks(t)]), np.int32) for t in marked]
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """``text`` as an array of piece ids, without begin or end ids. A null or
-    empty text gives an empty array."""
-
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = ChunkTable(load_model(model_file))
-        for texts in batches:
-            yield pd.Series(encode_texts(texts.tolist(), model_file, table), index=texts.index, dtype=object)
+def round_trip(docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """For each row ``key``, ``ids`` (the text's piece ids, without begin or end
+    ids) and ``decoded`` (the text those ids stand for). A null or empty text
+    has no ids and decodes to the empty text."""
 
-    return ids(text)
-
-
-def decode(ids: Column, model_file: str) -> Column:
-    """The text of an array of piece ids; null counts as no ids."""
-
-    @F.pandas_udf(StringType())
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_model(model_file)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = chunk_table(model_file)
         for batch in batches:
-            yield pd.Series([model.decode([] if x is None else x.tolist()) for x in batch], index=batch.index, dtype=object)
-
-    return text(ids)
+            texts = [t or "" for t in batch["body"].to_pylist()]
+            for part in slices(texts):
+                ids = encode_texts(texts[part], model_file, table)
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                columns = [
+                    batch["doc"].slice(part.start, part.stop - part.start),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
+                    pa.array([table.model.decode(x.tolist()) for x in ids], pa.string()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "ids", "decoded"])
+
+    rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("body"))
+    kind = docs.schema[key].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc {kind}, ids array<int>, decoded string").withColumnRenamed("doc", key)
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many pieces has each document, and what do its ids decode to?"""
-    path = tokenizer_file("piece_bpe_32k.model", tokenizers)
-    docs = documents(spark, folder).select("doc_id", encode(F.col("text"), path).alias("ids"))
-    docs = docs.withColumn("decoded", decode(F.col("ids"), path))
+    docs = round_trip(documents(spark, folder), tokenizer_file("piece_bpe_32k.model", tokenizers))
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import sys
 
 PLAN_MODULES = ("documents", "parcels", "parts", "ratings", "runs", "subscribers", "svm")
@@ -55,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20, help="rows to print (default 20)")
     parser.add_argument("--write", help="write the full result as parquet to this new folder instead")
     args = parser.parse_args(argv)
+    # Jobs report metrics, and where they write, through the log.
+    logging.basicConfig(level=logging.WARNING, format="%(message)s")
+    logging.getLogger("arbora").setLevel(logging.INFO)
     if args.job == "list":
         print("\n".join(_jobs()))
         return 0

@@ -15,48 +15,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbora.learn.indexers import fit_label_indexer, fit_slot_indexer
+from arbora.workspace import shared_dir
 
-
-# Target size of one cached partition of training rows (as JSON text, which
-# over-states the binary size, so real partitions come out smaller).
-DEFAULT_PARTITION_BYTES = 128 * 1024 * 1024
+# Rows of one partition of training examples, and the fewest partitions used.
+ROWS_PER_PARTITION = 200_000
+LEAST_PARTITIONS = 8
 
 
 def training_rows(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread examples for a fit and keep them for its many passes.
-
-    Upstream steps may leave few partitions (adaptive execution merges small
-    shuffle outputs), which would leave tree learning to a few tasks. The rows
-    are hash-partitioned on their row keys and sorted by them inside each
-    partition: bootstrap samples and split candidates are drawn per partition
-    in row order, so a fixed layout and order make every seeded fit repeat
-    (a shuffle alone leaves the order to block fetch timing). A key holding
-    many rows is still spread when the keys include per-row columns.
-
-    Tree learning makes a pass over every partition per tree level, so small
-    example sets do best with one partition per core. The cache is therefore
-    built with one partition per core, then one aggregate over it counts the
-    rows and their size (the JSON text of each row: a dense vector's every
-    value, a sparse vector's stored entries). When partitions would exceed
-    ``spark.arbora.trainingPartitionBytes`` (128 MiB by default), the cached
-    rows are re-spread over as many partitions as that size needs. Setting
-    ``spark.arbora.trainingPartitions`` fixes the count instead.
+    """Lay out examples for a fit and keep them for its many passes.
+
+    The rows are hash-partitioned on their row keys and sorted inside each
+    partition by those and a hash of the whole row. Bootstrap samples and split
+    candidates are drawn per partition in row order, so the layout decides what
+    a seed gives: it depends on the rows alone, not on the cluster's cores, the
+    order in which rows arrive, or ties among the keys.
+
+    The number of partitions follows from a count of the rows, before they are
+    shuffled. The result is a checkpoint in the session's shared folder: it
+    takes no executor memory that would have to be released, and survives the
+    loss of executors.
     """
     spark = df.sparkSession
-    configured = spark.conf.get("spark.arbora.trainingPartitions", None)
-    if configured:
-        return df.repartition(max(1, int(configured)), *keys).sortWithinPartitions(*keys).persist()
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    rows = df.repartition(cores, *keys).sortWithinPartitions(*keys).persist()
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("b")).first()["b"] or 0
-    target = int(spark.conf.get("spark.arbora.trainingPartitionBytes", str(DEFAULT_PARTITION_BYTES)))
-    needed = -(-size // max(1, target))
-    if needed <= cores:
-        return rows
-    spread = rows.repartition(int(needed), *keys).sortWithinPartitions(*keys).persist()
-    spread.count()
-    rows.unpersist()
-    return spread
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
+    ties = F.hash(*[F.col(c).cast("string") if c == "features" else F.col(c) for c in df.columns])
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys, ties).checkpoint()
 
 
 def forest_options(

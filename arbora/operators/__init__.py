@@ -9,6 +9,7 @@ from arbora.operators.encode import (
     encoded_rows,
     fit_dictionary,
     persist_dictionary,
+    read_dictionary,
 )
 from arbora.operators.features import coerce_numbers, dense_examples, first_rows, with_split
 from arbora.operators.impute import fill_means, fit_means
@@ -45,6 +46,7 @@ __all__ = [
     "join_coverage",
     "left_join",
     "persist_dictionary",
+    "read_dictionary",
     "profile",
     "with_split",
 ]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from arbora.operators.profile import approx_cardinality, columns_of, value_counts
 from arbora.sources.csv import write_csv
 from arbora.sources.tables import as_frame
+from arbora.workspace import path_exists
 
 DICTIONARY_SCHEMA = "column_name string, code int, value string"
 
@@ -146,17 +147,29 @@ def persist_dictionary(
     dictionary_frame: DataFrame, *, path: str | None = None, table: str | None = None
 ) -> None:
     """Persist ``(column_name, code, value)`` as parquet, which keeps tabs and
-    newlines intact. With ``table`` the catalog table of that name is replaced;
-    with ``path`` a new folder is written (an existing one is refused)."""
+    newlines intact. With ``table`` the catalog table of that name is replaced.
+    With ``path`` the dictionary becomes the newest version in that folder and
+    replaces earlier ones for ``read_dictionary``; no file is removed."""
     frame = dictionary_frame.select("column_name", "code", "value").coalesce(1)
     if table:
         frame.write.mode("overwrite").format("parquet").saveAsTable(table)
     elif path:
-        frame.write.mode("errorifexists").parquet(path)
+        spark, version = frame.sparkSession, 1
+        while path_exists(spark, f"{path}/version={version}"):
+            version += 1
+        frame.write.parquet(f"{path}/version={version}")
     else:
         raise ValueError("give a path or a table name")
 
 
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete dictionary that ``persist_dictionary`` wrote to ``path``."""
+    version = 1
+    while path_exists(spark, f"{path}/version={version + 1}/_SUCCESS"):
+        version += 1
+    return spark.read.parquet(f"{path}/version={version}")
+
+
 @dataclass
 class EncodeResult:
     status: str

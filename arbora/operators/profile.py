@@ -47,12 +47,17 @@ def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
 
 def column_means(df: DataFrame, columns: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> DataFrame:
     """``(column_name, mean, numbers)``: the mean of the values that are numbers
-    once trimmed, and how many there were; null mean when there are none."""
+    once trimmed, and how many there were; null mean when there are none.
+
+    Values are summed as decimals with 14 places and divided once, so row order
+    and partitioning do not change a digit. A value or sum of 24 digits or more
+    before the point is an error."""
     cols = columns_of(df, columns, exclude)
     aggs = []
     for i, c in enumerate(cols):
         n = number_or_null(c)
-        aggs += [F.avg(n).alias(f"m{i}"), F.count(n).alias(f"n{i}")]
+        total = F.sum(n.cast("decimal(38,14)")).cast("double")
+        aggs += [F.try_divide(total, F.count(n)).alias(f"m{i}"), F.count(n).alias(f"n{i}")]
     one = df.agg(*aggs)
     return _rows_per_column(
         one, [(c, {"mean": F.col(f"m{i}"), "numbers": F.col(f"n{i}")}) for i, c in enumerate(cols)]

@@ -225,7 +225,8 @@ def baseline_month_rmse(spark: SparkSession, folder: str) -> DataFrame:
     train = parts.where(F.col("split") == "train")
     overall = train.agg(F.avg("logerror")).first()[0]
     by_month = train.groupBy("month").agg(F.avg("logerror").alias("month_mean"))
-    test = parts.where(F.col("split") == "test").join(by_month, "month", "left")
+    # One row per calendar month, so the test rows need no shuffle.
+    test = parts.where(F.col("split") == "test").join(F.broadcast(by_month), "month", "left")
     fallback = F.lit(overall).cast("double") if overall is not None else F.lit(None).cast("double")
     scored = test.select("logerror", F.coalesce("month_mean", fallback).alias("prediction"))
     return rmse(scored, "prediction", "logerror")
@@ -326,13 +327,11 @@ def property_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def encode_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every attribute column with at most 100 values to codes, write the
     encoded table as a headered CSV folder and persist the dictionary beside it;
-    one summary row per column. The parcel key is never encoded, and columns
-    whose HyperLogLog estimate is far above 100 are not counted exactly (their
-    distinct_values is null)."""
+    one summary row per column. The parcel key is never encoded."""
     run = new_run_dir(spark, "encode_properties")
     result = encode_to_csv(
         spark, properties(spark, folder), f"{run}/encoded_csv", f"{run}/dictionary",
-        threshold=100, exclude=[KEY], screen=True,
+        threshold=100, exclude=[KEY], screen=False,
     )
     log.info("encoded attribute table written to %s, dictionary to %s", result.csv_path, result.dictionary_path)
     return result.summary

@@ -99,8 +99,8 @@ def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
     err = accuracy(test, "prediction", "indexed_label").first()
     nodes = inspect.model_nodes(spark, path)
     first_tree = inspect.feature_importance(nodes.where(F.col("tree_id") == 0)).orderBy("feature").collect()
-    log.info("rating-file forest: test rows %s, test error %s, tree 0 importances %s",
-             err["rows"], err["test_error"], [(r["feature"], round(r["importance"], 6)) for r in first_tree])
+    log.info("rating-file forest: test rows %s, test error %s, tree weights %s, tree 0 importances %s",
+             err["rows"], err["test_error"], last_stage(model).treeWeights, [(r["feature"], round(r["importance"], 6)) for r in first_tree])
     return test.select("line_id", "label", "predicted_label")
 
 

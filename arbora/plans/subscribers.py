@@ -29,6 +29,7 @@ from arbora.operators.encode import (
     encoded_rows,
     fit_dictionary,
     persist_dictionary,
+    read_dictionary,
 )
 from arbora.operators.features import with_split
 from arbora.operators.impute import fill_means, fit_means
@@ -191,7 +192,7 @@ def subscriber_category_dictionary(spark: SparkSession, folder: str) -> DataFram
     dictionary = fit_subscriber_dictionary(subscribers(spark, folder))
     path = new_run_dir(spark, "subscriber_dictionary") + "/dictionary"
     persist_dictionary(dictionary.to_frame(spark), path=path)
-    return spark.read.parquet(path)
+    return read_dictionary(spark, path)
 
 
 def encode_job(spark: SparkSession, table: DataFrame, csv_path: str, dictionary_path: str) -> EncodeResult:
@@ -203,10 +204,15 @@ def encode_job(spark: SparkSession, table: DataFrame, csv_path: str, dictionary_
     return result
 
 
-def encode_subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode the subscriber table to CSV plus dictionary; one summary row per column."""
+def encode_subscribers(
+    spark: SparkSession, folder: str, csv_path: str | None = None, dictionary_path: str | None = None
+) -> DataFrame:
+    """Encode the subscriber table to CSV plus dictionary; one summary row per
+    column. Both go to a new folder unless paths are given; the log says where."""
     run = new_run_dir(spark, "encode_subscribers")
-    result = encode_job(spark, subscribers(spark, folder), f"{run}/encoded_csv", f"{run}/dictionary")
+    csv_path, dictionary_path = csv_path or f"{run}/encoded_csv", dictionary_path or f"{run}/dictionary"
+    result = encode_job(spark, subscribers(spark, folder), csv_path, dictionary_path)
+    log.info("encoded subscribers: %s in %s, dictionary in %s", result.status, csv_path, dictionary_path)
     return result.summary
 
 
@@ -227,7 +233,7 @@ def decode_subscriber_codes(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "decode_subscriber_codes") + "/dictionary"
     persist_dictionary(dictionary.to_frame(spark), path=path)
     codes = encoded_rows(subs, dictionary, [KEY])
-    return decode(codes, spark.read.parquet(path)).select(KEY, "column_name", "code", "value")
+    return decode(codes, read_dictionary(spark, path)).select(KEY, "column_name", "code", "value")
 
 
 def fill_subscriber_means(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,22 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; filters and projections applied later
-    are pushed into the parquet scan by the optimizer.
-
-    A small table may scan as fewer partitions than there are cores (one file
-    with one row group is one task), which would leave the per-row work that
-    follows (parsing, number checks, vector building) to a few cores. With
-    ``spread`` such a table is redistributed over all cores; a large table
-    already scans as many partitions and is left as it is.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    are pushed into the parquet scan by the optimizer, and rows keep their order."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def as_frame(source: DataFrame | str) -> DataFrame:

@@ -46,7 +46,7 @@ def join_sales_stream(sales: DataFrame, properties: DataFrame, hot: list) -> Dat
 def prepared_properties(spark: SparkSession, folder: str, hot: list) -> DataFrame:
     """The attribute table salted for ``hot`` keys, partitioned on the join keys
     and kept for the life of a stream."""
-    return prepared_right(read_table(spark, folder, "parcel_properties", spread=False), "parcelid", hot)
+    return prepared_right(read_table(spark, folder, "parcel_properties"), "parcelid", hot)
 
 
 def score_sales(joined: DataFrame, model, attributes: list[str]) -> DataFrame:
@@ -86,7 +86,7 @@ def score_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
     props = prepared_properties(spark, folder, hot)
     stream = read_stream(spark, _table_path(folder, "parcel_sales"))
-    attributes = attribute_columns(read_table(spark, folder, "parcel_properties", spread=False))
+    attributes = attribute_columns(read_table(spark, folder, "parcel_properties"))
     scored = score_sales(join_sales_stream(stream, props, hot), model, attributes)
     out = run_to_table(spark, scored, new_run_dir(spark, "score_sales_stream"))
     props.unpersist()

@@ -107,21 +107,13 @@ def test_indexer_tables(spark):
     assert table == {(0, 0.0): 0, (0, -1.0): 1, (0, 3.0): 2, (1, 5.0): 0, (1, 7.0): 1}
 
 
-def test_training_rows_spread_by_size(spark):
-    cores = spark.sparkContext.defaultParallelism
-    df = spark.range(4000).select(
-        F.col("id"), F.array_repeat(F.col("id").cast("double"), 50).alias("values"))
-    small = training_rows(df, "id")
-    assert small.rdd.getNumPartitions() == cores
-    spark.conf.set("spark.arbora.trainingPartitionBytes", "20000")
-    try:
-        spread = training_rows(df, "id")
-    finally:
-        spark.conf.unset("spark.arbora.trainingPartitionBytes")
-    assert spread.rdd.getNumPartitions() > cores
-    assert sorted(r.id for r in spread.select("id").collect()) == list(range(4000))
-    again = training_rows(df, "id")
-    assert again.rdd.getNumPartitions() == cores
+def test_training_rows_do_not_depend_on_partitions_or_ties(spark):
+    # Every id is there twice, with different values.
+    df = spark.range(4000).select((F.col("id") % 2000).alias("id"), F.col("id").cast("double").alias("value"))
+    first = training_rows(df.repartition(3), "id")
+    second = training_rows(df.repartition(7, "value"), "id")
+    assert first.rdd.getNumPartitions() == second.rdd.getNumPartitions() == 8
+    assert first.rdd.glom().collect() == second.rdd.glom().collect()
 
 
 def walk(tree, features):

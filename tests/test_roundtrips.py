@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import functions as F
 
-from arbora.operators import decode, fit_dictionary, persist_dictionary
+from arbora.operators import decode, fit_dictionary, persist_dictionary, read_dictionary
 from arbora.operators.encode import encode_to_csv
 from arbora.plans import parcels, ratings, subscribers, svm
 from arbora.sources.csv import read_csv_text
@@ -69,8 +69,10 @@ def test_dictionary_keeps_tabs_and_newlines(spark, scratch):
     rows = [("a\tb",), ("line\nbreak",), (" padded ",), (None,), ("a\tb",)]
     df = spark.createDataFrame(rows, "v string")
     frame = fit_dictionary(df, threshold=10).to_frame(spark)
+    earlier = fit_dictionary(spark.createDataFrame([("old",)], "v string"), threshold=10).to_frame(spark)
+    persist_dictionary(earlier, path=f"{scratch}/d")
     persist_dictionary(frame, path=f"{scratch}/d")
-    back = sorted((r.code, r.value) for r in spark.read.parquet(f"{scratch}/d").collect())
+    back = sorted((r.code, r.value) for r in read_dictionary(spark, f"{scratch}/d").collect())
     assert back == [(0, " padded "), (1, "a\tb"), (2, "line\nbreak")]
 
 

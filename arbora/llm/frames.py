@@ -107,6 +107,15 @@ def connected(links: DataFrame) -> DataFrame:
         stars = saved(small.where("node != low").unionByName(lowest.withColumnRenamed("lowest", "low")).distinct())
 
 
+def text_sample(rows: DataFrame, limit: int) -> list[str]:
+    """At most ``limit`` different texts of the one column of ``rows``, chosen by
+    a hash. Only hashes are sorted; copies of a text count once."""
+    texts = rows.toDF("text").where("text is not null").withColumn("hash", F.xxhash64("text"))
+    last = texts.select("hash").distinct().orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
+    chosen = texts.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"))
+    return [r["text"] for r in sorted(chosen.collect())]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one that the
     environment variable TOKENIZER_DIR names."""

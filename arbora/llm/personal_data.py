@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.llm.frames import documents
+from arbora.llm.frames import documents, text_sample
 from arbora.llm.sequence_tagger import WINDOW, Tagger, character_classes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -203,8 +203,7 @@ def fit_tagger(docs: DataFrame, text: str = "text", *, limit: int = TRAINING_TEX
     by a hash, and labelled by the patterns. The check digit of card numbers is
     left to the test of each span found: it cannot be seen from the digits one
     by one, so the tagger learns from numbers with right and wrong ones."""
-    rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    sample = [r[0] for r in rows.orderBy(F.xxhash64("text"), "text").limit(limit).toLocalIterator()]
+    sample = text_sample(docs.where(F.col(text).rlike("[0-9@]")).select(text), limit)
     return train_tagger([(t, pattern_spans(t, checked=False)) for t in sample])
 
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.llm.frames import documents
+from arbora.llm.frames import documents, text_sample
 from arbora.llm.words import slices
 
 LETTERS = 32
@@ -32,7 +32,7 @@ GAP_WEIGHT = 0.5
 LANDMARKS = 256
 ROUNDS = 3
 THRESHOLD = 0.3
-TRAINING_TEXTS = 3_000  # of each label
+TRAINING_TEXTS = 1_500  # of each label
 
 
 def _letters() -> np.ndarray:
@@ -107,25 +107,31 @@ class Machine(NamedTuple):
         return 1 / (1 + np.exp(-np.clip(self.slope * (self.margins(texts) - self.middle), -30, 30)))
 
 
-def _features(words: list[str]) -> np.ndarray:
-    """Sparse subsequence counts of each word as (word, number, value) rows."""
+def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sparse subsequence counts of the words: word, subsequence, weight."""
     letters, starts, word = word_letters(words)
     owner = np.repeat(word, np.diff(np.append(starts, len(letters))))
     sizes = np.bincount(owner, minlength=len(words))
     parts = []
     for number, inside, weight in subsequences(letters):
-        parts.append(np.stack([owner[inside], number[inside], weight / np.sqrt(np.maximum(sizes[owner[inside]], 4))]))
-    return np.concatenate(parts, axis=1)
+        own = owner[inside].astype(np.int32)
+        parts.append((own, number[inside], (weight / np.sqrt(np.maximum(sizes[own], 4))).astype(np.float32)))
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
 
 
-def _kernel(features: np.ndarray, count: int, landmarks: np.ndarray) -> np.ndarray:
-    """Kernel of each word with each landmark (a dense row of weights)."""
+def _kernel(features: tuple[np.ndarray, ...], count: int, held: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
+    """Kernel of each word with each landmark. ``landmarks`` has a row of weights
+    for each subsequence in ``held`` (sorted); no other one counts."""
     out = np.zeros((count, landmarks.shape[1]), np.float32)
-    order = np.argsort(features[0], kind="stable")
-    word, number, value = features[0][order].astype(int), features[1][order].astype(int), features[2][order]
-    for at in range(0, len(word), 100_000):
-        part = slice(at, at + 100_000)
-        products = landmarks[number[part]] * value[part, None].astype(np.float32)
+    row = np.full(LETTERS**4, -1, np.int32)
+    row[held] = np.arange(len(held))
+    shared = row[features[1]] >= 0
+    word, number, value = (x[shared] for x in features)
+    order = np.argsort(word, kind="stable")
+    word, number, value = word[order], row[number[order]], value[order]
+    for at in range(0, len(word), 20_000):
+        part = slice(at, at + 20_000)
+        products = landmarks[number[part]] * value[part, None]
         first = np.flatnonzero(np.concatenate(([True], word[part][1:] != word[part][:-1])))
         out[word[part][first]] += np.add.reduceat(products, first, axis=0)
     return out
@@ -154,7 +160,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Machine:
     place = {w: i for i, w in enumerate(words)}
     pairs = np.array([(d, place[w]) for d, ws in enumerate(held) for w in ws])
     features = _features(words)
-    owner, number = features[0].astype(int), features[1].astype(int)
+    owner, number = features[:2]
 
     # First guess: how much likelier each subsequence is in toxic texts.
     bounds = np.searchsorted(owner[order := np.argsort(owner, kind="stable")], [np.arange(len(words)), np.arange(1, len(words) + 1)])
@@ -165,7 +171,7 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Machine:
             own = [number[bounds[0][i] : bounds[1][i]] for i in (place[w] for w in ws)]
             seen[int(toxic[d]), np.unique(np.concatenate(own))] += 1
     odds = np.log((seen[1] + 0.5) / (toxic.sum() + 1)) - np.log((seen[0] + 0.5) / ((~toxic).sum() + 1))
-    total = np.bincount(owner, odds[features[1].astype(int)] * features[2], len(words))
+    total = np.bincount(owner, odds[features[1]] * features[2], len(words))
     # A clean word is about as frequent in clean texts; a few texts may be labelled wrongly.
     of_toxic = toxic[pairs[:, 0]]
     bad_share = np.bincount(pairs[of_toxic, 1], minlength=len(words)) / toxic.sum()
@@ -184,18 +190,21 @@ def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Machine:
         hard = good[np.argsort(-margins[good])[:4_000]]
         good = np.union1d(hard, rng.choice(good, min(len(good), 12_000), replace=False))
         chosen = np.concatenate([rng.permutation(bad)[: LANDMARKS // 2], rng.permutation(hard)[: LANDMARKS // 2]])
-        landmarks = np.zeros((LETTERS**4, len(chosen)), np.float32)
         own = _features([words[i] for i in chosen])
-        np.add.at(landmarks, (own[1].astype(int), own[0].astype(int)), own[2])
-        values, vectors = np.linalg.eigh(_kernel(own, len(chosen), landmarks).astype(float))
+        subsequence, row = np.unique(own[1], return_inverse=True)
+        landmarks = np.zeros((len(subsequence), len(chosen)), np.float32)
+        np.add.at(landmarks, (row, own[0]), own[2])
+        values, vectors = np.linalg.eigh(_kernel(own, len(chosen), subsequence, landmarks).astype(float))
         real = values > 1e-4 * values[-1]
         whiten = vectors[:, real] / np.sqrt(values[real])
         sample = np.concatenate([bad, good])
-        rows = _kernel(_features([words[i] for i in sample]), len(sample), landmarks) @ whiten
+        rows = _kernel(_features([words[i] for i in sample]), len(sample), subsequence, landmarks) @ whiten
         signs = np.where(np.arange(len(sample)) < len(bad), 1.0, -1.0)
         share = np.where(signs > 0, 0.5 / max(1, len(bad)), 0.5 / len(good))
         found = _svm(rows, signs, share)
-        machine = Machine((landmarks @ (whiten @ found[:-1])).astype(np.float32), float(found[-1]), 1.0, 0.0)
+        weights = np.zeros(LETTERS**4, np.float32)
+        weights[subsequence] = landmarks @ (whiten @ found[:-1])
+        machine = Machine(weights, float(found[-1]), 1.0, 0.0)
         letters, starts, word = word_letters(words)
         margins = np.full(len(words), -9.0)
         np.maximum.at(margins, word, machine.word_margins(letters, starts))
@@ -220,13 +229,10 @@ def toxicity(text: Column, machine: Machine) -> Column:
 
 
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", *, limit: int = TRAINING_TEXTS) -> Machine:
-    """Train on at most ``limit`` rows of each label, chosen by a hash of the
-    text. Rows without a label or text are left out."""
-    rows = labelled.select(F.col(text).alias("text"), (F.col(label) == 1).alias("toxic")).dropna()
-    order = [F.xxhash64("text"), F.col("text")]
-    parts = [rows.where(F.col("toxic") == kind).orderBy(*order).limit(limit).toPandas() for kind in (True, False)]
-    sample = pd.concat(parts)
-    return train(sample["text"].tolist(), sample["toxic"].to_numpy(bool))
+    """Train on at most ``limit`` texts of each label (1 and 0), chosen by a
+    hash. Rows without a label or text are left out."""
+    toxic, clean = (text_sample(labelled.where(F.col(label) == kind).select(text), limit) for kind in (1, 0))
+    return train(toxic + clean, np.arange(len(toxic) + len(clean)) < len(toxic))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.llm.frames import connected, documents, mark_members, saved, spare, without
+from arbora.llm.frames import connected, documents, mark_members, mark_repeated, saved, spare, without
 from arbora.llm.words import WordHashes, ascii_words, mix, windows
 
 BLOCK_SHINGLES = 1_000_000
@@ -66,7 +66,7 @@ def scheme(band: int, low: int, high: int, percent: int) -> Scheme | None:
     shingles; None where only equal sets can reach ``percent``.
 
     The cost weighs the keys a set writes against the chance that unrelated
-    sets, of which half the shingles may be boilerplate, agree on a segment.
+    sets, of which 30 % of the shingles may be boilerplate, agree on a segment.
     """
     most = (high - 1) * (100 - percent) // percent
     if not most:
@@ -82,7 +82,7 @@ def scheme(band: int, low: int, high: int, percent: int) -> Scheme | None:
                 break
             slack += 1
         keys = segments + radius * low
-        choices.append((keys / 1000 + segments * 0.5 ** (width - radius), radius, segments))
+        choices.append((keys / 100 + segments * 0.3 ** (width - radius), radius, segments))
     _, radius, segments = min(choices)
     return Scheme(band, segments, radius, segments * (radius + 1) - most - 1)
 
@@ -196,13 +196,14 @@ def near_copies(
     worded = rows.where("n_shingles > 0")
 
     # Families: sets joined by shared keys, each through the smallest set that has the key.
+    # Most keys occur once; counting sorts those out before any node is shuffled.
     held = worded.select("node", F.explode("keys").alias("key"))
+    held = mark_repeated(held, F.col("key"), "maybe").where("maybe").drop("maybe")
     hubs = held.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub != top")
     hubs = saved(hubs.select("key", "hub"))
-    shared = mark_members(held, F.col("key"), hubs.select("key"), "maybe").where("maybe")
     # The copy of the key in each side's second join column has both dealt anew, so a frequent key can be split.
     twin = F.xxhash64("key").alias("twin")
-    pairs = shared.select("node", "key", twin).join(hubs.select("key", "hub", twin), ["key", "twin"])
+    pairs = held.select("node", "key", twin).join(hubs.select("key", "hub", twin), ["key", "twin"])
     families = connected(pairs.select("node", "hub").where("node != hub"))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 

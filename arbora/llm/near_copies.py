@@ -82,7 +82,7 @@ def scheme(band: int, low: int, high: int, percent: int) -> Scheme | None:
                 break
             slack += 1
         keys = segments + radius * low
-        choices.append((keys / 100 + segments * 0.3 ** (width - radius), radius, segments))
+        choices.append((keys / 40 + segments * 0.3 ** (width - radius), radius, segments))
     _, radius, segments = min(choices)
     return Scheme(band, segments, radius, segments * (radius + 1) - most - 1)
 
@@ -136,14 +136,15 @@ def shingle_set(text: str | None, words: int, table: WordHashes) -> np.ndarray:
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the position of the first set that links lead to.
+    """For each set the position of one set that stands for all it is linked to.
 
-    Walks the links, comparing each set reached with all sets not reached
-    yet, so the more sets are linked the fewer comparisons are made."""
-    root = np.arange(len(sets))
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    Walks the links, comparing each set reached with the sets of similar size
+    that are not reached yet, so the more are linked the fewer are compared."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    _, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     ends = np.cumsum(sizes)
+    root = np.arange(len(sets))
     present = np.zeros(len(codes), bool)
     waiting, flat = np.arange(len(sets)), codes
     while len(waiting) > 1:
@@ -153,17 +154,26 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             if here.any():
                 flat = flat[np.repeat(~here, sizes[waiting])]
                 waiting = waiting[~here]
+                width = sizes[waiting]
+                starts = np.cumsum(width) - width
             if not reached or not len(waiting):
                 break
             x = reached.pop()
-            own = codes[ends[x] - sizes[x] : ends[x]]
-            present[own] = True
-            common = np.add.reduceat(present[flat], np.cumsum(sizes[waiting]) - sizes[waiting], dtype=np.int64)
-            present[own] = False
-            here = 100 * common >= percent * (sizes[x] + sizes[waiting] - common)
+            low = np.searchsorted(100 * width, percent * sizes[x])
+            high = np.searchsorted(percent * width, 100 * sizes[x], "right")
+            here = np.zeros(len(waiting), bool)
+            if low < high:
+                own = codes[ends[x] - sizes[x] : ends[x]]
+                present[own] = True
+                near = present[flat[starts[low] : starts[high - 1] + width[high - 1]]]
+                present[own] = False
+                common = np.add.reduceat(near, starts[low:high] - starts[low], dtype=np.int64)
+                here[low:high] = 100 * common >= percent * (sizes[x] + width[low:high] - common)
             root[waiting[here]] = first
             reached += waiting[here].tolist()
-    return root
+    found = np.empty_like(root)
+    found[order] = order[root]
+    return found
 
 
 def near_copies(

@@ -107,13 +107,15 @@ def connected(links: DataFrame) -> DataFrame:
         stars = saved(small.where("node != low").unionByName(lowest.withColumnRenamed("lowest", "low")).distinct())
 
 
-def text_sample(rows: DataFrame, limit: int) -> list[str]:
+def text_sample(rows: DataFrame, limit: int, hashes: DataFrame | None = None) -> list[str]:
     """At most ``limit`` different texts of the one column of ``rows``, chosen by
-    a hash. Only hashes are sorted; copies of a text count once."""
+    a hash. Only hashes are sorted; copies of a text count once. With ``hashes``
+    (one column of ``xxhash64`` values), only texts that have one are chosen."""
     texts = rows.toDF("text").where("text is not null").withColumn("hash", F.xxhash64("text"))
-    last = texts.select("hash").distinct().orderBy("hash").limit(limit).agg(F.max("hash")).first()[0]
-    chosen = texts.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"))
-    return [r["text"] for r in sorted(chosen.collect())]
+    hashes = texts.select("hash") if hashes is None else hashes.toDF("hash")
+    chosen = [r["hash"] for r in hashes.distinct().orderBy("hash").limit(limit).collect()]
+    found = texts.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("text").alias("text"))
+    return [r["text"] for r in sorted(found.collect())]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

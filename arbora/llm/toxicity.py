@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.llm.frames import documents, text_sample
+from arbora.llm.frames import documents, saved, text_sample
 from arbora.llm.words import slices
 
 LETTERS = 32
@@ -228,10 +228,17 @@ def toxicity(text: Column, machine: Machine) -> Column:
     return chance(text)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", *, limit: int = TRAINING_TEXTS) -> Machine:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", *, limit: int = TRAINING_TEXTS
+) -> Machine:
     """Train on at most ``limit`` texts of each label (1 and 0), chosen by a
-    hash. Rows without a label or text are left out."""
-    toxic, clean = (text_sample(labelled.where(F.col(label) == kind).select(text), limit) for kind in (1, 0))
+    hash. ``labels`` has the labels by ``key``; rows without a label or text are
+    left out. Texts are not joined with their labels, only hashes of them."""
+    hashes = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+    marked = saved(hashes.join(labels.select(F.col(key).alias("key"), F.col(label).alias("label")), "key"))
+    toxic, clean = (
+        text_sample(docs.select(text), limit, marked.where(F.col("label") == kind).select("hash")) for kind in (1, 0)
+    )
     return train(toxic + clean, np.arange(len(toxic) + len(clean)) < len(toxic))
 
 
@@ -240,9 +247,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     of their number, is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = documents(spark, folder)
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    training = docs.where(~held_out).join(labels, "doc_id")
-    scored = docs.withColumn("score", toxicity(F.col("text"), fit_toxicity(training)))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    scored = docs.withColumn("score", toxicity(F.col("text"), fit_toxicity(docs.where(~held_out), labels)))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

@@ -31,7 +31,7 @@ from arbora.learn.metrics import split_report
 from arbora.plans import ratings, svm
 from arbora.plans import sqltext as sql
 from arbora.sources.tables import read_table
-from arbora.workspace import new_run_dir, path_exists
+from arbora.workspace import new_run_dir, save_whole, whole_copy
 
 log = logging.getLogger(__name__)
 
@@ -210,46 +210,43 @@ def part_plan(num_trees: int, trees_per_part: int) -> list[PartPlan]:
 
 
 def train_in_parts(
-    spark: SparkSession, train: DataFrame, run: Row, state_dir: str, *, stop_after: int | None = None
+    spark: SparkSession, train: DataFrame, run: Row, state_dir: str
 ) -> dict:
     """Grow ``num_trees`` trees in parts of ``checkpoint_interval`` trees. Each
     finished part (and the indexers, fitted first) is saved under
     ``state_dir``; a later call with the same folder loads what is there and
-    trains only the missing parts. ``stop_after`` stops after that many newly
-    trained parts, as a job that is cut short would."""
+    trains only the missing parts. A part that was not saved to its end is
+    trained again."""
     classification = run["task"] == "classification"
     idx_path = f"{state_dir}/indexers"
-    if path_exists(spark, f"{idx_path}/metadata/_SUCCESS"):
-        indexers = PipelineModel.load(idx_path)
+    if saved := whole_copy(spark, idx_path):
+        indexers = PipelineModel.load(saved)
     else:
         stages = []
         if classification:
             stages.append(fit_label_indexer(train, handle_invalid="keep"))
         stages.append(fit_slot_indexer(train, MAX_CATEGORIES, handle_invalid="keep"))
         indexers = PipelineModel(stages=stages)
-        indexers.write().save(idx_path)
-    indexed = indexers.transform(train).persist()
+        save_whole(spark, indexers, idx_path)
+    indexed = indexers.transform(train)
     label = "indexed_label" if classification else "label"
     resumed = trained = 0
     models = []
     for part in part_plan(run["num_trees"], run["checkpoint_interval"]):
         path = f"{state_dir}/part-{part.index:04d}"
-        if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        if saved := whole_copy(spark, path):
             loader = RandomForestClassificationModel if classification else RandomForestRegressionModel
-            models.append((part, loader.load(path)))
+            models.append((part, loader.load(saved)))
             resumed += 1
             continue
-        if stop_after is not None and trained >= stop_after:
-            break
         opts = forest_options(**{**_options(run), "num_trees": part.trees, "seed": SEED + part.index})
         learner = RandomForestClassifier if classification else RandomForestRegressor
         impurity = "gini" if classification else "variance"
         model = learner(labelCol=label, featuresCol="indexed_features", impurity=impurity, **opts).fit(indexed)
-        model.write().save(path)
+        save_whole(spark, model, path)
         models.append((part, model))
         trained += 1
-    return {"indexers": indexers, "models": models, "resumed": resumed, "trained": trained,
-            "complete": len(models) == len(part_plan(run["num_trees"], run["checkpoint_interval"]))}
+    return {"indexers": indexers, "models": models, "resumed": resumed, "trained": trained}
 
 
 def ensemble_scores(state: dict, rows: DataFrame, classification: bool) -> DataFrame:
@@ -277,18 +274,18 @@ def ensemble_scores(state: dict, rows: DataFrame, classification: bool) -> DataF
     return out.withColumn("prediction", pred)
 
 
-def resume_forest_training(spark: SparkSession, folder: str) -> DataFrame:
-    """For every valid run: start growing its forest in parts, stop after the
-    first part as an interrupted job would, then start again from the saved
-    state and finish. One row per run: parts, trees, parts resumed from the
-    saved state, parts trained after the restart, and the finished forest's
-    test metric."""
-    base = new_run_dir(spark, "resume_forest_training")
+def resume_forest_training(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Grow the forest of every valid run in parts, each saved under
+    ``state_dir`` when done (a new folder by default). After a stop, call again
+    with the same folder: only what is missing is trained. One row per run:
+    parts, trees, parts loaded from the saved state, parts trained by this
+    call, and the finished forest's test metric."""
+    base = state_dir or new_run_dir(spark, "resume_forest_training")
+    log.info("forest parts are saved in %s", base)
     rows = []
     for run in valid_runs(spark, folder):
         train, test = _parts(spark, folder, run)
         state_dir = f"{base}/run-{run['run_id']}"
-        train_in_parts(spark, train, run, state_dir, stop_after=1)
         state = train_in_parts(spark, train, run, state_dir)
         classification = run["task"] == "classification"
         scored = ensemble_scores(state, test, classification)

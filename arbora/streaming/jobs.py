@@ -2,11 +2,14 @@
 
 Each job reads a table as a stream, applies the batch operators with state
 fixed beforehand (a header line, a dictionary, a model, the hot join keys),
-appends to a parquet table and, once caught up, returns that table.
+appends to a parquet table and, once caught up, returns that table. Output and
+checkpoint are kept in ``run_dir`` (a new folder by default). After a stop, call
+the job again with the same folder: it goes on after the last finished batch.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from arbora.sources.delimited import header_line, parse_labeled_lines
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.sources.tables import read_table
 from arbora.streaming.files import append_stream, read_stream
-from arbora.workspace import new_run_dir
+from arbora.workspace import new_run_dir, save_whole, whole_copy
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -67,49 +70,54 @@ def encode_subscriber_rows(subscribers: DataFrame, dictionary: CategoryDictionar
 # Jobs over the table folder.
 
 
-def sales_stream_join(spark: SparkSession, folder: str) -> DataFrame:
+def sales_stream_join(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the sales, join each to the attribute table, append; return the table."""
     sales_batch = read_table(spark, folder, "parcel_sales")
     hot = hot_keys(sales_batch, "parcelid")
     props = prepared_properties(spark, folder, hot)
     stream = read_stream(spark, _table_path(folder, "parcel_sales"))
-    out = run_to_table(spark, join_sales_stream(stream, props, hot), new_run_dir(spark, "sales_stream_join"))
+    out = run_to_table(spark, join_sales_stream(stream, props, hot), run_dir or new_run_dir(spark, "sales_stream_join"))
     props.unpersist()
     return out
 
 
-def score_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Score arriving sales with the boosted parcel model trained beforehand."""
+def score_sales_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Score arriving sales with the boosted parcel model trained beforehand. The
+    model is saved in ``run_dir`` too, so a restarted job scores with the same one."""
     from arbora.plans.parcels import attribute_columns, train_boosted
 
-    model = train_boosted(spark, folder).model
+    run_dir = run_dir or new_run_dir(spark, "score_sales_stream")
+    saved = whole_copy(spark, f"{run_dir}/model") or save_whole(
+        spark, train_boosted(spark, folder).model, f"{run_dir}/model"
+    )
+    model = GBTRegressionModel.load(saved)
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
     props = prepared_properties(spark, folder, hot)
     stream = read_stream(spark, _table_path(folder, "parcel_sales"))
     attributes = attribute_columns(read_table(spark, folder, "parcel_properties"))
     scored = score_sales(join_sales_stream(stream, props, hot), model, attributes)
-    out = run_to_table(spark, scored, new_run_dir(spark, "score_sales_stream"))
+    out = run_to_table(spark, scored, run_dir)
     props.unpersist()
     return out
 
 
-def encode_subscriber_stream(spark: SparkSession, folder: str) -> DataFrame:
+def encode_subscriber_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Encode arriving subscribers with the dictionary of the whole table."""
     from arbora.plans.subscribers import fit_subscriber_dictionary
 
     dictionary = fit_subscriber_dictionary(read_table(spark, folder, "subscribers"))
     stream = read_stream(spark, _table_path(folder, "subscribers"))
-    return run_to_table(spark, encode_subscriber_rows(stream, dictionary), new_run_dir(spark, "encode_subscriber_stream"))
+    return run_to_table(spark, encode_subscriber_rows(stream, dictionary), run_dir or new_run_dir(spark, "encode_subscriber_stream"))
 
 
-def parse_svm_stream(spark: SparkSession, folder: str, width: int = 100) -> DataFrame:
+def parse_svm_stream(spark: SparkSession, folder: str, run_dir: str | None = None, width: int = 100) -> DataFrame:
     """Parse arriving LIBSVM lines into sparse examples of a fixed width."""
     stream = read_stream(spark, _table_path(folder, "svm_lines"))
-    return run_to_table(spark, parse_svm_lines(stream, width=width), new_run_dir(spark, "parse_svm_stream"))
+    return run_to_table(spark, parse_svm_lines(stream, width=width), run_dir or new_run_dir(spark, "parse_svm_stream"))
 
 
-def parse_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+def parse_rating_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Parse arriving rating-file lines with the header fixed beforehand."""
     header = header_line(read_table(spark, folder, "rating_lines"))
     stream = read_stream(spark, _table_path(folder, "rating_lines"))
-    return run_to_table(spark, parse_labeled_lines(stream, header), new_run_dir(spark, "parse_rating_stream"))
+    return run_to_table(spark, parse_labeled_lines(stream, header), run_dir or new_run_dir(spark, "parse_rating_stream"))

@@ -42,6 +42,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def save_whole(spark: SparkSession, model, path: str) -> str:
+    """Save an ML model as the next copy under ``path`` and, once all of it is
+    written, mark the copy as complete. Returns the copy's folder."""
+    number = 1
+    while path_exists(spark, f"{path}/copy-{number}"):
+        number += 1
+    copy = f"{path}/copy-{number}"
+    model.write().save(copy)
+    marker, fs = _fs_path(spark, f"{copy}/_COMPLETE")
+    fs.create(marker).close()
+    return copy
+
+
+def whole_copy(spark: SparkSession, path: str) -> str | None:
+    """The first complete copy that ``save_whole`` left under ``path``, if any.
+    Copies that a stopped job left half written are passed over."""
+    number = 1
+    while path_exists(spark, f"{path}/copy-{number}"):
+        if path_exists(spark, f"{path}/copy-{number}/_COMPLETE"):
+            return f"{path}/copy-{number}"
+        number += 1
+    return None
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     p, fs = _fs_path(spark, path)

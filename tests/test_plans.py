@@ -7,10 +7,12 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from arbora.plans import documents, parcels, parts, ratings, runs, subscribers, svm
 from arbora.streaming import jobs as streams
+from arbora.workspace import save_whole
 
 EDGE = re.compile(r"^[\x00-\x20]+|[\x00-\x20]+$")
 NUM = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
@@ -204,8 +206,33 @@ def test_document_forest_and_runs(spark, sf001):
     assert {r.run_id for r in report} == {101, 102, 103, 104, 105, 106, 110, 111}
     for r in report:
         assert (r.metric is None) == (r.rows == 0)
-    resumed = runs.resume_forest_training(spark, sf001).collect()
-    assert all(r.resumed_parts >= 1 and r.resumed_parts + r.trained_parts == r.parts for r in resumed)
+
+
+def test_forest_training_goes_on_after_a_stop(spark, scratch, monkeypatch):
+    train = spark.createDataFrame([(float(i % 2), Vectors.dense(i % 2, i)) for i in range(40)], ["label", "features"]).coalesce(1)
+    run = {"task": "regression", "num_trees": 3, "max_depth": 2, "max_bins": 32, "min_instances": 1, "min_info_gain": 0.0,
+           "feature_subset": "auto", "checkpoint_interval": 1, "cache_node_ids": False}
+    saves = []
+
+    def stop_in_third_save(session, model, path):
+        saves.append(path)
+        if len(saves) == 3:
+            model.write().save(f"{path}/copy-1")
+            raise InterruptedError("stopped before the copy was complete")
+        return save_whole(session, model, path)
+
+    monkeypatch.setattr(runs, "save_whole", stop_in_third_save)
+    with pytest.raises(InterruptedError):
+        runs.train_in_parts(spark, train, run, f"{scratch}/forest")
+    monkeypatch.undo()
+    state = runs.train_in_parts(spark, train, run, f"{scratch}/forest")
+    assert (state["resumed"], state["trained"]) == (1, 2)
+
+
+def test_stream_job_called_again_repeats_nothing(spark, sf001, scratch):
+    first = streams.parse_svm_stream(spark, sf001, f"{scratch}/lines").count()
+    assert first == svm.parse_svm_lines(spark, sf001).count()
+    assert streams.parse_svm_stream(spark, sf001, f"{scratch}/lines").count() == first
 
 
 def test_property_cardinality_and_encoding(spark, sf001):

@@ -96,14 +96,23 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 def _openings(replies: DataFrame) -> DataFrame:
     """The first message each chain of replies leads to, and its distance. Each
-    round doubles the steps taken, so the longest chain takes its logarithm."""
-    up = F.coalesce("answers", "sent")
-    steps = saved(replies.select("thread", "sent", up.alias("opening"), (up != F.col("sent")).cast("long").alias("depth")))
-    while True:
-        above = steps.select("thread", F.col("sent").alias("opening"), F.col("opening").alias("next"), F.col("depth").alias("more"))
-        further = steps.join(above, ["thread", "opening"])
-        further = saved(further.select("thread", "sent", F.col("next").alias("opening"), (F.col("depth") + F.col("more")).alias("depth")))
-        moved = further.agg(F.sum("depth")).first()[0] != steps.agg(F.sum("depth")).first()[0]
-        steps = further
-        if not moved:
-            return steps
+    round doubles the steps taken, so the longest chain takes its logarithm;
+    only messages that have not reached their opening take part."""
+    steps = replies.select(
+        "thread",
+        "sent",
+        F.coalesce("answers", "sent").alias("opening"),
+        F.col("answers").isNotNull().cast("long").alias("depth"),
+        F.col("answers").isNull().alias("arrived"),
+    )
+    arrived, under_way = steps.where("arrived"), steps.where("not arrived")
+    while not under_way.isEmpty():
+        above = arrived.unionByName(under_way).select(
+            "thread", F.col("sent").alias("opening"), F.col("opening").alias("next"), F.col("depth").alias("more"), "arrived"
+        )
+        further = under_way.drop("arrived").join(above, ["thread", "opening"])
+        further = saved(
+            further.select("thread", "sent", F.col("next").alias("opening"), (F.col("depth") + F.col("more")).alias("depth"), "arrived")
+        )
+        arrived, under_way = arrived.unionByName(further.where("arrived")), further.where("not arrived")
+    return arrived.drop("arrived")

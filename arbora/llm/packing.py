@@ -43,18 +43,24 @@ class WordTable(dict):
 
     def ids(self, text: str | None) -> bytes:
         words = (text or "").encode().split()
+        try:
+            return b"".join(map(self.__getitem__, words))
+        except KeyError:
+            self._learn(words)
+            return b"".join(map(self.__getitem__, words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Tokenise those of ``words`` that the table lacks, all at once."""
         missing = list({w for w in words if w not in self})
-        if missing:
-            if self.held > TABLE_BYTES:
-                self.clear()
-                self.held, missing = 0, list(set(words))
-            found = self.tokenizer.encode([w.decode() for w in missing], is_pretokenized=True, add_special_tokens=False)
-            parts: list[list[int]] = [[] for _ in missing]
-            for number, word in zip(found.ids, found.word_ids, strict=True):
-                parts[word].append(number)
-            self.update((w, struct.pack(f"<{len(x)}I", *x)) for w, x in zip(missing, parts, strict=True))
-            self.held += sum(map(len, missing))
-        return b"".join([self[w] for w in words])
+        if self.held > TABLE_BYTES:
+            self.clear()
+            self.held, missing = 0, list(set(words))
+        found = self.tokenizer.encode([w.decode() for w in missing], is_pretokenized=True, add_special_tokens=False)
+        parts: list[list[int]] = [[] for _ in missing]
+        for number, word in zip(found.ids, found.word_ids, strict=True):
+            parts[word].append(number)
+        self.update((w, struct.pack(f"<{len(x)}I", *x)) for w, x in zip(missing, parts, strict=True))
+        self.held += sum(map(len, missing))
 
 
 @cache

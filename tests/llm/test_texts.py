@@ -107,3 +107,11 @@ def test_replies_are_linked_by_their_quotes(spark):
     assert [found["t", n].answers for n in (1, 2, 3, 4)] == [None, 1, 2, None]
     assert (found["t", 3].opening, found["t", 3].depth, found["t", 3].text) == (1, 2, "Deeper.")
     assert found["t", 4].unknown_quotes == 1 and found["u", 1].answers is None and found["u", 2].text == ""
+
+
+def test_long_chains_lead_back_to_their_opening(spark):
+    # Made-up mail: each message quotes the one before; the thirteenth starts a new chain.
+    rows = [("t", n, f"Message {n}." + (f"\n\n> Message {n - 1}." if n not in (1, 13) else "")) for n in range(1, 31)]
+    found = link_replies(spark.createDataFrame(rows, "thread string, sent long, text string")).collect()
+    assert {(r.sent, r.opening, r.depth) for r in found} == {(n, 1 if n < 13 else 13, n - (1 if n < 13 else 13)) for n in range(1, 31)}
+    assert not link_replies(spark.createDataFrame([], "thread string, sent long, text string")).collect()

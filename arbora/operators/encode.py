@@ -164,10 +164,12 @@ def persist_dictionary(
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete dictionary that ``persist_dictionary`` wrote to ``path``."""
-    version = 1
-    while path_exists(spark, f"{path}/version={version + 1}/_SUCCESS"):
+    newest = version = 1
+    while path_exists(spark, f"{path}/version={version}"):
+        if path_exists(spark, f"{path}/version={version}/_SUCCESS"):
+            newest = version
         version += 1
-    return spark.read.parquet(f"{path}/version={version}")
+    return spark.read.parquet(f"{path}/version={newest}")
 
 
 @dataclass

@@ -227,7 +227,7 @@ def train_in_parts(
             stages.append(fit_label_indexer(train, handle_invalid="keep"))
         stages.append(fit_slot_indexer(train, MAX_CATEGORIES, handle_invalid="keep"))
         indexers = PipelineModel(stages=stages)
-        save_whole(spark, indexers, idx_path)
+        save_whole(spark, indexers.write().save, idx_path)
     indexed = indexers.transform(train)
     label = "indexed_label" if classification else "label"
     resumed = trained = 0
@@ -243,7 +243,7 @@ def train_in_parts(
         learner = RandomForestClassifier if classification else RandomForestRegressor
         impurity = "gini" if classification else "variance"
         model = learner(labelCol=label, featuresCol="indexed_features", impurity=impurity, **opts).fit(indexed)
-        save_whole(spark, model, path)
+        save_whole(spark, model.write().save, path)
         models.append((part, model))
         trained += 1
     return {"indexers": indexers, "models": models, "resumed": resumed, "trained": trained}

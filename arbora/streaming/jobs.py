@@ -88,7 +88,7 @@ def score_sales_stream(spark: SparkSession, folder: str, run_dir: str | None = N
 
     run_dir = run_dir or new_run_dir(spark, "score_sales_stream")
     saved = whole_copy(spark, f"{run_dir}/model") or save_whole(
-        spark, train_boosted(spark, folder).model, f"{run_dir}/model"
+        spark, train_boosted(spark, folder).model.write().save, f"{run_dir}/model"
     )
     model = GBTRegressionModel.load(saved)
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
@@ -102,12 +102,22 @@ def score_sales_stream(spark: SparkSession, folder: str, run_dir: str | None = N
 
 
 def encode_subscriber_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Encode arriving subscribers with the dictionary of the whole table."""
+    """Encode arriving subscribers with the dictionary of the whole table. The
+    dictionary is saved in ``run_dir`` too, so a restarted job keeps its codes
+    when the table has grown; values that are new since then get no code."""
     from arbora.plans.subscribers import fit_subscriber_dictionary
 
-    dictionary = fit_subscriber_dictionary(read_table(spark, folder, "subscribers"))
+    run_dir = run_dir or new_run_dir(spark, "encode_subscriber_stream")
+    subscribers = read_table(spark, folder, "subscribers")
+    saved = whole_copy(spark, f"{run_dir}/dictionary")
+    if not saved:
+        fitted = fit_subscriber_dictionary(subscribers).values
+        rows = spark.createDataFrame(list(fitted.items()), "column_name string, values array<string>")
+        saved = save_whole(spark, rows.write.parquet, f"{run_dir}/dictionary")
+    values = {r["column_name"]: r["values"] for r in spark.read.parquet(saved).collect()}
+    dictionary = CategoryDictionary({c: values[c] for c in subscribers.columns if c in values})
     stream = read_stream(spark, _table_path(folder, "subscribers"))
-    return run_to_table(spark, encode_subscriber_rows(stream, dictionary), run_dir or new_run_dir(spark, "encode_subscriber_stream"))
+    return run_to_table(spark, encode_subscriber_rows(stream, dictionary), run_dir)
 
 
 def parse_svm_stream(spark: SparkSession, folder: str, run_dir: str | None = None, width: int = 100) -> DataFrame:

@@ -9,6 +9,7 @@ removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -42,14 +43,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def save_whole(spark: SparkSession, model, path: str) -> str:
-    """Save an ML model as the next copy under ``path`` and, once all of it is
+def save_whole(spark: SparkSession, save: Callable[[str], None], path: str) -> str:
+    """Have ``save`` write the next copy under ``path`` and, once all of it is
     written, mark the copy as complete. Returns the copy's folder."""
     number = 1
     while path_exists(spark, f"{path}/copy-{number}"):
         number += 1
     copy = f"{path}/copy-{number}"
-    model.write().save(copy)
+    save(copy)
     marker, fs = _fs_path(spark, f"{copy}/_COMPLETE")
     fs.create(marker).close()
     return copy

@@ -214,12 +214,12 @@ def test_forest_training_goes_on_after_a_stop(spark, scratch, monkeypatch):
            "feature_subset": "auto", "checkpoint_interval": 1, "cache_node_ids": False}
     saves = []
 
-    def stop_in_third_save(session, model, path):
+    def stop_in_third_save(session, save, path):
         saves.append(path)
         if len(saves) == 3:
-            model.write().save(f"{path}/copy-1")
+            save(f"{path}/copy-1")
             raise InterruptedError("stopped before the copy was complete")
-        return save_whole(session, model, path)
+        return save_whole(session, save, path)
 
     monkeypatch.setattr(runs, "save_whole", stop_in_third_save)
     with pytest.raises(InterruptedError):

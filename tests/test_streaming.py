@@ -2,6 +2,7 @@ import time
 
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.streaming import append_stream, read_stream
+from arbora.streaming.jobs import encode_subscriber_stream
 
 
 def test_stream_restarts_without_losing_or_repeating_rows(spark, scratch):
@@ -28,3 +29,15 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, scratch):
     assert final.count() == 60 and final.select("line_id").distinct().count() == 60
     batch = parse_svm_lines(spark.read.parquet(src), width=5)
     assert sorted(final.collect()) == sorted(batch.collect())
+
+
+def test_restarted_encoding_keeps_its_codes(spark, scratch):
+    # Made-up subscribers; the second file brings a value that sorts before the known ones.
+    table, run = f"{scratch}/subscribers.parquet", f"{scratch}/run"
+    columns = "cust_id string, plan string, unused string"
+    spark.createDataFrame([("1", "m", None), ("2", "x", None)], columns).coalesce(1).write.parquet(table)
+    encode_subscriber_stream(spark, scratch, run)
+    spark.createDataFrame([("3", "a", None), ("4", "x", None)], columns).coalesce(1).write.mode("append").parquet(table)
+    rows = encode_subscriber_stream(spark, scratch, run).collect()
+    assert sorted((r.cust_id, r.code) for r in rows if r.column_name == "plan" and r.code is not None) == [("1", 0), ("2", 1), ("4", 1)]
+    assert sorted(r.cust_id for r in rows if r.column_name == "unused") == ["1", "2", "3", "4"]

@@ -41,6 +41,18 @@ def test_quality_rules_reject_noise_and_keep_prose(spark):
     assert keep_sound(docs).count() == 60 and keep_sound(docs.limit(0)).count() == 0
 
 
+def test_copies_do_not_narrow_the_band(spark):
+    rng = random.Random(3)
+    words = "le la de et un une que dans pour sur avec pas plus par mais nous vous tout bien sans".split()
+    prose = lambda: " ".join(rng.choices(words, k=rng.randrange(80, 200)))
+    noise = " ".join("".join(rng.choices("qxzj#%", k=6)) for _ in range(150))
+    copied = prose()
+    rows = [(i, copied, "fr") for i in range(200)] + [(200 + i, prose(), "fr") for i in range(60)]
+    rows += [(300, prose(), "it"), (301, prose(), "it"), (400, noise, "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in judge_documents(docs).where("not kept").collect()} == {400}
+
+
 def test_personal_data_is_found_and_masked(spark):
     # Made-up addresses and numbers.
     texts = ["write to jo.b@mail.example.com or 10.0.0.255 now", "call +1 (017) 555-7713", "card 4111 1111 1111 1111.", "999.1.1.1 x@y", None, ""]

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import documents, saved, spare, tokenizer_file
@@ -148,15 +148,19 @@ def pattern_places(patterns: list[tuple[int, dict[int, int]]]) -> list[tuple[int
     return places
 
 
-def pack(pieces: DataFrame, length: str = "length", *, capacity: int = CAPACITY) -> DataFrame:
+def pack(
+    pieces: DataFrame, length: str = "length", *, order: Sequence[str | Column] = (), capacity: int = CAPACITY
+) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences of at most
     ``capacity`` tokens, filled without gaps from offset 0.
 
-    ``length`` must lie between 1 and ``capacity``. Rows may repeat: each is
+    Pieces of one length take their places by ``order``, by default by all
+    columns; it should tell different rows apart. ``length`` must lie between 1 and ``capacity``. Rows may repeat: each is
     placed once. ``pieces`` is read more than once, so pass a saved table or a
     cheap plan. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
+    order = order or pieces.columns
     shard, rank, before = (spare(pieces, n) for n in ("shard", "rank", "before"))
     histogram = {r[0]: r[1] for r in pieces.groupBy(length).count().collect()}
     if any(x is None or not 1 <= x <= capacity for x in histogram):
@@ -167,11 +171,11 @@ def pack(pieces: DataFrame, length: str = "length", *, capacity: int = CAPACITY)
     )
     # Ranks are counted in shards of bounded size, so one frequent length is spread over tasks.
     shards = max(1, -(-sum(histogram.values()) // ROWS_PER_SHARD))
-    rows = pieces.withColumn(shard, F.pmod(F.xxhash64(*pieces.columns), F.lit(shards)))
+    rows = pieces.withColumn(shard, F.pmod(F.xxhash64(*order), F.lit(shards)))
     sizes = rows.groupBy(length, shard).count()
     earlier = Window.partitionBy(length).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(length, shard, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias(before))
-    order = Window.partitionBy(length, shard).orderBy(*pieces.columns)
+    order = Window.partitionBy(length, shard).orderBy(*order)
     ranked = rows.withColumn(rank, F.row_number().over(order) - 1).join(starts, [length, shard])
     nth = F.col(rank) + F.col(before)
     placed = ranked.join(
@@ -188,13 +192,17 @@ def pack(pieces: DataFrame, length: str = "length", *, capacity: int = CAPACITY)
 
 
 def pack_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(docs, tokenizer_path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(saved(pieces)).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    """The training sequences: the ``ids`` of each piece of each document, with
+    the sequence and the offset at which they stand."""
+    pieces = saved(token_pieces(docs, tokenizer_path))
+    return pack(pieces, order=["doc_id", "start", F.crc32("ids")]).select(
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
     )
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """In which 4,096-token sequence, and where in it, does each document lie?"""
-    return pack_texts(documents(spark, folder), tokenizer_file("word_bpe_49k.json", tokenizers))
+    packed = pack_texts(documents(spark, folder), tokenizer_file("word_bpe_49k.json", tokenizers))
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )

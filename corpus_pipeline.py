@@ -51,7 +51,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where each piece of each document that is left lies in the sequences."""
+    """The training sequences of the documents that are left: the token ids of each
+    piece with their places."""
     folder = shared_folder(spark, "corpus-pipeline")
     docs = documents(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from arbora.llm.frames import tokenizer_file
-from arbora.llm.packing import load_tokenizer, pack, pack_histogram, token_pieces
+from arbora.llm.packing import load_tokenizer, pack, pack_histogram, pack_texts, token_pieces
 from arbora.llm.pieces import load_model, round_trip
 
 ODD = [None, "", " ", "a  b\t\n c", "▁x ▁▁", "é漢😀 ́", "<|endoftext|> </s>", "long" * 5000, "word " * 9000, "ΑΣ Σ's 12"]
@@ -38,6 +38,19 @@ def test_packed_pieces_rebuild_every_text(spark):
     assert (placed.offset == filled.cumsum() - placed.length).all() and filled.sum().max() <= 4096
 
 
+def test_sequences_hold_the_ids_of_every_text(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    docs = spark.createDataFrame([(1, "one text"), (1, "another text"), (2, "word " * 9000), (3, None)], "doc_id long, text string")
+    sequences = {}
+    for row in sorted(pack_texts(docs, path).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        held = sequences.setdefault(row.sequence_id, [])
+        assert row.offset == len(held)
+        held += memoryview(bytes(row.ids)).cast("I").tolist()
+    expected = [x for r in docs.collect() for x in [*load_tokenizer(path).encode(r.text or "", add_special_tokens=False).ids, 2]]
+    assert sorted(x for held in sequences.values() for x in held) == sorted(expected)
+    assert max(map(len, sequences.values())) <= 4096
+
+
 def test_repeated_rows_each_get_a_place(spark):
     rows = spark.createDataFrame([(1, 7)] * 1000 + [(2, 4096)], "doc_id long, length long")
     found = pack(rows).toPandas()

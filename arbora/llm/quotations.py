@@ -2,13 +2,12 @@
 
 Lines are parsed into nested quote levels. Neighbouring lines of one level are
 a passage, which is hashed with case, punctuation marks for quotes and white
-space evened out, and joined to the message that first wrote it. The shallowest
-quote found tells which message is answered.
+space evened out, and joined to the message that first wrote it. The shallowest quote found tells which message is answered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import saved
@@ -16,72 +15,88 @@ from arbora.llm.frames import saved
 MARKER = r"^(?:[ \t]*>)+[ \t]?"
 
 
+def _hash(text: str) -> Column:
+    return F.sha2(F.trim(F.regexp_replace(F.lower(text), r"[\s>]+", " ")), 256)
+
+
 def passages(messages: DataFrame) -> DataFrame:
-    """The passages of each message: thread, sent, place (its first line), level
-    (0: the message's own words), text and hash. Blank lines end a passage and
-    belong to none."""
-    lines = messages.select("thread", "sent", F.posexplode(F.split("text", "\r?\n")).alias("line", "raw"))
+    """The passages of each message (``message`` tells them apart): message,
+    thread, sent, place (its first line), level (0: the message's own words),
+    text and hash. Blank lines end a passage and belong to none."""
+    own = ["message", "thread", "sent"]
+    lines = messages.select(*own, F.posexplode(F.split("text", "\r?\n")).alias("line", "raw"))
     marker = F.regexp_extract("raw", MARKER, 0)
     lines = lines.select(
-        "thread",
-        "sent",
+        *own,
         "line",
         (F.length(marker) - F.length(F.replace(marker, F.lit(">")))).alias("level"),
         F.regexp_replace("raw", MARKER, "").alias("words"),
     )
-    message = Window.partitionBy("thread", "sent").orderBy("line")
+    message = Window.partitionBy("message").orderBy("line")
     blank = F.trim("words") == ""
     starts = (F.col("level") != F.lag("level", 1, -1).over(message)) | F.lag(blank, 1, True).over(message)
     lines = lines.withColumns({"starts": starts.cast("int"), "blank": blank})
     runs = lines.withColumn("run", F.sum("starts").over(message)).where("not blank")
-    runs = runs.groupBy("thread", "sent", "run").agg(
+    runs = runs.groupBy(*own, "run").agg(
         F.min("line").alias("place"),
         F.first("level").alias("level"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line", "words"))), lambda x: x["words"]), "\n").alias("text"),
     )
-    even = F.trim(F.regexp_replace(F.lower("text"), r"[\s>]+", " "))
-    return runs.select("thread", "sent", "place", "level", "text", F.sha2(even, 256).alias("hash"))
+    return runs.select(*own, "place", "level", "text", _hash("text").alias("hash"))
+
+
+def _with_origin(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """``quoted`` with ``origin`` (sent, message): who wrote it first, if earlier."""
+    first = written.where("thread is not null and sent is not null").groupBy("thread", "hash")
+    first = first.agg(F.min(F.struct("sent", "message")).alias("first"))
+    earlier = F.when(F.col("first.sent") < F.col("sent"), F.col("first"))
+    return quoted.join(first, ["thread", "hash"], "left").withColumn("origin", earlier).drop("first")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Rebuild conversations from ``messages`` (thread, sent, text), where a
-    thread and the order ``sent`` identify a message.
+    """Rebuild conversations from ``messages`` (thread, sent, text).
 
-    One row per message: thread, sent, ``answers`` (sent of the message it
-    replies to, null for a first message or where no quote is found),
+    One row per row of ``messages``: thread, sent, ``answers`` (sent of the
+    message it replies to, null for a first message or where no quote is found),
     ``opening`` (sent of the message its chain of replies leads back to),
-    ``depth`` (replies from there), ``quotes`` (passages found elsewhere),
-    ``unknown_quotes`` and ``text`` without quotes. Sorted by thread, opening,
-    depth and sent, every reply comes after what it answers.
+    ``depth`` (replies from there), ``quotes`` (passages found elsewhere), ``unknown_quotes`` and ``text`` without quotes. Sorted by
+    thread, opening, depth and sent, every reply comes after what it answers.
 
     Only earlier messages of the same thread can be answered. A passage that
     several wrote belongs to the first. Null or empty texts write and quote
-    nothing; messages that repeat thread and sent count as one, and rows
-    without either are left out.
+    nothing. Messages without a thread or ``sent`` are openings of their own.
     """
-    messages = messages.select("thread", "sent", "text").where("thread is not null and sent is not null")
-    messages = messages.groupBy("thread", "sent").agg(F.max("text").alias("text"))
+    messages = messages.groupBy("thread", "sent", "text").agg(F.count(F.lit(1)).alias("copies"))
+    whole = F.to_json(F.struct("thread", "sent", "text"), {"ignoreNullFields": "false"})
+    messages = messages.withColumn("message", F.md5(whole))
     parts = saved(passages(messages))
-    written = parts.where("level = 0").groupBy("thread", "hash").agg(F.min("sent").alias("origin"))
-    quoted = parts.where("level > 0").join(written, ["thread", "hash"], "left")
-    earlier = F.when(F.col("origin") < F.col("sent"), F.col("origin"))
-    links = quoted.groupBy("thread", "sent").agg(
+    written = parts.where("level = 0")
+    found = _with_origin(parts.where("level > 0"), written)
+    links = found.groupBy("message").agg(
         # The shallowest level wins, then the latest origin.
-        F.min(F.when(earlier.isNotNull(), F.struct("level", (-earlier).alias("latest")))).alias("nearest"),
-        F.count(earlier).alias("quotes"),
-        F.count(F.when(earlier.isNull(), 1)).alias("unknown_quotes"),
+        F.min(
+            F.when(
+                F.col("origin").isNotNull(),
+                F.struct("level", (-F.col("origin.sent")).alias("latest"), F.col("origin.message").alias("message")),
+            )
+        ).alias("nearest"),
+        F.count("origin").alias("quotes"),
+        F.count(F.when(F.col("origin").isNull(), 1)).alias("unknown_quotes"),
     )
-    own = parts.where("level = 0").groupBy("thread", "sent").agg(
+    own = written.groupBy("message").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda x: x["text"]), "\n\n").alias("text")
     )
     none = F.lit(0).cast("long")
     replies = (
-        messages.select("thread", "sent")
-        .join(links, ["thread", "sent"], "left")
-        .join(own, ["thread", "sent"], "left")
+        messages.select("message", "thread", "sent", "copies")
+        .join(links, "message", "left")
+        .join(own, "message", "left")
         .select(
+            "message",
             "thread",
             "sent",
+            "copies",
+            F.col("nearest.message").alias("answered"),
             (-F.col("nearest.latest")).alias("answers"),
             F.coalesce("quotes", none).alias("quotes"),
             F.coalesce("unknown_quotes", none).alias("unknown_quotes"),
@@ -89,30 +104,34 @@ def link_replies(messages: DataFrame) -> DataFrame:
         )
     )
     replies = saved(replies)
-    return replies.join(_openings(replies), ["thread", "sent"]).select(
-        "thread", "opening", "depth", "sent", "answers", "quotes", "unknown_quotes", "text"
-    ).orderBy("thread", "opening", "depth", "sent")
+    rows = replies.join(_openings(replies), "message").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return rows.select("thread", "opening", "depth", "sent", "answers", "quotes", "unknown_quotes", "text").orderBy(
+        "thread", "opening", "depth", "sent"
+    )
 
 
 def _openings(replies: DataFrame) -> DataFrame:
-    """The first message each chain of replies leads to, and its distance. Each
-    round doubles the steps taken, so the longest chain takes its logarithm;
-    only messages that have not reached their opening take part."""
+    """When the first message that each chain of replies leads to was sent
+    (``opening``), and its distance. Each round doubles the steps taken, so the
+    longest chain takes its logarithm; only messages that have not reached their
+    opening take part."""
     steps = replies.select(
-        "thread",
-        "sent",
+        "message",
+        F.coalesce("answered", "message").alias("reached"),
         F.coalesce("answers", "sent").alias("opening"),
-        F.col("answers").isNotNull().cast("long").alias("depth"),
-        F.col("answers").isNull().alias("arrived"),
+        F.col("answered").isNotNull().cast("long").alias("depth"),
+        F.col("answered").isNull().alias("arrived"),
     )
     arrived, under_way = steps.where("arrived"), steps.where("not arrived")
     while not under_way.isEmpty():
         above = arrived.unionByName(under_way).select(
-            "thread", F.col("sent").alias("opening"), F.col("opening").alias("next"), F.col("depth").alias("more"), "arrived"
+            F.col("message").alias("reached"), F.col("reached").alias("next"), "opening", F.col("depth").alias("more"), "arrived"
         )
-        further = under_way.drop("arrived").join(above, ["thread", "opening"])
+        further = under_way.drop("arrived", "opening").join(above, "reached")
         further = saved(
-            further.select("thread", "sent", F.col("next").alias("opening"), (F.col("depth") + F.col("more")).alias("depth"), "arrived")
+            further.select(
+                "message", F.col("next").alias("reached"), "opening", (F.col("depth") + F.col("more")).alias("depth"), "arrived"
+            )
         )
         arrived, under_way = arrived.unionByName(further.where("arrived")), further.where("not arrived")
-    return arrived.drop("arrived")
+    return arrived.select("message", "opening", "depth")

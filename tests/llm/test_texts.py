@@ -112,15 +112,24 @@ def test_replies_are_linked_by_their_quotes(spark):
         ("t", 4, "Unrelated\n> never written"),
         ("u", 1, "> First words.\n> More."),
         ("u", 2, None),
-        (None, 1, "lost"),
+        (None, 1, "No thread."),
     ]
     found = {(r.thread, r.sent): r for r in link_replies(spark.createDataFrame(rows, "thread string, sent long, text string")).collect()}
-    assert len(found) == 6
+    assert len(found) == 7 and found[None, 1].text == "No thread."
     assert [found["t", n].answers for n in (1, 2, 3, 4)] == [None, 1, 2, None]
     assert (found["t", 3].opening, found["t", 3].depth, found["t", 3].text) == (1, 2, "Deeper.")
     assert found["t", 4].unknown_quotes == 1 and found["u", 1].answers is None and found["u", 2].text == ""
 
 
+def test_every_message_is_returned(spark):
+    # Made-up mail: two messages share their time, one row is repeated, some lack thread or time.
+    rows = [("t", 1, "One."), ("t", 1, "Other."), ("t", 2, "Reply.\n\n> One."), ("t", 2, "Reply.\n\n> One."), ("t", None, "Undated."), (None, None, None)]
+    found = link_replies(spark.createDataFrame(rows, "thread string, sent long, text string")).collect()
+    assert sorted(r.text for r in found) == ["", "One.", "Other.", "Reply.", "Reply.", "Undated."]
+    assert [(r.opening, r.answers, r.depth) for r in found if r.text == "Reply."] == [(1, 1, 1)] * 2
+    assert [(r.opening, r.depth) for r in found if r.text == "Undated."] == [(None, 0)]
+
+
 def test_long_chains_lead_back_to_their_opening(spark):
     # Made-up mail: each message quotes the one before; the thirteenth starts a new chain.
     rows = [("t", n, f"Message {n}." + (f"\n\n> Message {n - 1}." if n not in (1, 13) else "")) for n in range(1, 31)]

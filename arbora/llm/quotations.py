@@ -2,7 +2,9 @@
 
 Lines are parsed into nested quote levels. Neighbouring lines of one level are
 a passage, which is hashed with case, punctuation marks for quotes and white
-space evened out, and joined to the message that first wrote it. The shallowest quote found tells which message is answered.
+space evened out, and joined to the message that first wrote it. Where nobody
+wrote the whole passage, as in trimmed quotes, its lines and sentences are looked
+up instead. The shallowest quote found tells which message is answered.
 """
 
 from __future__ import annotations
@@ -45,6 +47,14 @@ def passages(messages: DataFrame) -> DataFrame:
     return runs.select(*own, "place", "level", "text", _hash("text").alias("hash"))
 
 
+def _split(parts: DataFrame) -> DataFrame:
+    """The lines and the sentences of passages, each with its own hash."""
+    sentences = F.split(F.replace("text", F.lit("\n"), F.lit(" ")), r"(?<=[.!?])\s+")
+    pieces = F.explode(F.array_union(F.split("text", "\n"), sentences))
+    pieces = parts.select("message", "thread", "sent", "place", "level", pieces.alias("text"))
+    return pieces.where("trim(text) != ''").withColumn("hash", _hash("text"))
+
+
 def _with_origin(quoted: DataFrame, written: DataFrame) -> DataFrame:
     """``quoted`` with ``origin`` (sent, message): who wrote it first, if earlier."""
     first = written.where("thread is not null and sent is not null").groupBy("thread", "hash")
@@ -59,7 +69,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     One row per row of ``messages``: thread, sent, ``answers`` (sent of the
     message it replies to, null for a first message or where no quote is found),
     ``opening`` (sent of the message its chain of replies leads back to),
-    ``depth`` (replies from there), ``quotes`` (passages found elsewhere), ``unknown_quotes`` and ``text`` without quotes. Sorted by
+    ``depth`` (replies from there), ``quotes`` (passages found elsewhere, whole
+    or in part), ``unknown_quotes`` and ``text`` without quotes. Sorted by
     thread, opening, depth and sent, every reply comes after what it answers.
 
     Only earlier messages of the same thread can be answered. A passage that
@@ -71,7 +82,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
     messages = messages.withColumn("message", F.md5(whole))
     parts = saved(passages(messages))
     written = parts.where("level = 0")
-    found = _with_origin(parts.where("level > 0"), written)
+    quoted = saved(_with_origin(parts.where("level > 0"), written))
+    place = ["message", "level", "place"]
+    trimmed = _with_origin(_split(quoted.where("origin is null")), _split(written))
+    # Common lines have early origins, so the latest is the one that tells.
+    trimmed = trimmed.groupBy(*place).agg(F.max("origin").alias("origin"))
+    found = quoted.where("origin is not null").select(*place, "origin").unionByName(trimmed)
     links = found.groupBy("message").agg(
         # The shallowest level wins, then the latest origin.
         F.min(

@@ -130,6 +130,20 @@ def test_every_message_is_returned(spark):
     assert [(r.opening, r.depth) for r in found if r.text == "Undated."] == [(None, 0)]
 
 
+def test_trimmed_and_interleaved_quotes_are_found(spark):
+    # Made-up mail.
+    rows = [
+        ("t", 1, "Hello,\nthe first line\nthe second line\nthe third line. And a last sentence."),
+        ("t", 2, "Hello,\nsomething else"),
+        ("t", 3, "> the first line\n> the second line\nYes.\n> the third line. And a last sentence.\nNo."),
+        ("t", 4, "Sure.\n\n> And a last sentence."),
+        ("t", 5, "Really?\n\n> Hello,\n> something else\n> [...]"),
+    ]
+    found = {r.sent: r for r in link_replies(spark.createDataFrame(rows, "thread string, sent long, text string")).collect()}
+    assert [found[n].answers for n in range(1, 6)] == [None, None, 1, 1, 2]
+    assert (found[3].quotes, found[3].unknown_quotes, found[3].text) == (2, 0, "Yes.\n\nNo.")
+
+
 def test_long_chains_lead_back_to_their_opening(spark):
     # Made-up mail: each message quotes the one before; the thirteenth starts a new chain.
     rows = [("t", n, f"Message {n}." + (f"\n\n> Message {n - 1}." if n not in (1, 13) else "")) for n in range(1, 31)]

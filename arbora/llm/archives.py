@@ -3,7 +3,8 @@ payloads, and a reader that salvages damaged archives.
 
 The reader checks every record. Where a check fails it looks for the next gzip
 member or version line that starts a valid record, goes on from there, and
-reports the bytes between as a gap.
+reports the bytes between as a gap. A damaged gzip member is unpacked as far as it
+goes, and what comes out is searched in the same way.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from arbora.llm.frames import mark_repeated, shared_folder
 RECORDS_PER_FILE = 2_000
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_URI = "urn:page:"
-NEXT_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+GZIP_START = b"\x1f\x8b\x08"
+VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
+NEXT_START = re.compile(re.escape(GZIP_START) + b"|" + VERSION_LINE.pattern)
 FIELDS = pa.schema({
     "path": pa.string(),
     "offset": pa.int64(),
@@ -137,53 +140,99 @@ def read_record(data: bytes, at: int) -> tuple[int, dict]:
     }
 
 
-def read_member(data: bytes, at: int) -> tuple[int, list[dict]]:
-    """The records of the gzip member that starts at ``at``, and the position
-    after it."""
-    unpack = zlib.decompressobj(31)
-    try:
-        text, end = unpack.decompress(data[at : at + 65536]), at + 65536
-        parts = [text]
-        while not unpack.eof:
-            if end >= len(data):
-                raise ValueError("gzip member is cut off")
+def unpack_member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """What the gzip member that starts at ``at`` holds, as far as it can be
+    unpacked: the position after it, its bytes, and the problem that ended it."""
+    unpack, parts, end = zlib.decompressobj(31), [], at
+    while not unpack.eof:
+        if end >= len(data):
+            return end, b"".join(parts), "gzip member is cut off"
+        before = unpack.copy()
+        try:
             parts.append(unpack.decompress(data[end : end + 65536]))
-            end += 65536
-    except zlib.error as error:
-        raise ValueError(f"gzip: {error}") from error
-    text, place, records = b"".join(parts), 0, []
-    while place < len(text):
-        place, record = read_record(text, place)
-        records.append(record)
-    return min(end, len(data)) - len(unpack.unused_data), records
+        except zlib.error:
+            # A failed call returns nothing, so what precedes the damage is unpacked byte by byte.
+            while True:
+                try:
+                    parts.append(before.decompress(data[end : end + 1]))
+                except zlib.error as error:
+                    return end, b"".join(parts), f"gzip: {error}"
+                end += 1
+        end = min(end + 65536, len(data))
+    return end - len(unpack.unused_data), b"".join(parts), None
+
+
+def _next_start(data: bytes, at: int, end: int) -> int:
+    """Where the next record or member may start after ``at``. Up to ``end``, which
+    is unpacked already, only members count."""
+    found = data.find(GZIP_START, at + 1, end + len(GZIP_START) - 1)
+    if found < 0:
+        match = NEXT_START.search(data, max(at + 1, end))
+        found = match.start() if match else len(data)
+    return found
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive and the gaps between them, in order."""
-    at, gap, problem = 0, None, None
+    """All valid records of an archive and the gaps between them, in order.
+
+    Records of a gzip member have the member's place. So have gaps inside one,
+    whose ``problem`` also names the unpacked bytes. A damaged member from which
+    records were saved is followed by a gap from where unpacking ended."""
+    at, gap, problem, unpacked = 0, None, None, 0
     while at < len(data):
+        parts, damage, end = [], None, at
         try:
             if data[at : at + 2] == b"\x1f\x8b":
-                end, records = read_member(data, at)
+                end, text, damage = unpack_member(data, at)
+                parts = list(_salvage_plain(text))
+                lost = damage or next((p["problem"] for p in parts if not p["valid"]), None)
+                if lost and not any(p["valid"] for p in parts):
+                    raise ValueError(lost)
             else:
                 end, record = read_record(data, at)
-                records = [record]
+                parts = [{"valid": True, **record}]
         except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
-            found = NEXT_START.search(data, at + 1)
-            at = found.start() if found else len(data)
+            at = _next_start(data, at, unpacked)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "valid": False, "problem": problem}
             gap = None
-        for record in records:
-            yield {"offset": at, "length": end - at, "valid": True, **record}
-        at = end
+        unpacked = max(unpacked, end)
+        following = _next_start(data, at, unpacked) if damage else end
+        end = min(end, following)
+        for part in parts:
+            yield {"offset": at, "length": end - at, **part}
+        if damage:
+            gap, problem = end, damage
+        at = following
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "valid": False, "problem": problem}
 
 
+def _salvage_plain(text: bytes) -> Iterator[dict]:
+    """The valid records of unpacked bytes and the problems between them."""
+    at, gap, problem = 0, None, ""
+    lost = lambda: {"valid": False, "problem": f"{problem} (unpacked bytes {gap} to {at})"}
+    while at < len(text):
+        try:
+            end, record = read_record(text, at)
+        except ValueError as error:
+            if gap is None:
+                gap, problem = at, str(error)
+            found = VERSION_LINE.search(text, at + 1)
+            at = found.start() if found else len(text)
+            continue
+        if gap is not None:
+            yield lost()
+            gap = None
+        yield {"valid": True, **record}
+        at = end
+    if gap is not None:
+        yield lost()
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records and gaps of all archives in ``folder``, compressed by record or
     not. A gap has ``valid`` false, the ``problem`` met where it starts, and

@@ -94,6 +94,22 @@ def test_damaged_archives_are_salvaged():
         assert sum(p["length"] for p in parts) == len(data)
 
 
+def test_damaged_members_keep_their_other_records():
+    rng = random.Random(6)
+    plain = [record(f"r{i}", rng.randbytes(3000)) for i in range(60)]
+    whole = gzip.compress(b"".join(plain))
+    names = lambda data: [p["record_id"] for p in salvage(data) if p["valid"]]
+    assert names(whole) == [f"r{i}" for i in range(60)]
+    # Deliberately corrupted archives: a member cut off, one with a broken end, one that holds a broken record.
+    cut = names(whole[: len(whole) // 2])
+    assert 25 <= len(cut) < 31 and cut == [f"r{i}" for i in range(len(cut))]
+    after = gzip.compress(record("after", b"x"))
+    assert names(whole[:-8] + b"\0" * 8 + after) == [f"r{i}" for i in range(60)] + ["after"]
+    assert names(whole[: len(whole) // 2] + after) == [*cut, "after"]
+    inner = list(salvage(gzip.compress(plain[0] + plain[1][:-9] + plain[2])))
+    assert [p.get("record_id") for p in inner] == ["r0", None, "r2"] and not inner[1]["valid"]
+
+
 def test_pages_survive_an_archive(spark, scratch):
     rows = [(3, "http://a/ b", "same"), (1, None, "same"), (2, "u", None), (4, "u", "WARC/1.1\r\n\r\n" * 3), (5, "u", "é" * 70000)]
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")

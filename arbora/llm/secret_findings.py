@@ -1,5 +1,5 @@
-"""Secrets in texts: strings that look random are found by a pattern, and a random
-forest trained on labelled findings tells real secrets from hashes, numbers and
+"""Secrets in texts: long strings, and whatever is given as a password, key or the
+like, are found by patterns, and a random forest trained on labelled findings tells real secrets from hashes, numbers and
 placeholders.
 
 The forest sees a finding's length, how it changes between kinds of characters,
@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from arbora.llm.frames import saved
 
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: A name that says a secret follows, and the value given for it. The value lies in
+#: the last word of what is searched.
+NAME = r"(?i)(?:passw|passphrase|passcode|pwd|secret|token|key|credential)[A-Za-z0-9_-]*[\"'\])]*(?:\s*[:=]|\s+is\s)"
+NAMED = NAME + r"[:=>]*+\s*+[\"'`]*+([^\s\"'`,;]+)\S*$"
 DICTIONARY_WORDS = 20_000
 CONTEXT_SLOTS = 128
 TRAINING_FINDINGS = 20_000
@@ -26,26 +30,37 @@ THRESHOLD = 0.5
 
 
 def candidates(files: DataFrame) -> DataFrame:
-    """Strings of at least 16 letters, digits and ``+/_=-`` with a digit among
-    them, from every ``text`` of ``files`` (doc_id, path, text): doc_id, path,
-    ``word_no`` (position among the text's words), ``value`` and the words
-    around it. Null texts have none."""
-    words = files.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
-    likely = lambda w: (F.length(w) >= 16) & w.rlike("[0-9]") & w.rlike(CANDIDATE)
-    places = F.filter(F.transform("words", lambda w, i: F.when(likely(w), i)), lambda i: i.isNotNull())
+    """Strings of at least 16 letters, digits and ``+/_=-``, and values of any
+    length after a name such as password, token or key, from every ``text`` of
+    ``files`` (doc_id, path, text): doc_id, path, ``word_no`` (position among the
+    text's words), ``value`` and the words around it. Null texts have none."""
+    words = files.select("doc_id", "path", "text", F.split("text", r"\s+").alias("words"))
+    before = lambda ws, i, step: F.when(i >= step, F.get(ws, i - step))
+    phrase = lambda ws, i: F.concat_ws(" ", before(ws, i, 2), before(ws, i, 1), F.get(ws, i))
+    long = lambda w: (F.length(w) >= 16) & w.rlike(CANDIDATE)
+    marked = lambda ws, likely: F.filter(F.transform(ws, lambda w, i: F.when(likely(w, i), i)), lambda i: i.isNotNull())
+    # The array is handed to a function of its own, or each word would split the text anew.
+    search = lambda find: F.transform(F.array("words"), find)[0]
+    places = F.when(
+        F.col("text").rlike(NAME), search(lambda ws: marked(ws, lambda w, i: long(w) | phrase(ws, i).rlike(NAMED)))
+    ).otherwise(search(lambda ws: marked(ws, lambda w, i: long(w))))
     found = words.withColumn("places", places).where(F.size("places") > 0)
     found = found.select("doc_id", "path", "words", F.explode("places").alias("word_no"))
     near = lambda step: F.lower(F.coalesce(F.get("words", F.col("word_no") + step), F.lit("")))
+    at = F.col("word_no")
+    word = F.get("words", at)
+    named = F.regexp_extract(phrase(F.col("words"), at), NAMED, 1)
+    values = F.array_union(F.regexp_extract_all(word, F.lit(f"({CANDIDATE})")), F.array(named))
     found = found.select(
         "doc_id",
         "path",
         "word_no",
-        F.explode(F.regexp_extract_all(F.get("words", F.col("word_no")), F.lit(f"({CANDIDATE})"))).alias("value"),
+        F.explode(values).alias("value"),
         near(-2).alias("before_2"),
         near(-1).alias("before_1"),
         near(1).alias("after_1"),
     )
-    return found.where(F.col("value").rlike("[0-9]"))
+    return found.where("value != ''")
 
 
 def frequent_words(files: DataFrame, size: int = DICTIONARY_WORDS) -> DataFrame:

@@ -9,6 +9,7 @@ from arbora.llm.archives import read_archives, salvage, write_archives
 from arbora.llm.personal_data import mask_personal_data, pattern_spans, personal_spans, train_tagger
 from arbora.llm.quality_rules import estimate, judge_documents, keep_sound, ngram_keys, text_statistics
 from arbora.llm.quotations import link_replies
+from arbora.llm.secret_findings import candidates
 from arbora.llm.words import WordHashes
 
 
@@ -110,6 +111,21 @@ def test_damaged_members_keep_their_other_records():
     assert [p.get("record_id") for p in inner] == ["r0", None, "r2"] and not inner[1]["valid"]
 
 
+def test_secrets_need_no_digit_and_no_length(spark):
+    # Made-up credentials.
+    texts = {
+        'api_key = "QwErTyUiOpAsDfGhJkLzXcVbNmQwErTyUiOpAsDf"': "QwErTyUiOpAsDfGhJkLzXcVbNmQwErTyUiOpAsDf",
+        'password = "plover"': "plover",
+        "DB_PASSWORD=p@ss!w": "p@ss!w",
+        '{"token": "abc", "size": 3}': "abc",
+        "the password is xyzzy": "xyzzy",
+        "nothing to see here": None,
+    }
+    files = spark.createDataFrame([(i, "a/b.txt", f"some text\n{t}\nmore text") for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    found = [(r.doc_id, r.value) for r in candidates(files).collect()]
+    assert sorted(found) == [(i, v) for i, v in enumerate(texts.values()) if v]
+
+
 def test_pages_survive_an_archive(spark, scratch):
     rows = [(3, "http://a/ b", "same"), (1, None, "same"), (2, "u", None), (4, "u", "WARC/1.1\r\n\r\n" * 3), (5, "u", "é" * 70000)]
     write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/a")

@@ -8,65 +8,23 @@ then finds its place by its rank among the pieces of its length.
 
 from __future__ import annotations
 
-import struct
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import documents, saved, spare, tokenizer_file
+from arbora.llm.tokens import text_tokenizer
 
 CAPACITY = 4096
 END_ID = 2
-TABLE_BYTES = 10_000_000
 ROWS_PER_SHARD = 50_000
 
-
-@cache
-def load_tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-class WordTable(dict):
-    """Little-endian 32-bit ids of the words met so far, for tokenizers that
-    drop white space, so that a text's ids are those of its words in turn.
-    It starts anew when its words hold ``TABLE_BYTES``."""
-
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.held = 0
-
-    def ids(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self._learn(words)
-            return b"".join(map(self.__getitem__, words))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenise those of ``words`` that the table lacks, all at once."""
-        missing = list({w for w in words if w not in self})
-        if self.held > TABLE_BYTES:
-            self.clear()
-            self.held, missing = 0, list(set(words))
-        found = self.tokenizer.encode([w.decode() for w in missing], is_pretokenized=True, add_special_tokens=False)
-        parts: list[list[int]] = [[] for _ in missing]
-        for number, word in zip(found.ids, found.word_ids, strict=True):
-            parts[word].append(number)
-        self.update((w, struct.pack(f"<{len(x)}I", *x)) for w, x in zip(missing, parts, strict=True))
-        self.held += sum(map(len, missing))
-
-
-@cache
-def word_table(path: str) -> WordTable:
-    """The table that all tasks of a worker process share."""
-    return WordTable(load_tokenizer(path))
+Patterns = list[tuple[int, dict[int, int]]]
 
 
 def token_pieces(
@@ -77,36 +35,42 @@ def token_pieces(
     *,
     capacity: int = CAPACITY,
     end_id: int = END_ID,
+    rest_first: bool = False,
 ) -> DataFrame:
-    """Ids of every text followed by ``end_id``, cut every ``capacity`` ids.
+    """Ids of every text followed by ``end_id``, cut every ``capacity`` ids; with
+    ``rest_first`` the first piece, not the last, is the shorter one.
 
-    One row per piece: the key, ``start``, ``length``, ``ids`` (little-endian
-    unsigned 32-bit) and ``doc_tokens``. A null or empty text is a piece of
-    one id. The tokenizer must drop white space.
+    One row per piece: the key, ``piece`` (from 0), ``start``, ``length``, ``ids``
+    (little-endian and unsigned, of 16 bits each, or 32 where the vocabulary needs
+    them), ``ids_crc32`` (of 32-bit ids) and ``doc_tokens``. A null or empty text is
+    a piece of one id.
     """
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = word_table(tokenizer_path)
-        end = struct.pack("<I", end_id)
+        tokenizer = text_tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for name, body in zip(batch["piece_key"], batch["body"], strict=True):
-                ids = table.ids(body) + end
-                for at in range(0, len(ids), 4 * capacity):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((name, at // 4, len(part) // 4, part, len(ids) // 4))
-            frame = pd.DataFrame(rows, columns=["piece_key", "start", "length", "ids", "doc_tokens"])
+                ids = np.append(tokenizer.ids(body), tokenizer.id_type(end_id))
+                first = (len(ids) - 1) % capacity + 1 if rest_first else capacity
+                ends = range(first, len(ids) + capacity, capacity)
+                for piece, end in enumerate(ends):
+                    start = max(0, end - capacity) if piece else 0
+                    part = ids[start:end]
+                    crc = zlib.crc32(part.astype("<u4").tobytes())
+                    rows.append((name, piece, start, len(part), part.tobytes(), crc, len(ids)))
+            frame = pd.DataFrame(rows, columns=["piece_key", "piece", "start", "length", "ids", "ids_crc32", "doc_tokens"])
             frame["piece_key"] = frame["piece_key"].astype(batch["piece_key"].dtype)
             yield frame
 
     pieces = docs.select(F.col(key).alias("piece_key"), F.col(text).alias("body")).mapInPandas(
-        cut, f"piece_key {kind}, start long, length long, ids binary, doc_tokens long"
+        cut, f"piece_key {kind}, piece int, start long, length long, ids binary, ids_crc32 long, doc_tokens long"
     )
     return pieces.withColumnRenamed("piece_key", key)
 
 
-def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, dict[int, int]]]:
+def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> Patterns:
     """Patterns (how many sequences, {length: how often in each}) that hold
     ``counts[length]`` pieces of every length.
 
@@ -114,7 +78,7 @@ def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     room. Where none has room, as many packs are opened as full packs of this
     length would take.
     """
-    packs: dict[int, list[tuple[int, dict[int, int]]]] = defaultdict(list)  # by the room left
+    packs: dict[int, Patterns] = defaultdict(list)  # by the room left
     packs[capacity] = []
     for length in sorted(counts, reverse=True):
         left = counts[length]
@@ -133,7 +97,7 @@ def pack_histogram(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return [pack for held in packs.values() for pack in held]
 
 
-def pattern_places(patterns: list[tuple[int, dict[int, int]]]) -> list[tuple[int, int, int, int, int, int]]:
+def pattern_places(patterns: Patterns) -> list[tuple[int, int, int, int, int, int]]:
     """For each length in each pattern: (length, first rank, rank after the
     last, first sequence, times in a sequence, offset of the first)."""
     places, ranks, sequence = [], defaultdict(int), 0
@@ -149,14 +113,20 @@ def pattern_places(patterns: list[tuple[int, dict[int, int]]]) -> list[tuple[int
 
 
 def pack(
-    pieces: DataFrame, length: str = "length", *, order: Sequence[str | Column] = (), capacity: int = CAPACITY
+    pieces: DataFrame,
+    length: str = "length",
+    *,
+    order: Sequence[str | Column] = (),
+    capacity: int = CAPACITY,
+    solve: Callable[[dict[int, int], int], Patterns] = pack_histogram,
 ) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: sequences of at most
-    ``capacity`` tokens, filled without gaps from offset 0.
+    ``capacity`` tokens, filled without gaps from offset 0. ``solve`` finds the
+    patterns of lengths.
 
     Pieces of one length take their places by ``order``, by default by all
-    columns; it should tell different rows apart. ``length`` must lie between 1 and ``capacity``. Rows may repeat: each is
-    placed once. ``pieces`` is read more than once, so pass a saved table or a
+    columns; it should tell different rows apart. ``length`` must lie between 1 and
+    ``capacity``. Rows may repeat: each is placed once. ``pieces`` is read more than once, so pass a saved table or a
     cheap plan. An empty table gives an empty result.
     """
     spark = pieces.sparkSession
@@ -166,7 +136,7 @@ def pack(
     if any(x is None or not 1 <= x <= capacity for x in histogram):
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     places = spark.createDataFrame(
-        pattern_places(pack_histogram(histogram, capacity)),
+        pattern_places(solve(histogram, capacity)),
         "place_length long, first long, last long, sequence long, times long, place_offset long",
     )
     # Ranks are counted in shards of bounded size, so one frequent length is spread over tasks.
@@ -194,15 +164,11 @@ def pack(
 def pack_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """The training sequences: the ``ids`` of each piece of each document, with
     the sequence and the offset at which they stand."""
-    pieces = saved(token_pieces(docs, tokenizer_path))
-    return pack(pieces, order=["doc_id", "start", F.crc32("ids")]).select(
-        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = saved(token_pieces(docs, tokenizer_path).drop("piece"))
+    return pack(pieces, order=["doc_id", "start", "ids_crc32"])
 
 
 def document_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """In which 4,096-token sequence, and where in it, does each document lie?"""
     packed = pack_texts(documents(spark, folder), tokenizer_file("word_bpe_49k.json", tokenizers))
-    return packed.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -143,23 +143,20 @@ def decode(codes: DataFrame, dictionary_frame: DataFrame) -> DataFrame:
     return codes.join(F.broadcast(d), ["column_name", "code"], "left")
 
 
-def persist_dictionary(
-    dictionary_frame: DataFrame, *, path: str | None = None, table: str | None = None
-) -> None:
+def persist_dictionary(dictionary_frame: DataFrame, path: str, *, name: str | None = None) -> None:
     """Persist ``(column_name, code, value)`` as parquet, which keeps tabs and
-    newlines intact. With ``table`` the catalog table of that name is replaced.
-    With ``path`` the dictionary becomes the newest version in that folder and
-    replaces earlier ones for ``read_dictionary``; no file is removed."""
+    newlines intact. The dictionary becomes the newest version in the folder ``path``
+    and replaces earlier ones for ``read_dictionary``; no file is removed.
+
+    With ``name`` it also replaces the dictionary that the session catalog has under that name, for any reader of
+    the catalog. They see the earlier one until the new one is written whole."""
     frame = dictionary_frame.select("column_name", "code", "value").coalesce(1)
-    if table:
-        frame.write.mode("overwrite").format("parquet").saveAsTable(table)
-    elif path:
-        spark, version = frame.sparkSession, 1
-        while path_exists(spark, f"{path}/version={version}"):
-            version += 1
-        frame.write.parquet(f"{path}/version={version}")
-    else:
-        raise ValueError("give a path or a table name")
+    spark, version = frame.sparkSession, 1
+    while path_exists(spark, f"{path}/version={version}"):
+        version += 1
+    frame.write.parquet(f"{path}/version={version}")
+    if name:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}/version={version}`")
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -189,6 +186,7 @@ def encode_to_csv(
     threshold: int = 100,
     exclude: Sequence[str] = (),
     screen: bool = False,
+    dictionary_name: str | None = None,
 ) -> EncodeResult:
     """Encode every column with at most ``threshold`` values, write the encoded
     table as a headered CSV folder and persist the dictionary.
@@ -203,7 +201,7 @@ def encode_to_csv(
     status = write_csv(encode(table, dictionary), csv_path)
     written_dictionary = None
     if status == "written":
-        persist_dictionary(dictionary.to_frame(spark), path=dictionary_path)
+        persist_dictionary(dictionary.to_frame(spark), dictionary_path, name=dictionary_name)
         written_dictionary = dictionary_path
     rows = [
         (

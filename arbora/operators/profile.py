@@ -11,6 +11,7 @@ distinct ``(column, value)`` pairs, pre-aggregated on the map side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 from arbora.functions.text import number_or_null
 
+# Digits of a summed decimal below and above the point that one number can fill; twelve more are left for the sum.
+SUM_DIGITS = 26
+
 
 def columns_of(df: DataFrame, columns: Sequence[str] | None, exclude: Sequence[str] = ()) -> list[str]:
     cols = list(columns) if columns is not None else list(df.columns)
@@ -49,15 +53,22 @@ def column_means(df: DataFrame, columns: Sequence[str] | None = None, exclude: S
     """``(column_name, mean, numbers)``: the mean of the values that are numbers
     once trimmed, and how many there were; null mean when there are none.
 
-    Values are summed as decimals with 14 places and divided once, so row order
-    and partitioning do not change a digit. A value or sum of 24 digits or more
-    before the point is an error."""
+    Values are summed as decimals and divided once, so row order and partitioning
+    do not change a digit. A first pass finds each column's largest number, from which
+    follows how many places its decimals need."""
     cols = columns_of(df, columns, exclude)
+    largest = df.agg(*[F.max(F.abs(number_or_null(c))).alias(f"a{i}") for i, c in enumerate(cols)]).first() if cols else ()
     aggs = []
-    for i, c in enumerate(cols):
+    for i, (c, top) in enumerate(zip(cols, largest, strict=True)):
         n = number_or_null(c)
-        total = F.sum(n.cast("decimal(38,14)")).cast("double")
-        aggs += [F.try_divide(total, F.count(n)).alias(f"m{i}"), F.count(n).alias(f"n{i}")]
+        digits = math.floor(math.log10(top)) + 1 if top and math.isfinite(top) else 0
+        places, power = SUM_DIGITS - digits, 1.0
+        if 0 <= places <= 38:
+            total = F.sum(n.cast(f"decimal(38,{places})")).cast("double")
+        else:  # too large or too small for decimals: bring the largest number near 1
+            power = float(f"1e{max(-300, min(300, digits))}")
+            total = F.sum((n / power).cast("decimal(38,18)")).cast("double")
+        aggs += [(F.try_divide(total, F.count(n)) * power).alias(f"m{i}"), F.count(n).alias(f"n{i}")]
     one = df.agg(*aggs)
     return _rows_per_column(
         one, [(c, {"mean": F.col(f"m{i}"), "numbers": F.col(f"n{i}")}) for i, c in enumerate(cols)]

@@ -21,6 +21,7 @@ from arbora.functions.text import number_or_null
 from arbora.learn import inspect
 from arbora.learn.forest import fit_boosted_regressor, fit_forest_regressor, training_rows
 from arbora.learn.metrics import regression_summary, rmse
+from arbora.learn.report import write_report
 from arbora.operators.encode import encode_to_csv, fit_dictionary
 from arbora.operators.features import coerce_numbers, dense_examples, first_rows, with_split
 from arbora.operators.impute import fill_means, fit_means
@@ -257,17 +258,17 @@ def train_boosted(spark: SparkSession, folder: str, rounds: int = 50) -> BoostRu
     return BoostRun(model, ex, test, scored)
 
 
-def boost_parcel_sales(spark: SparkSession, folder: str) -> DataFrame:
+def boost_parcel_sales(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Boosted regression trees of logerror; predictions for the held-out sales.
-    Logs the test RMSE and the exact-match precision of prediction against label."""
+    The test RMSE and the exact-match precision of prediction against label are
+    written under ``report``, by default a new folder that the log names."""
     run = train_boosted(spark, folder)
-    out = run.scored.select(
+    summary = regression_summary(run.scored).first()
+    metrics = {"test_rows": summary["rows"], "test_rmse": summary["rmse"], "test_precision": summary["precision"]}
+    write_report(spark, metrics, report or new_run_dir(spark, "boost_parcel_sales"))
+    return run.scored.select(
         "parcelid", F.col("label").alias("logerror"), "transactiondate", "loaded_at", "prediction"
     )
-    summary = regression_summary(run.scored).first()
-    log.info("boosted parcel model: test rows %s, rmse %s, exact-match precision %s",
-             summary["rows"], summary["rmse"], summary["precision"])
-    return out
 
 
 def boost_tree_summary(spark: SparkSession, folder: str) -> DataFrame:

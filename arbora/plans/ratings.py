@@ -7,8 +7,6 @@ with the smallest line_id; every copy of it is dropped.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +14,15 @@ from arbora.functions.hashing import split_label
 from arbora.learn import inspect
 from arbora.learn.forest import fit_forest_classifier, last_stage, training_rows
 from arbora.learn.metrics import accuracy
+from arbora.learn.report import write_report
 from arbora.sources.delimited import check_labeled_lines, header_line, parse_labeled_lines
 from arbora.sources.tables import read_table
 from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
-log = logging.getLogger(__name__)
-
 SEED = 123
 TRAIN_FRACTION = 0.7
+MAX_CATEGORIES = 100
 
 
 def _fields(x: str) -> str:
@@ -79,28 +77,25 @@ def train_rating_lines_forest(spark: SparkSession, folder: str):
     """The fitted rating-file forest pipeline and its split examples."""
     ex = parse_rating_lines(spark, folder).withColumn("split", split_label(SEED, TRAIN_FRACTION, "line_id"))
     ex = training_rows(ex, "line_id")
+    train = ex.where(F.col("split") == "train")
+    # A tree can have no more categories in a slot than it has training rows.
     model = fit_forest_classifier(
-        ex.where(F.col("split") == "train"), index_rows=ex, max_categories=100,
+        train, index_rows=ex, max_categories=min(MAX_CATEGORIES, train.count()),
         num_trees=10, max_depth=5, max_bins=100, seed=SEED,
     )
     return model, ex
 
 
-def classify_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+def classify_rating_lines(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """10-tree, depth-5, 100-bin forest of the rating code; slots with at most
-    100 values categorical; decoded predictions for the held-out lines. Logs the
-    test error, tree weights and first-tree importances; the node table is
-    written with the model."""
+    100 values categorical; decoded predictions for the held-out lines. The test
+    error, nodes, tree weights and importances are written under ``report``, by
+    default a new folder that the log names."""
     model, ex = train_rating_lines_forest(spark, folder)
     test = model.transform(ex.where(F.col("split") == "test"))
-    run = new_run_dir(spark, "classify_rating_lines")
-    path = inspect.save_model(last_stage(model), f"{run}/model")
-    inspect.write_nodes(spark, path, f"{run}/nodes")
-    err = accuracy(test, "prediction", "indexed_label").first()
-    nodes = inspect.model_nodes(spark, path)
-    first_tree = inspect.feature_importance(nodes.where(F.col("tree_id") == 0)).orderBy("feature").collect()
-    log.info("rating-file forest: test rows %s, test error %s, tree weights %s, tree 0 importances %s",
-             err["rows"], err["test_error"], last_stage(model).treeWeights, [(r["feature"], round(r["importance"], 6)) for r in first_tree])
+    error = accuracy(test, "prediction", "indexed_label").first()
+    metrics = {"test_rows": error["rows"], "test_error": error["test_error"]}
+    write_report(spark, metrics, report or new_run_dir(spark, "classify_rating_lines"), model)
     return test.select("line_id", "label", "predicted_label")
 
 

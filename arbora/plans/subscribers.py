@@ -20,7 +20,7 @@ from arbora.functions.vectors import dense_vector
 from arbora.learn import inspect
 from arbora.learn.forest import fit_forest_classifier, last_stage, training_rows
 from arbora.learn.indexers import label_index_table
-from arbora.learn.metrics import accuracy, confusion, overall_precision, split_report
+from arbora.learn.metrics import accuracy, confusion, split_report
 from arbora.operators.encode import (
     CategoryDictionary,
     EncodeResult,
@@ -51,6 +51,7 @@ LABEL = "rating"
 SEED = 123
 TRAIN_FRACTION = 0.7
 THRESHOLD = 100
+DICTIONARY = "subscriber_dictionary"  # its name in the session catalog
 # Columns filled with their means.
 MEAN_FILLED = ("rev_mean", "mou_mean", "change_mou", "change_rev", "avg6mou", "avg6qty", "pre_hnd_price", "lor")
 # The columns of the subscribers table, in table order.
@@ -186,19 +187,20 @@ def fit_subscriber_dictionary(subs: DataFrame, *, exclude=(), screen: bool = Tru
     return fit_dictionary(subs, threshold=THRESHOLD, exclude=exclude, screen=screen)
 
 
-def subscriber_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Dictionary of every column with at most 100 values, persisted as parquet and
-    returned as read back from storage."""
+def subscriber_category_dictionary(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Dictionary of every column with at most 100 values, persisted under ``path`` (by
+    default a new folder) and returned as the catalog's ``subscriber_dictionary``,
+    which it replaces."""
     dictionary = fit_subscriber_dictionary(subscribers(spark, folder))
-    path = new_run_dir(spark, "subscriber_dictionary") + "/dictionary"
-    persist_dictionary(dictionary.to_frame(spark), path=path)
-    return read_dictionary(spark, path)
+    path = path or new_run_dir(spark, "subscriber_dictionary") + "/dictionary"
+    persist_dictionary(dictionary.to_frame(spark), path, name=DICTIONARY)
+    return spark.table(DICTIONARY)
 
 
 def encode_job(spark: SparkSession, table: DataFrame, csv_path: str, dictionary_path: str) -> EncodeResult:
     """Encode every column with at most 100 values (exact counts for all columns)
     to a headered CSV folder plus dictionary; see ``encode_to_csv``."""
-    result = encode_to_csv(spark, table, csv_path, dictionary_path, threshold=THRESHOLD, screen=False)
+    result = encode_to_csv(spark, table, csv_path, dictionary_path, threshold=THRESHOLD, screen=False, dictionary_name=DICTIONARY)
     if result.status != "written":
         log.warning("encoded CSV target %s already exists; nothing written", csv_path)
     return result
@@ -421,9 +423,3 @@ def score_unrated_subscribers(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "score_unrated_subscribers") + "/scores"
     scored.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def rating_precision(spark: SparkSession, folder: str) -> DataFrame:
-    """Micro-averaged precision of the rating forest on the test subscribers."""
-    test = _scored(train_rating_forest(spark, folder)).where(F.col("split") == "test")
-    return overall_precision(test, "prediction", "indexed_label")

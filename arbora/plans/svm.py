@@ -7,7 +7,6 @@ Input: ``svm_lines`` (line_id, line). Examples are split 70/30 by a hash of
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -19,14 +18,13 @@ from arbora.learn import inspect
 from arbora.learn.forest import fit_forest_classifier, fit_forest_regressor, last_stage, training_rows
 from arbora.learn.indexers import fit_slot_indexer, slot_category_table
 from arbora.learn.metrics import accuracy, rmse
+from arbora.learn.report import write_report
 from arbora.sources.libsvm import check_svm_lines as check_lines
 from arbora.sources.libsvm import parse_svm_lines as parse_lines
 from arbora.sources.tables import read_table
 from arbora.plans import sqltext as sql
 from arbora.workspace import new_run_dir
 
-log = logging.getLogger(__name__)
-
 SEED = 123
 TRAIN_FRACTION = 0.7
 MAX_CATEGORIES = 4
@@ -114,27 +112,16 @@ def train_classifier(spark: SparkSession, folder: str) -> SvmForest:
     return SvmForest(model, ex)
 
 
-def classify_job(spark: SparkSession, folder: str, name: str = "classify_svm_lines") -> tuple[SvmForest, str]:
-    """Train the classifier, then report: test error, the node table (written
-    with the model), tree weights and the first tree's feature importances."""
+def classify_svm_lines(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Decoded predictions of the 10-tree forest for the held-out lines. The test
+    error, nodes, tree weights and importances are written under ``report``, by
+    default a new folder that the log names."""
     forest = train_classifier(spark, folder)
-    run = new_run_dir(spark, name)
-    path = inspect.save_model(last_stage(forest.model), f"{run}/model")
-    inspect.write_nodes(spark, path, f"{run}/nodes")
-    err = accuracy(forest.test_scores(), "prediction", "indexed_label").first()
-    nodes = inspect.model_nodes(spark, path)
-    weights = [r["weight"] for r in inspect.tree_weights(spark, path).orderBy("tree_id").collect()]
-    first_tree = inspect.feature_importance(nodes.where(F.col("tree_id") == 0)).orderBy("feature").collect()
-    log.info("LIBSVM forest: test rows %s, test error %s; tree weights %s; tree 0 importances %s",
-             err["rows"], err["test_error"], weights,
-             [(r["feature"], round(r["importance"], 6)) for r in first_tree])
-    return forest, path
-
-
-def classify_svm_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded predictions of the 10-tree forest for the held-out lines."""
-    forest, _ = classify_job(spark, folder)
-    return forest.test_scores().select("line_id", "label", "predicted_label")
+    scores = forest.test_scores()
+    error = accuracy(scores, "prediction", "indexed_label").first()
+    metrics = {"test_rows": error["rows"], "test_error": error["test_error"]}
+    write_report(spark, metrics, report or new_run_dir(spark, "classify_svm_lines"), forest.model)
+    return scores.select("line_id", "label", "predicted_label")
 
 
 def classify_svm_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,18 +131,17 @@ def classify_svm_importance(spark: SparkSession, folder: str) -> DataFrame:
     return inspect.feature_importance(inspect.model_nodes(spark, path))
 
 
-def regress_svm_lines(spark: SparkSession, folder: str) -> DataFrame:
+def regress_svm_lines(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """20-tree regression forest of the label; predictions for the held-out
-    lines. Logs the test RMSE and writes the node table with the model."""
+    lines. The test RMSE and the trees are written under ``report``, by default a new
+    folder that the log names."""
     ex = split_examples(spark, folder)
     model = fit_forest_regressor(
         ex.where(F.col("split") == "train"), index_rows=ex, max_categories=MAX_CATEGORIES,
         num_trees=20, max_depth=5, max_bins=32, seed=SEED,
     )
     scored = model.transform(ex.where(F.col("split") == "test"))
-    run = new_run_dir(spark, "regress_svm_lines")
-    path = inspect.save_model(last_stage(model), f"{run}/model")
-    nodes = inspect.write_nodes(spark, path, f"{run}/nodes")
-    err = rmse(scored).first()
-    log.info("LIBSVM regression forest: test rows %s, rmse %s, node table at %s", err["rows"], err["rmse"], nodes)
+    error = rmse(scored).first()
+    metrics = {"test_rows": error["rows"], "test_rmse": error["rmse"]}
+    write_report(spark, metrics, report or new_run_dir(spark, "regress_svm_lines"), model)
     return scored.select("line_id", "label", "prediction")

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from arbora.operators import decode, fit_dictionary, persist_dictionary, read_dictionary
@@ -110,3 +111,15 @@ def test_encoded_attributes_decode_to_the_original(spark, data_root, scratch):
     )
     original = Counter(tuple(r) for r in props.select(*encoded_cols).collect())
     assert decoded == original
+
+
+def test_catalog_readers_see_only_the_newest_dictionary(spark, scratch):
+    frame = lambda value: spark.createDataFrame([("c", 0, value)], "column_name string, code int, value string")
+    for value in ("old", "new"):
+        persist_dictionary(frame(value), f"{scratch}/d", name="test_dictionary")
+        assert [r.value for r in spark.table("test_dictionary").collect()] == [value]
+    broken = frame("x").withColumn("value", F.raise_error(F.lit("the writer stops")).cast("string"))
+    with pytest.raises(Exception, match="the writer stops"):
+        persist_dictionary(broken, f"{scratch}/d", name="test_dictionary")
+    assert [r.value for r in spark.table("test_dictionary").collect()] == ["new"]
+    assert [r.value for r in read_dictionary(spark, f"{scratch}/d").collect()] == ["new"]

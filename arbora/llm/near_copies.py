@@ -9,8 +9,10 @@ cheaper to use about half as many, larger segments and to allow one difference
 in each, by indexing every subset with one shingle left out as well; the
 cheaper way is chosen for each band of sizes.
 
-Sets that share an index key form candidate families, found without listing
-pairs. Families are compared exactly, in blocks of bounded size.
+Sets that share an index key are candidates. A common passage alone can give many
+texts a key, so candidates are first compared by short sketches, which never part
+similar sets. Those that stay together form families, which are compared
+exactly, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -26,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import connected, documents, mark_members, mark_repeated, saved, spare, without
-from arbora.llm.words import WordHashes, ascii_words, mix, windows
+from arbora.llm.words import WordHashes, ascii_words, mix, slices, windows
 
 BLOCK_SHINGLES = 1_000_000
 ATTEMPTS = 8
+SKETCH_BITS = 512
+GROUP_SETS = 50_000  # sets of one key whose sketches are held at once
 
 
 class Scheme(NamedTuple):
@@ -135,6 +140,75 @@ def shingle_set(text: str | None, words: int, table: WordHashes) -> np.ndarray:
     return np.unique(windows(table.of(ascii_words(text)), words))
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """For each of ``SKETCH_BITS`` parts of the universe, whether the set has an odd
+    number of hashes in it. Sets that differ in d hashes differ in at most d bits."""
+    parts = (mix(hashes, 7) >> np.uint64(32)).astype(np.int64) % SKETCH_BITS
+    return np.packbits(np.bincount(parts, minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def maybe_linked(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the position of the first set that it may be linked to, if only
+    through others, by its size and sketch (a row of 64-bit words)."""
+    root, waiting = np.arange(len(sizes)), np.arange(len(sizes))
+    while len(waiting) > 1:
+        first, waiting = waiting[0], waiting[1:]
+        reached = [first]
+        while reached and len(waiting):
+            x = reached.pop()
+            total, differing = sizes[waiting] + sizes[x], np.bitwise_count(sketches[waiting] ^ sketches[x]).sum(axis=1)
+            near = (100 + percent) * differing.astype(np.int64) <= (100 - percent) * total
+            near &= 100 * np.minimum(sizes[waiting], sizes[x]) >= percent * np.maximum(sizes[waiting], sizes[x])
+            root[waiting[near]] = first
+            reached += waiting[near].tolist()
+            waiting = waiting[~near]
+    return root
+
+
+def candidate_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Links (node, hub) that connect the sets of each key which may be similar. Rows
+    (key, node, size, sketch) arrive by key. Where more than ``GROUP_SETS`` sets of a key
+    would have to be kept over batches, all of them are connected; telling them apart
+    is left to the exact step."""
+    held, crowded, seen = None, None, set()
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        keys = rows["key"].to_numpy()
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)).tolist()
+        found = []
+        for start, end in pairwise([*starts, len(keys)]):
+            own, first = np.unique(nodes[start:end], return_index=True)
+            group = hash(own.tobytes())
+            if len(own) > 1 and group not in seen:  # copies share most of their keys
+                seen.add(group)
+                root = maybe_linked(sizes[start + first], sketches[start + first], percent)
+                apart = root != np.arange(len(root))
+                found.append(np.column_stack((own[apart], own[root[apart]])))
+        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["node", "hub"])
+
+    for batch in batches:
+        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+        if crowded is not None:
+            more = rows["key"] == crowded[0]
+            yield pd.DataFrame({"node": rows["node"][more], "hub": crowded[1]})
+            rows = rows[~more]
+        if rows.empty:
+            continue
+        crowded, last = None, rows["key"] == rows["key"].iloc[-1]
+        yield links(rows[~last])
+        held = rows[last]
+        if len(held) > GROUP_SETS:
+            crowded = held["key"].iloc[0], held["node"].iloc[0]
+            yield pd.DataFrame({"node": held["node"], "hub": crowded[1]})
+            held = None
+        if len(seen) > GROUP_SETS:
+            seen.clear()
+    if held is not None:
+        yield links(held)
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of one set that stands for all it is linked to.
 
@@ -194,27 +268,30 @@ def near_copies(
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, words, table) for t in batch["body"]]
-            yield pd.DataFrame({
-                "doc": batch["doc"],
-                "n_shingles": [len(s) for s in sets],
-                "node": [int(mix(s, 5).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "keys": [index_keys(s, percent).astype(np.int64) if len(s) else [] for s in sets],
-            })
-
-    rows = saved(source.mapInPandas(index, f"doc {kind}, n_shingles long, node long, keys array<long>"))
+            texts = [t or "" for t in batch["body"]]
+            for part in slices(texts):
+                yield described(batch["doc"].iloc[part].reset_index(drop=True), texts[part], table)
+
+    def described(docs: pd.Series, texts: list[str], table: WordHashes) -> pd.DataFrame:
+        sets = [shingle_set(t, words, table) for t in texts]
+        return pd.DataFrame({
+            "doc": docs,
+            "n_shingles": [len(s) for s in sets],
+            "node": [int(mix(s, 5).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
+            "keys": [index_keys(s, percent).astype(np.int64) if len(s) else [] for s in sets],
+            "sketch": [sketch(s) for s in sets],
+        })
+
+    rows = saved(source.mapInPandas(index, f"doc {kind}, n_shingles long, node long, keys array<long>, sketch binary"))
     worded = rows.where("n_shingles > 0")
 
-    # Families: sets joined by shared keys, each through the smallest set that has the key.
-    # Most keys occur once; counting sorts those out before any node is shuffled.
-    held = worded.select("node", F.explode("keys").alias("key"))
-    held = mark_repeated(held, F.col("key"), "maybe").where("maybe").drop("maybe")
-    hubs = held.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("top")).where("hub != top")
-    hubs = saved(hubs.select("key", "hub"))
-    # The copy of the key in each side's second join column has both dealt anew, so a frequent key can be split.
-    twin = F.xxhash64("key").alias("twin")
-    pairs = held.select("node", "key", twin).join(hubs.select("key", "hub", twin), ["key", "twin"])
-    families = connected(pairs.select("node", "hub").where("node != hub"))
+    # Most keys occur once; counting sorts those out before anything is shuffled.
+    held = worded.select("node", F.col("n_shingles").alias("size"), "sketch", F.explode("keys").alias("key"))
+    held = mark_repeated(held, F.col("key"), "maybe").where("maybe").select("key", "node", "size", "sketch")
+    pairs = held.repartition("key").sortWithinPartitions("key").mapInPandas(
+        lambda batches: candidate_links(batches, percent), "node long, hub long"
+    )
+    families = connected(pairs)
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
 
     sizes = worded.groupBy("node").agg(F.min("doc").alias("doc"), F.max("n_shingles").alias("size"))

@@ -2,8 +2,11 @@ import itertools
 import random
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 from arbora.llm.exact_copies import DOCUMENT_COPIES_SQL, copy_groups, document_copies, drop_copies
+from arbora.llm import near_copies as near
 from arbora.llm.near_copies import drop_near_copies, near_copies
 
 COLUMNS = "doc_id long, text string, lang string, digest string"
@@ -74,3 +77,42 @@ def test_one_near_copy_stays(spark):
     rows = [(1, text, "en"), (2, text + " more", "en"), (2, "another text", None), (3, None, None), (None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
     assert sorted(str(r.text)[:7] for r in drop_near_copies(docs).collect()) == ["None", "another", "no id", "w0 w1 w"]
+
+
+def test_a_common_passage_joins_no_families(spark, monkeypatch):
+    rng = random.Random(12)
+    passage = [f"p{i}" for i in range(80)]
+    texts = [" ".join(passage + [f"w{rng.randrange(10**6)}" for _ in range(160)]) for _ in range(300)]
+    texts += [t + " end" for t in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes, verified = [], near._verified
+
+    def watched(source, members, words, percent):
+        sizes.extend(r["count"] for r in members.groupBy("component").count().collect())
+        return verified(source, members, words, percent)
+
+    monkeypatch.setattr(near, "_verified", watched)
+    expected = {i: i - 300 if i >= 300 else i for i in range(320)}
+    assert {r.doc_id: r.component_id for r in near_copies(docs).collect()} == expected
+    assert sizes and max(sizes) == 2
+
+
+def test_candidates_of_a_crowded_key_are_all_connected(monkeypatch):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 2**63, 100, dtype=np.uint64)) for _ in range(30)]
+    rows = pd.DataFrame({"key": [1] * 4 + [2] * 20 + [3] * 6, "node": range(30)})
+    rows["size"], rows["sketch"] = [len(s) for s in sets], [near.sketch(s) for s in sets]
+    monkeypatch.setattr(near, "GROUP_SETS", 8)
+    assert pd.concat(near.candidate_links(iter([rows]), 80)).empty  # all at hand: told apart by their sketches
+    for size in (1, 3, 7):
+        batches = [rows.iloc[i : i + size] for i in range(0, 30, size)]
+        links = pd.concat(near.candidate_links(iter(batches), 80))
+        assert set(links.node) == set(range(4, 24)) and set(links.hub) == {4}
+
+
+def test_candidates_are_linked_through_others():
+    numbers = np.random.default_rng(4).integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [numbers[0:100], numbers[300:400], numbers[8:108], numbers[16:116], numbers[24:124]]
+    sketches = np.frombuffer(b"".join(map(near.sketch, sets)), np.uint64).reshape(-1, near.SKETCH_BITS // 64)
+    assert near.maybe_linked(np.full(5, 100), sketches, 80).tolist() == [0, 1, 0, 0, 0]
+    assert near.maybe_linked(np.full(2, 100), sketches[[0, 4]], 80).tolist() == [0, 1]

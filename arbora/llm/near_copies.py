@@ -29,11 +29,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.frames import connected, documents, mark_members, mark_repeated, saved, spare, without
-from arbora.llm.words import WordHashes, ascii_words, mix, slices, windows
+from arbora.llm.words import SHIFT, WordHashes, ascii_words, mix, slices, windows
 
 BLOCK_SHINGLES = 1_000_000
 ATTEMPTS = 8
-SKETCH_BITS = 512
+SKETCH_BITS = (512, 16_384)  # of the shortest and the longest sketches
 GROUP_SETS = 50_000  # sets of one key whose sketches are held at once
 
 
@@ -141,10 +141,21 @@ def shingle_set(text: str | None, words: int, table: WordHashes) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """For each of ``SKETCH_BITS`` parts of the universe, whether the set has an odd
-    number of hashes in it. Sets that differ in d hashes differ in at most d bits."""
-    parts = (mix(hashes, 7) >> np.uint64(32)).astype(np.int64) % SKETCH_BITS
-    return np.packbits(np.bincount(parts, minlength=SKETCH_BITS) & 1).tobytes()
+    """For each part of the universe, whether the set has an odd number of hashes in
+    it. Sets that differ in d hashes differ in at most d bits. There are about as many
+    parts as hashes, a power of two, so that unrelated sets differ in many."""
+    least, most = SKETCH_BITS
+    bits = min(most, max(least, 1 << (len(hashes) - 1).bit_length())) if len(hashes) else least
+    parts = (mix(hashes, 7) >> SHIFT).astype(np.int64) % bits
+    return np.packbits(np.bincount(parts, minlength=bits) & 1).tobytes()
+
+
+def aligned(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words, the longer ones folded to the shortest: the
+    parts of a short sketch are unions of those of a long one."""
+    size = min(map(len, sketches))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, size // 8)) for s in sketches]
+    return np.array(folded)
 
 
 def maybe_linked(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
@@ -174,7 +185,7 @@ def candidate_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[p
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
         nodes, sizes = rows["node"].to_numpy(), rows["size"].to_numpy()
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(-1, SKETCH_BITS // 64)
+        sketches = rows["sketch"].to_numpy()
         keys = rows["key"].to_numpy()
         starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)).tolist()
         found = []
@@ -183,7 +194,7 @@ def candidate_links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[p
             group = hash(own.tobytes())
             if len(own) > 1 and group not in seen:  # copies share most of their keys
                 seen.add(group)
-                root = maybe_linked(sizes[start + first], sketches[start + first], percent)
+                root = maybe_linked(sizes[start + first], aligned(sketches[start + first].tolist()), percent)
                 apart = root != np.arange(len(root))
                 found.append(np.column_stack((own[apart], own[root[apart]])))
         return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["node", "hub"])

@@ -113,6 +113,16 @@ def test_candidates_of_a_crowded_key_are_all_connected(monkeypatch):
 def test_candidates_are_linked_through_others():
     numbers = np.random.default_rng(4).integers(0, 2**63, 400, dtype=np.uint64)
     sets = [numbers[0:100], numbers[300:400], numbers[8:108], numbers[16:116], numbers[24:124]]
-    sketches = np.frombuffer(b"".join(map(near.sketch, sets)), np.uint64).reshape(-1, near.SKETCH_BITS // 64)
+    sketches = near.aligned([near.sketch(s) for s in sets])
     assert near.maybe_linked(np.full(5, 100), sketches, 80).tolist() == [0, 1, 0, 0, 0]
     assert near.maybe_linked(np.full(2, 100), sketches[[0, 4]], 80).tolist() == [0, 1]
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 500, 520, 3000, 40_000):
+        numbers = rng.integers(0, 2**63, size + size // 5 + 1, dtype=np.uint64)
+        near_set, other = numbers[size // 10 :], rng.integers(0, 2**63, size, dtype=np.uint64)
+        differing = lambda a, b: int(np.bitwise_count(np.bitwise_xor(*near.aligned([near.sketch(a), near.sketch(b)]))).sum())
+        assert differing(numbers[:size], near_set) <= size // 10 + len(numbers) - size
+        assert size in (1, 40_000) or differing(numbers[:size], other) > 0.22 * size

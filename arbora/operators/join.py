@@ -41,13 +41,13 @@ def salted_right(right: DataFrame, key: str, hot: list, salt_buckets: int = 32)
 
 
 def prepared_right(right: DataFrame, key: str, hot: list, *, salt_buckets: int = 32, partitions: int | None = None) -> DataFrame:
-    """The salted right side hash-partitioned on ``(key, _salt)`` and persisted,
-    for joining many left inputs (such as the micro-batches of a stream):
-    each join then shuffles only its left rows into this layout. The layout
+    """The salted right side hash-partitioned on ``(key, _salt)``, sorted by them
+    and persisted, for joining many left inputs (such as the micro-batches of a
+    stream): each join then shuffles and sorts only its left rows. The layout
     uses ``spark.sql.shuffle.partitions`` unless ``partitions`` is given."""
     spark = right.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return salted_right(right, key, hot, salt_buckets).repartition(n, key, "_salt").persist()
+    return salted_right(right, key, hot, salt_buckets).repartition(n, key, "_salt").sortWithinPartitions(key, "_salt").persist()
 
 
 def join_prepared(

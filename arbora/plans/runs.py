@@ -141,10 +141,16 @@ def valid_runs(spark: SparkSession, folder: str) -> list[Row]:
     return forest_runs(spark, folder).join(checked, "run_id").orderBy("run_id").collect()
 
 
-def _parts(spark: SparkSession, folder: str, run: Row) -> tuple[DataFrame, DataFrame]:
-    ex = examples_of(spark, folder, run["source"])
+def _examples(spark: SparkSession, folder: str, runs: list[Row]) -> dict[str, DataFrame]:
+    """The examples of every table that ``runs`` name, each parsed once."""
+    names = sorted({r[c] for r in runs for c in ("source", "test_source") if r[c]})
+    return {name: examples_of(spark, folder, name).checkpoint() for name in names}
+
+
+def _parts(examples: dict[str, DataFrame], run: Row) -> tuple[DataFrame, DataFrame]:
+    ex = examples[run["source"]]
     if run["test_source"]:
-        return training_rows(ex, "line_id"), examples_of(spark, folder, run["test_source"])
+        return training_rows(ex, "line_id"), examples[run["test_source"]]
     parts = training_rows(ex.withColumn("split", split_label(SEED, 1.0 - run["frac_test"], "line_id")), "line_id")
     return parts.where(F.col("split") == "train").drop("split"), parts.where(F.col("split") == "test").drop("split")
 
@@ -163,29 +169,42 @@ def _options(run: Row) -> dict:
     )
 
 
-def run_forest(spark: SparkSession, folder: str, run: Row) -> DataFrame:
-    """Train one run's forest and report ``(run_id, split, rows, metric_name, metric)``."""
-    train, test = _parts(spark, folder, run)
-    scored_parts = []
-    if run["task"] == "classification":
-        model = fit_forest_classifier(train, max_categories=MAX_CATEGORIES, handle_invalid="keep", **_options(run))
-        label, metric = "indexed_label", "accuracy"
-    else:
-        model = fit_forest_regressor(train, max_categories=MAX_CATEGORIES, handle_invalid="keep", **_options(run))
-        label, metric = "label", "rmse"
-    for name, part in (("train", train), ("test", test)):
-        scored_parts.append(model.transform(part).select(F.lit(name).alias("split"), "prediction", label))
-    scored = scored_parts[0].unionByName(scored_parts[1])
-    rep = split_report(scored, prediction="prediction", label=label, metric=metric)
-    return rep.select(F.lit(run["run_id"]).cast("bigint").alias("run_id"), "split", "rows",
-                      F.lit(metric).alias("metric_name"), "metric")
+def forest_report(
+    train: DataFrame, test: DataFrame, task: str, *, max_categories: int = MAX_CATEGORIES, **options
+) -> DataFrame:
+    """Train a forest on ``train`` and report ``(split, rows, metric_name, metric)``
+    for both tables: accuracy for the task ``classification``, the root mean
+    squared error for ``regression``. Both hold ``label`` and ``features``;
+    ``options`` are those of ``arbora.learn.forest.forest_options``. Slot values
+    and labels that only ``test`` holds count as one more category."""
+    if task not in TASKS:
+        raise ValueError(f"task must be one of {TASKS}")
+    classification = task == "classification"
+    fit = fit_forest_classifier if classification else fit_forest_regressor
+    label, metric = ("indexed_label", "accuracy") if classification else ("label", "rmse")
+    model = fit(train, max_categories=max_categories, handle_invalid="keep", **options)
+    scored = [
+        model.transform(part).select(F.lit(name).alias("split"), "prediction", label)
+        for name, part in (("train", train), ("test", test))
+    ]
+    report = split_report(scored[0].unionByName(scored[1]), prediction="prediction", label=label, metric=metric)
+    return report.select("split", "rows", F.lit(metric).alias("metric_name"), "metric")
+
+
+def run_forest(examples: dict[str, DataFrame], run: Row) -> DataFrame:
+    """Train one run's forest on its table of ``examples`` and report
+    ``(run_id, split, rows, metric_name, metric)``."""
+    report = forest_report(*_parts(examples, run), run["task"], **_options(run))
+    return report.select(F.lit(run["run_id"]).cast("bigint").alias("run_id"), "*")
 
 
 def run_forest_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Train one forest per valid settings row; training and test metric per run.
     With ``cache_node_ids`` set, MLlib checkpoints the node ids every
     ``checkpoint_interval`` iterations into the session's checkpoint folder."""
-    reports = [run_forest(spark, folder, run) for run in valid_runs(spark, folder)]
+    runs = valid_runs(spark, folder)
+    examples = _examples(spark, folder, runs)
+    reports = [run_forest(examples, run) for run in runs]
     if not reports:
         return spark.createDataFrame([], "run_id bigint, split string, rows bigint, metric_name string, metric double")
     out = reports[0]
@@ -283,8 +302,10 @@ def resume_forest_training(spark: SparkSession, folder: str, state_dir: str | No
     base = state_dir or new_run_dir(spark, "resume_forest_training")
     log.info("forest parts are saved in %s", base)
     rows = []
-    for run in valid_runs(spark, folder):
-        train, test = _parts(spark, folder, run)
+    runs = valid_runs(spark, folder)
+    examples = _examples(spark, folder, runs)
+    for run in runs:
+        train, test = _parts(examples, run)
         state_dir = f"{base}/run-{run['run_id']}"
         state = train_in_parts(spark, train, run, state_dir)
         classification = run["task"] == "classification"

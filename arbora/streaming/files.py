@@ -10,7 +10,10 @@ from arbora.workspace import is_file
 
 def read_stream(spark: SparkSession, path: str, *, files_per_batch: int = 1) -> DataFrame:
     """Stream the parquet files at ``path`` (a file or a folder), oldest first,
-    ``files_per_batch`` files per micro-batch. The schema is taken from the
+    ``files_per_batch`` files per micro-batch. However old a file is, it is taken,
+    and taken once: by default Spark forgets files a week older than the newest,
+    passes over such as come late and takes known ones again when they are touched.
+    The schema is taken from the
     files present now. A single file is streamed from its folder with a
     file-name filter, since stream sources watch folders."""
     schema = spark.read.parquet(path).schema
@@ -18,6 +21,7 @@ def read_stream(spark: SparkSession, path: str, *, files_per_batch: int = 1) ->
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
     )
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")

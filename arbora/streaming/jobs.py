@@ -126,8 +126,18 @@ def parse_svm_stream(spark: SparkSession, folder: str, run_dir: str | None = Non
     return run_to_table(spark, parse_svm_lines(stream, width=width), run_dir or new_run_dir(spark, "parse_svm_stream"))
 
 
-def parse_rating_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Parse arriving rating-file lines with the header fixed beforehand."""
-    header = header_line(read_table(spark, folder, "rating_lines"))
-    stream = read_stream(spark, _table_path(folder, "rating_lines"))
-    return run_to_table(spark, parse_labeled_lines(stream, header), run_dir or new_run_dir(spark, "parse_rating_stream"))
+def parse_rating_stream(
+    spark: SparkSession, folder: str, run_dir: str | None = None, *, files_per_batch: int = 1
+) -> DataFrame:
+    """Parse rating files as they land in the folder ``rating_lines.parquet``, in
+    the order of their arrival. The header is the line with the smallest line_id
+    when the job first starts. It is saved in ``run_dir``, so a restarted job
+    parses files that came since then in the same way."""
+    run_dir = run_dir or new_run_dir(spark, "parse_rating_stream")
+    saved = whole_copy(spark, f"{run_dir}/header")
+    if not saved:
+        header = header_line(read_table(spark, folder, "rating_lines"))
+        saved = save_whole(spark, spark.createDataFrame([(header,)], "line string").write.parquet, f"{run_dir}/header")
+    header = spark.read.parquet(saved).first()["line"]
+    stream = read_stream(spark, _table_path(folder, "rating_lines"), files_per_batch=files_per_batch)
+    return run_to_table(spark, parse_labeled_lines(stream, header), run_dir)

@@ -15,6 +15,7 @@ from arbora.learn.forest import (
 )
 from arbora.learn.indexers import fit_slot_indexer, label_index_table, slot_category_table
 from arbora.learn.metrics import accuracy, overall_precision, regression_summary, rmse, split_report
+from arbora.plans.runs import forest_report
 
 XS = [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
 YS = [1.0, 2.0, 3.0, 10.0, 11.0, 15.0]
@@ -165,3 +166,18 @@ def test_seeded_fits_repeat_on_fresh_layouts(spark):
     a = [r.prediction for r in first.transform(df).orderBy("id").collect()]
     b = [r.prediction for r in second.transform(df).orderBy("id").collect()]
     assert a == b
+
+
+def test_forest_report_takes_any_tables(spark):
+    # Labels follow the first slot; the test table brings one value that training lacks.
+    rows = lambda n: [(float(i % 2), Vectors.dense(i % 2, i % 7)) for i in range(n)]
+    table = lambda data: spark.createDataFrame(data, ["label", "features"])
+    train, test = table(rows(80)), table([*rows(20), (1.0, Vectors.dense(1, 99))])
+    options = dict(num_trees=3, max_depth=3, max_bins=16, seed=1)
+    found = {r.split: r for r in forest_report(train, test, "classification", **options).collect()}
+    assert (found["train"].rows, found["test"].rows) == (80, 21)
+    assert found["train"].metric == 1.0 and found["test"].metric > 0.9
+    found = {r.split: r for r in forest_report(train, test, "regression", **options).collect()}
+    assert found["test"].metric_name == "rmse" and found["test"].metric < 0.3
+    with pytest.raises(ValueError):
+        forest_report(train, test, "clustering", **options)

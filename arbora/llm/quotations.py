@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from arbora.llm.frames import saved
 
@@ -21,6 +22,16 @@ def _hash(text: str) -> Column:
     return F.sha2(F.trim(F.regexp_replace(F.lower(text), r"[\s>]+", " ")), 256)
 
 
+def _as_number(moment: Column, messages: DataFrame) -> Column:
+    """``moment``, of the type of ``sent``, as a number that grows with time."""
+    kind = messages.schema["sent"].dataType
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(moment)
+    if isinstance(kind, TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.expr("timestamp_ntz'1970-01-01 00:00:00'"), moment)
+    return F.unix_date(moment) if isinstance(kind, DateType) else moment
+
+
 def passages(messages: DataFrame) -> DataFrame:
     """The passages of each message (``message`` tells them apart): message,
     thread, sent, place (its first line), level (0: the message's own words),
@@ -64,7 +75,8 @@ def _with_origin(quoted: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
-    """Rebuild conversations from ``messages`` (thread, sent, text).
+    """Rebuild conversations from ``messages`` (thread, sent, text), where ``sent``
+    is a number, a date or a timestamp.
 
     One row per row of ``messages``: thread, sent, ``answers`` (sent of the
     message it replies to, null for a first message or where no quote is found),
@@ -93,7 +105,12 @@ def link_replies(messages: DataFrame) -> DataFrame:
         F.min(
             F.when(
                 F.col("origin").isNotNull(),
-                F.struct("level", (-F.col("origin.sent")).alias("latest"), F.col("origin.message").alias("message")),
+                F.struct(
+                    "level",
+                    (-_as_number(F.col("origin.sent"), messages)).alias("latest"),
+                    F.col("origin.message").alias("message"),
+                    F.col("origin.sent").alias("sent"),
+                ),
             )
         ).alias("nearest"),
         F.count("origin").alias("quotes"),
@@ -113,7 +130,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
             "sent",
             "copies",
             F.col("nearest.message").alias("answered"),
-            (-F.col("nearest.latest")).alias("answers"),
+            F.col("nearest.sent").alias("answers"),
             F.coalesce("quotes", none).alias("quotes"),
             F.coalesce("unknown_quotes", none).alias("unknown_quotes"),
             F.coalesce("text", F.lit("")).alias("text"),

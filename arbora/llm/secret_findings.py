@@ -120,11 +120,17 @@ def scan_secrets(files: DataFrame, labelled: DataFrame) -> DataFrame:
 
     ``labelled`` (doc_id, value, secret) says of some findings in these files
     whether they are secrets. Findings that repeat in a text are answered each.
+    Where none has a label, nothing can be learnt: ``score`` and ``is_secret``
+    are null. Where all have the same one, every finding gets it.
     """
     found = saved(features(candidates(files), frequent_words(files)))
     known = labelled.groupBy("doc_id", "value").agg(F.max("secret").alias("secret"))
-    forest = fit_forest(found.join(known, ["doc_id", "value"]))
-    score = vector_to_array("probability")[1]
-    return forest.transform(found).select(
+    labelled = found.join(known, ["doc_id", "value"])
+    kinds = [r["secret"] for r in labelled.where("secret is not null").select("secret").distinct().collect()]
+    if len(kinds) == 2:
+        scored, score = fit_forest(labelled).transform(found), vector_to_array("probability")[1]
+    else:
+        scored, score = found, F.lit(float(kinds[0]) if kinds else None).cast("double")
+    return scored.select(
         "doc_id", "path", "word_no", "value", score.alias("score"), (score >= THRESHOLD).alias("is_secret")
     )

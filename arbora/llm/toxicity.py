@@ -151,11 +151,15 @@ def _svm(rows: np.ndarray, signs: np.ndarray, share: np.ndarray, steps: int = 15
 
 
 def train(texts: list[str], toxic: np.ndarray, seed: int = 7) -> Machine:
-    """Fit the machine to labelled texts (``toxic`` is boolean)."""
-    if not toxic.any() or toxic.all():
-        raise ValueError("training needs texts of both labels")
+    """Fit the machine to labelled texts (``toxic`` is boolean).
+
+    Where one label is missing, or one label's texts have no word to learn from,
+    nothing tells the labels apart. Every text then gets a score near 0, or near
+    1 if all texts are toxic."""
     rng = np.random.default_rng(seed)
     held = [sorted({w for w in re.split(r"\s+", t) if 3 <= len(w) <= 40}) for t in texts]
+    if len({bool(label) for label, ws in zip(toxic, held, strict=True) if ws}) < 2:
+        return Machine(np.zeros(LETTERS**4, np.float32), 0.0, 1.0, -40.0 if len(toxic) and toxic.all() else 40.0)
     words = sorted({w for ws in held for w in ws})
     place = {w: i for i, w in enumerate(words)}
     pairs = np.array([(d, place[w]) for d, ws in enumerate(held) for w in ws])

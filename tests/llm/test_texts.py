@@ -1,6 +1,7 @@
 import gzip
 import random
 import re
+from datetime import date, datetime
 
 import numpy as np
 
@@ -9,7 +10,7 @@ from arbora.llm.archives import read_archives, salvage, write_archives
 from arbora.llm.personal_data import mask_personal_data, pattern_spans, personal_spans, train_tagger
 from arbora.llm.quality_rules import estimate, judge_documents, keep_sound, ngram_keys, text_statistics
 from arbora.llm.quotations import link_replies
-from arbora.llm.secret_findings import candidates
+from arbora.llm.secret_findings import candidates, scan_secrets
 from arbora.llm.words import WordHashes
 
 
@@ -182,3 +183,31 @@ def test_long_chains_lead_back_to_their_opening(spark):
     found = link_replies(spark.createDataFrame(rows, "thread string, sent long, text string")).collect()
     assert {(r.sent, r.opening, r.depth) for r in found} == {(n, 1 if n < 13 else 13, n - (1 if n < 13 else 13)) for n in range(1, 31)}
     assert not link_replies(spark.createDataFrame([], "thread string, sent long, text string")).collect()
+
+
+def test_messages_may_carry_timestamps(spark):
+    # Made-up mail; the reply quotes two messages, of which the later one is answered.
+    texts = ["First.", "Second.", "Both?\n\n> First.\n\nHm.\n\n> Second."]
+    for kind, moment in (("timestamp", datetime), ("timestamp_ntz", datetime), ("date", date)):
+        rows = [("t", moment(2024, 3, day + 1), text) for day, text in enumerate(texts)]
+        found = link_replies(spark.createDataFrame(rows, f"thread string, sent {kind}, text string")).collect()
+        assert {r.sent: r.answers for r in found} == {rows[0][1]: None, rows[1][1]: None, rows[2][1]: rows[1][1]}
+
+
+def test_secrets_with_few_labels(spark):
+    # Made-up credentials.
+    schema, known = "doc_id long, path string, text string", "doc_id long, value string, secret boolean"
+    files = spark.createDataFrame([(1, None, 'password = "plover"'), (2, "a.txt", "token=xyzzy1"), (3, "b", None)], schema)
+    scores = lambda files, labels: sorted((r.value, r.score, r.is_secret) for r in scan_secrets(files, spark.createDataFrame(labels, known)).collect())
+    assert scores(files.limit(0), []) == []
+    assert scores(files, []) == [("plover", None, None), ("xyzzy1", None, None)]
+    assert scores(files, [(1, "plover", True)]) == [("plover", 1.0, True), ("xyzzy1", 1.0, True)]
+    assert scores(files, [(1, "plover", False)]) == [("plover", 0.0, False), ("xyzzy1", 0.0, False)]
+
+
+def test_toxicity_with_few_labels(spark):
+    # Made-up sentences.
+    docs = spark.createDataFrame([(1, "some words here"), (2, "other words"), (3, None)], "doc_id long, text string")
+    for rows, labels, low, high in ((docs.limit(0), [], 0, 0.01), (docs, [(1, 0), (2, 0)], 0, 0.01), (docs, [(1, 1), (2, 1)], 0.99, 1)):
+        machine = toxicity.fit_toxicity(rows, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert all(low <= x <= high for x in machine.chances(["some words", "", "idle"]))

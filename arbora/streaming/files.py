@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from arbora.workspace import is_file
 
 
-def read_stream(spark: SparkSession, path: str, *, files_per_batch: int = 1) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, *, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Stream the parquet files at ``path`` (a file or a folder), oldest first,
-    ``files_per_batch`` files per micro-batch. However old a file is, it is taken,
+    ``files_per_batch`` files per micro-batch, or as many as ``bytes_per_batch``
+    allows (one at least) if that is given. However old a file is, it is taken,
     and taken once: by default Spark forgets files a week older than the newest,
     passes over such as come late and takes known ones again when they are touched.
     The schema is taken from the
@@ -19,10 +22,13 @@ def read_stream(spark: SparkSession, path: str, *, files_per_batch: int = 1) ->
     schema = spark.read.parquet(path).schema
     reader = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", "36500d")
     )
+    if bytes_per_batch is None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if is_file(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -20,7 +20,10 @@ from arbora.sources.delimited import header_line, parse_labeled_lines
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.sources.tables import read_table
 from arbora.streaming.files import append_stream, read_stream
-from arbora.workspace import new_run_dir, save_whole, whole_copy
+from arbora.workspace import new_run_dir, save_whole, stored_bytes, whole_copy
+
+# The least that a micro-batch of sales takes, if so much has arrived.
+SALES_BATCH_BYTES = 128 << 20
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -70,12 +73,20 @@ def encode_subscriber_rows(subscribers: DataFrame, dictionary: CategoryDictionar
 # Jobs over the table folder.
 
 
+def arriving_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales as a stream to join to the attribute table. Each micro-batch reads
+    all attributes, so it takes at least as many bytes of sales as they have: the
+    work then grows with the tables, not with the number of files times the attributes."""
+    attributes = stored_bytes(spark, _table_path(folder, "parcel_properties"))
+    return read_stream(spark, _table_path(folder, "parcel_sales"), bytes_per_batch=max(attributes, SALES_BATCH_BYTES))
+
+
 def sales_stream_join(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Stream the sales, join each to the attribute table, append; return the table."""
     sales_batch = read_table(spark, folder, "parcel_sales")
     hot = hot_keys(sales_batch, "parcelid")
     props = prepared_properties(spark, folder, hot)
-    stream = read_stream(spark, _table_path(folder, "parcel_sales"))
+    stream = arriving_sales(spark, folder)
     out = run_to_table(spark, join_sales_stream(stream, props, hot), run_dir or new_run_dir(spark, "sales_stream_join"))
     props.unpersist()
     return out
@@ -93,7 +104,7 @@ def score_sales_stream(spark: SparkSession, folder: str, run_dir: str | None = N
     model = GBTRegressionModel.load(saved)
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
     props = prepared_properties(spark, folder, hot)
-    stream = read_stream(spark, _table_path(folder, "parcel_sales"))
+    stream = arriving_sales(spark, folder)
     attributes = attribute_columns(read_table(spark, folder, "parcel_properties"))
     scored = score_sales(join_sales_stream(stream, props, hot), model, attributes)
     out = run_to_table(spark, scored, run_dir)

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from arbora.operators.join import join_prepared, prepared_right
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.streaming import append_stream, read_stream
-from arbora.streaming.jobs import encode_subscriber_stream, parse_rating_stream
+from arbora.streaming.jobs import encode_subscriber_stream, parse_rating_stream, sales_stream_join
 
 
 def land(folder, name, rows, columns=("line_id", "line")):
@@ -74,6 +74,26 @@ def test_micro_batches_neither_shuffle_nor_sort_the_attributes(spark):
         prepared.unpersist()
 
 
+def test_sales_in_many_files_take_few_passes_over_the_attributes(spark, scratch):
+    # Made-up sales in twelve files; two more arrive after the first run.
+    run = f"{scratch}/run"
+    land(f"{scratch}/parcel_properties.parquet", "all", [(i, str(i % 7)) for i in range(50)], ("parcelid", "rooms"))
+    arrive = lambda k: land(
+        f"{scratch}/parcel_sales.parquet", f"part-{k}", [(i, i + k / 100) for i in range(k, k + 45)], ("parcelid", "logerror")
+    )
+    for k in range(12):
+        arrive(k)
+    batches = lambda: [name for name in os.listdir(f"{run}/checkpoint/commits") if name.isdigit()]
+    assert sales_stream_join(spark, scratch, run).count() == 12 * 45
+    assert len(batches()) == 1
+    arrive(12)
+    arrive(13)
+    found = sales_stream_join(spark, scratch, run).collect()
+    assert len(batches()) == 2
+    expected = [(i, i + k / 100, str(i % 7) if i < 50 else None) for k in range(14) for i in range(k, k + 45)]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
 def test_restarted_encoding_keeps_its_codes(spark, scratch):
     # Made-up subscribers; the second file brings a value that sorts before the known ones.
     table, run = f"{scratch}/subscribers.parquet", f"{scratch}/run"

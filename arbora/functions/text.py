@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Characters a number may contain, with the U+0000..U+0020 that may pad it.
-_NUMERIC_CHARS = "0123456789eE+-." + "".join(chr(i) for i in range(0x21))
+# The same between characters U+0000 to U+0020, which the cast to double trims.
+_PADDED_NUMBER = r"\A[\x00-\x20]*+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?[\x00-\x20]*+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,27 +28,16 @@ def trim_control(c: Column | str) -> Column:
     return F.regexp_replace(_col(c).cast("string"), CONTROL_EDGES, "")
 
 
-def _numeric_cast(c: Column | str) -> tuple[Column, Column]:
-    # Spark's text-to-double cast trims U+0000..U+0020 at both ends and accepts
-    # exactly the plain decimal numbers plus forms that need a letter other
-    # than e/E (NaN, Infinity, 1d, hex). Ruling out every other character
-    # therefore gives the number rule with one cast and one character
-    # translation, instead of a trim and a full pattern match per value.
-    text = _col(c).cast("string")
-    value = text.try_cast("double")
-    return value, value.isNotNull() & (F.translate(text, _NUMERIC_CHARS, "") == "")
-
-
 def is_number(c: Column | str) -> Column:
     """True when the trimmed text is a plain decimal number; null stays null."""
-    value, ok = _numeric_cast(c)
-    return F.when(_col(c).isNotNull(), F.coalesce(ok, F.lit(False)))
+    return _col(c).cast("string").rlike(_PADDED_NUMBER)
 
 
 def number_or_null(c: Column | str) -> Column:
     """The value as a double when it is a number, else null."""
-    value, ok = _numeric_cast(c)
-    return F.when(ok, value)
+    # A cast that fails raises and catches an exception inside, which takes far
+    # longer than the pattern, so only numbers are cast.
+    return F.when(is_number(c), _col(c).cast("string").try_cast("double"))
 
 
 def lenient_number(

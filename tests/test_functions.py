@@ -17,6 +17,15 @@ def test_numbers_follow_the_text_rule(spark):
         assert got[bad] is None, bad
 
 
+def test_only_numbers_are_cast(spark):
+    # Line and paragraph separators are no padding; a failed cast would cost an exception each.
+    texts = ["\x007\n", "7\x85", "7\u2028", "\u0667", "0x1p3", "1e", ".", "-", "", " ", "1 2", "1e400"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(number_or_null("t").alias("n"))
+    assert [r.n for r in df.collect()] == [7.0, *[None] * 10, math.inf]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RLIKE") < plan.index("cast(")
+
+
 def test_lenient_numbers(spark):
     df = spark.createDataFrame([("7",), (None,), ("CENTRAL",), (" 2.5 ",)], "t string")
     assert [r[0] for r in df.select(lenient_number("t")).collect()] == [7.0, 0.0, 1.0, 2.5]

@@ -2,8 +2,8 @@
 
 The distance is the largest difference between cumulative shares (the
 Kolmogorov-Smirnov statistic). Rows are counted by value first, so a frequent value
-costs no more than a rare one. Each column's values are then cut into ranges of about
-equal numbers of distinct values, and shares are summed up range by range: a column
+costs no more than a rare one. Spark then partitions the columns' values into ranges of
+about equal numbers of counts, and shares are summed up range by range: a column
 with a different value in every row is spread over many tasks.
 """
 
@@ -40,11 +40,8 @@ def value_drift(df: DataFrame, columns: Sequence[str], group: Column, *, ranges:
     )
     # Between two values of a group only the reference's share grows, so the largest
     # difference lies at one of the group's values or just before it.
-    cuts = [i / ranges for i in range(1, ranges)]
-    edges = counts.groupBy("slot").agg(F.percentile_approx("value", cuts).alias("edges"))
-    ranged = counts.join(F.broadcast(edges), "slot").withColumn(
-        "range", F.size(F.filter(F.array_distinct("edges"), lambda edge: edge < F.col("value")))
-    ).drop("edges")
+    # Which of equally good cuts Spark takes may differ between runs, so they are kept.
+    ranged = counts.repartitionByRange(ranges, "slot", "value").withColumn("range", F.spark_partition_id()).checkpoint()
     is_reference = F.col("group").isNull()
     reference = F.coalesce(F.when(is_reference, F.col("n")), F.lit(0))
 

@@ -42,6 +42,13 @@ def test_drift_matches_all_values_compared(spark, ranges):
     assert alone.distance is None and alone.rows > 0
 
 
+def test_drift_compares_no_value_with_every_range(spark):
+    df = spark.range(100).selectExpr("if(id < 50, null, 'a') as g", "double(id) as x")
+    drift = value_drift(df, ["x"], F.col("g"))
+    assert "lambda" not in drift._jdf.queryExecution().optimizedPlan().toString()
+    assert drift.first().distance == 1.0
+
+
 def test_clean_sales_match_reference_sql(spark, data_root, scratch):
     for name in ("sf0.001", "odd"):
         folder, target = os.path.join(data_root, name), f"{scratch}/{name}"

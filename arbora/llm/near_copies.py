@@ -261,6 +261,17 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return found
 
 
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The index (key, node, size, sketch) of ``sets`` (node, size, sketch, keys), without
+    most keys that only one set has. Copies have all keys in common, so of equal sets one
+    is indexed. Counting sorts out both copies and keys before much is shuffled."""
+    sets = mark_repeated(sets, F.col("node"), "copied")
+    copies = sets.where("copied").groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "keys")])
+    sets = sets.where("not copied").drop("copied").unionByName(copies)
+    held = sets.select("node", "size", "sketch", F.explode("keys").alias("key"))
+    return mark_repeated(held, F.col("key"), "maybe").where("maybe").select("key", "node", "size", "sketch")
+
+
 def near_copies(
     docs: DataFrame, key: str = "doc_id", text: str = "text", *, words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -296,9 +307,7 @@ def near_copies(
     rows = saved(source.mapInPandas(index, f"doc {kind}, n_shingles long, node long, keys array<long>, sketch binary"))
     worded = rows.where("n_shingles > 0")
 
-    # Most keys occur once; counting sorts those out before anything is shuffled.
-    held = worded.select("node", F.col("n_shingles").alias("size"), "sketch", F.explode("keys").alias("key"))
-    held = mark_repeated(held, F.col("key"), "maybe").where("maybe").select("key", "node", "size", "sketch")
+    held = shared_keys(worded.select("node", F.col("n_shingles").alias("size"), "sketch", "keys"))
     pairs = held.repartition("key").sortWithinPartitions("key").mapInPandas(
         lambda batches: candidate_links(batches, percent), "node long, hub long"
     )

@@ -126,3 +126,10 @@ def test_sketches_never_differ_more_than_their_sets():
         differing = lambda a, b: int(np.bitwise_count(np.bitwise_xor(*near.aligned([near.sketch(a), near.sketch(b)]))).sum())
         assert differing(numbers[:size], near_set) <= size // 10 + len(numbers) - size
         assert size in (1, 40_000) or differing(numbers[:size], other) > 0.22 * size
+
+
+def test_index_holds_copies_once(spark):
+    # Made-up sets: 40 copies of one set, a set that shares a key with it, and one alone.
+    sets = [(1, 3, b"s", [10, 11, 12])] * 40 + [(2, 3, b"t", [12, 13, 14]), (3, 2, b"u", [20, 21])]
+    found = near.shared_keys(spark.createDataFrame(sets, "node long, size long, sketch binary, keys array<long>"))
+    assert sorted((r.key, r.node, r.size, bytes(r.sketch)) for r in found.collect()) == [(12, 1, 3, b"s"), (12, 2, 3, b"t")]

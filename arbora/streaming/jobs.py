@@ -20,10 +20,12 @@ from arbora.sources.delimited import header_line, parse_labeled_lines
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.sources.tables import read_table
 from arbora.streaming.files import append_stream, read_stream
-from arbora.workspace import new_run_dir, save_whole, stored_bytes, whole_copy
+from arbora.workspace import new_run_dir, save_whole, stored_bytes, stored_files, whole_copy
 
 # The least that a micro-batch of sales takes, if so much has arrived.
 SALES_BATCH_BYTES = 128 << 20
+# About the most micro-batches that rating files which are there at the start take.
+RATING_BATCHES = 20
 
 
 def _table_path(folder: str, name: str) -> str:
@@ -138,17 +140,22 @@ def parse_svm_stream(spark: SparkSession, folder: str, run_dir: str | None = Non
 
 
 def parse_rating_stream(
-    spark: SparkSession, folder: str, run_dir: str | None = None, *, files_per_batch: int = 1
+    spark: SparkSession, folder: str, run_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse rating files as they land in the folder ``rating_lines.parquet``, in
     the order of their arrival. The header is the line with the smallest line_id
     when the job first starts. It is saved in ``run_dir``, so a restarted job
-    parses files that came since then in the same way."""
+    parses files that came since then in the same way.
+
+    A few files are taken one by one. Each micro-batch has a fixed cost, so of many
+    files it takes several in a row, unless ``files_per_batch`` says how many."""
     run_dir = run_dir or new_run_dir(spark, "parse_rating_stream")
     saved = whole_copy(spark, f"{run_dir}/header")
     if not saved:
         header = header_line(read_table(spark, folder, "rating_lines"))
         saved = save_whole(spark, spark.createDataFrame([(header,)], "line string").write.parquet, f"{run_dir}/header")
     header = spark.read.parquet(saved).first()["line"]
-    stream = read_stream(spark, _table_path(folder, "rating_lines"), files_per_batch=files_per_batch)
+    inbox = _table_path(folder, "rating_lines")
+    files_per_batch = files_per_batch or max(1, -(-stored_files(spark, inbox) // RATING_BATCHES))
+    stream = read_stream(spark, inbox, files_per_batch=files_per_batch)
     return run_to_table(spark, parse_labeled_lines(stream, header), run_dir)

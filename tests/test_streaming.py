@@ -74,6 +74,16 @@ def test_micro_batches_neither_shuffle_nor_sort_the_attributes(spark):
         prepared.unpersist()
 
 
+def test_many_rating_files_take_few_micro_batches(spark, scratch):
+    # Made-up rating files of one line each, and their header.
+    inbox, run = f"{scratch}/rating_lines.parquet", f"{scratch}/run"
+    for k in range(50):
+        land(inbox, f"part-{k:02}", [(2 * k, "a,rating"), (2 * k + 1, f"{k},{k % 3}")])
+    found = parse_rating_stream(spark, scratch, run).collect()
+    assert sorted((r.line_id, r.label) for r in found) == [(2 * k + 1, k % 3) for k in range(50)]
+    assert len([name for name in os.listdir(f"{run}/checkpoint/commits") if name.isdigit()]) <= 20
+
+
 def test_sales_in_many_files_take_few_passes_over_the_attributes(spark, scratch):
     # Made-up sales in twelve files; two more arrive after the first run.
     run = f"{scratch}/run"

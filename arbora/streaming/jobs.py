@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.operators.encode import CategoryDictionary, encoded_rows
-from arbora.operators.features import dense_examples
 from arbora.operators.join import hot_keys, join_prepared, prepared_right
+from arbora.plans.parcels import attribute_columns, attribute_numbers, sale_examples, train_boosted
 from arbora.sources.delimited import header_line, parse_labeled_lines
 from arbora.sources.libsvm import parse_svm_lines
 from arbora.sources.tables import read_table
@@ -58,11 +58,9 @@ def prepared_properties(spark: SparkSession, folder: str, hot: list) -> DataFram
 
 
 def score_sales(joined: DataFrame, model, attributes: list[str]) -> DataFrame:
-    """Vectorise joined sales like the batch examples and score them."""
-    ex = dense_examples(
-        joined, "logerror", ["transactiondate", *attributes], keep=["parcelid", "transactiondate", "loaded_at"]
-    )
-    return model.transform(ex).select(
+    """Score sales that are joined to the numbers of ``attributes``, as examples
+    made like those of the batch jobs."""
+    return model.transform(sale_examples(joined, attributes)).select(
         "parcelid", F.col("label").alias("logerror"), "transactiondate", "loaded_at", "prediction"
     )
 
@@ -97,17 +95,16 @@ def sales_stream_join(spark: SparkSession, folder: str, run_dir: str | None = No
 def score_sales_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Score arriving sales with the boosted parcel model trained beforehand. The
     model is saved in ``run_dir`` too, so a restarted job scores with the same one."""
-    from arbora.plans.parcels import attribute_columns, train_boosted
-
     run_dir = run_dir or new_run_dir(spark, "score_sales_stream")
     saved = whole_copy(spark, f"{run_dir}/model") or save_whole(
         spark, train_boosted(spark, folder).model.write().save, f"{run_dir}/model"
     )
     model = GBTRegressionModel.load(saved)
     hot = hot_keys(read_table(spark, folder, "parcel_sales"), "parcelid")
-    props = prepared_properties(spark, folder, hot)
+    table = read_table(spark, folder, "parcel_properties")
+    attributes = attribute_columns(table)
+    props = prepared_right(attribute_numbers(table, attributes), "parcelid", hot)
     stream = arriving_sales(spark, folder)
-    attributes = attribute_columns(read_table(spark, folder, "parcel_properties"))
     scored = score_sales(join_sales_stream(stream, props, hot), model, attributes)
     out = run_to_table(spark, scored, run_dir)
     props.unpersist()

@@ -1,11 +1,15 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from arbora.functions.vectors import dense_vector
 from arbora.learn import inspect
+from arbora.learn.boosting import ordered_sum
 from arbora.learn.forest import (
     fit_boosted_regressor,
     fit_forest_classifier,
@@ -181,3 +185,48 @@ def test_forest_report_takes_any_tables(spark):
     assert found["test"].metric_name == "rmse" and found["test"].metric < 0.3
     with pytest.raises(ValueError):
         forest_report(train, test, "clustering", **options)
+
+
+def test_boosted_trees_equal_those_of_mllib(spark):
+    # So many rows that the bins are placed by a sample. The third slot never splits.
+    rng = random.Random(3)
+    rows = []
+    for i in range(15_000):
+        a, b = rng.uniform(-5, 5), float(rng.randint(0, 9))
+        rows.append((a * b + (b > 4) * 3 + rng.gauss(0, 1), Vectors.dense([a, b, 7.0]) if i % 2 else Vectors.sparse(3, [0, 1, 2], [a, b, 7.0])))
+    df = spark.createDataFrame(rows, ["label", "features"])
+    ours = fit_boosted_regressor(df, rounds=7, max_depth=4)
+    theirs = GBTRegressor(maxIter=7, maxDepth=4, stepSize=0.1, seed=123).fit(df)
+    assert [t.numNodes for t in ours.trees] == [t.numNodes for t in theirs.trees]
+    assert ours.treeWeights == theirs.treeWeights and ours.numFeatures == theirs.numFeatures == 3
+    assert ours.featureImportances.toArray() == pytest.approx(theirs.featureImportances.toArray())
+    both = theirs.transform(ours.transform(df).withColumnRenamed("prediction", "own"))
+    assert both.where("abs(own - prediction) > 1e-9").count() == 0
+
+
+def test_boosting_refuses_rows_it_cannot_use(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "label double, x double").select("label", dense_vector("x").alias("features"))
+    constant = fit_boosted_regressor(table((2.5, 1.0), (2.5, 2.0)), rounds=2)
+    assert [t.numNodes for t in constant.trees] == [1, 1] and constant.predict(Vectors.dense([9.0])) == 2.5
+    for broken in (table((1.0, 1.0)).where("false"), table((None, 1.0)), table((1.0, float("nan")))):
+        with pytest.raises(Exception, match="no rows|must be numbers"):
+            fit_boosted_regressor(broken, rounds=2)
+
+
+@pytest.mark.parametrize("n", [5, 40, 1500])
+def test_ordered_sum_takes_any_number_of_parts(spark, n):
+    parts = spark.sparkContext.parallelize(range(n), 4).map(lambda i: (i, np.array([i, 1.0])))
+    assert ordered_sum(parts, n).tolist() == [n * (n - 1) / 2, n]
+
+
+def test_boosting_does_not_convert_rows_again_in_each_pass(spark):
+    """All passes over the rows read the blocks that were made once."""
+    made = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        made.add(1)
+        return x
+
+    df = spark.range(1000).select(F.col("id").cast("double").alias("label"), F.udf(count, "double")(F.col("id").cast("double")).alias("x"))
+    fit_boosted_regressor(df.select("label", dense_vector("x").alias("features")), rounds=7, max_depth=3)
+    assert made.value <= 3 * 1000

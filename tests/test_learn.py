@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from arbora.functions.vectors import dense_vector
-from arbora.learn import inspect
+from arbora.learn import boosting, inspect
 from arbora.learn.boosting import ordered_sum
 from arbora.learn.forest import (
     fit_boosted_regressor,
@@ -230,3 +230,25 @@ def test_boosting_does_not_convert_rows_again_in_each_pass(spark):
     df = spark.range(1000).select(F.col("id").cast("double").alias("label"), F.udf(count, "double")(F.col("id").cast("double")).alias("x"))
     fit_boosted_regressor(df.select("label", dense_vector("x").alias("features")), rounds=7, max_depth=3)
     assert made.value <= 3 * 1000
+
+
+def test_boosting_takes_few_tasks_for_many_small_partitions(spark, monkeypatch):
+    """Starting a task takes as long as a pass over many rows."""
+    tasks, level_sums = [], boosting.level_sums
+    monkeypatch.setattr(boosting, "level_sums", lambda blocks, *rest: tasks.append(blocks.getNumPartitions()) or level_sums(blocks, *rest))
+    df = spark.range(0, 500, 1, 40).select(F.col("id").cast("double").alias("label"), dense_vector("id").alias("features"))
+    fit_boosted_regressor(df, rounds=1, max_depth=2)
+    assert tasks == [boosting.LEAST_PARTITIONS] * 2
+
+
+@pytest.mark.parametrize("depth", [1, 4, 5, 7])
+def test_rows_reach_their_nodes(depth):
+    rng = np.random.default_rng(depth)
+    block = rng.integers(0, 32, (6, 500))
+    feature, last_bin = rng.integers(-1, 6, (1 << depth) - 1), rng.integers(0, 31, (1 << depth) - 1)
+    found = boosting.finder(boosting.Tree(feature, last_bin, feature, feature), 32, depth)(block)
+    for row, node in zip(block.T, found):
+        at = 0
+        for _ in range(depth):
+            at = 2 * at + 1 + int(feature[at] >= 0 and row[feature[at]] > last_bin[at])
+        assert node == at - (1 << depth) + 1

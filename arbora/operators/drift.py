sales_feature_drift: sort one range of values in each task

Symptom: comparing each month's values with the reference spilled to disk when memory was short, because one task sorted many value ranges at once.
Evidence: on 10.5 million sales (0.3 GB of parquet, 6 tasks sharing 2.4 GB of heap) tasks of that stage held up to 386 MB and spilled 25 MB to disk; the join and count before it spilled another 98 MB.
Fix: each range is a task of its own, the number of ranges follows from the number of counts, one sort is dropped, and sums of earlier ranges travel as rows instead of a broadcast that grows with the ranges.
Effect: at 1 GB of input CPU 1509 -> 1578 s, shuffle 4.85 -> 4.75 GB, spill 0.18 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 1443 -> 612 MB; at 6 GB of input CPU 6603 -> 6495 s, shuffle 27.02 -> 26.46 GB, spill 1.19 -> 0.00 GB, read 4.58 -> 4.58 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 2047 -> 508 MB; with hot keys, at 1 GB of input CPU 1398 -> 1574 s, shuffle 4.45 -> 4.36 GB, spill 0.20 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 37 -> 42 s, peak JVM execution memory of a task 1443 -> 612 MB.

@@ -3,8 +3,8 @@
 The distance is the largest difference between cumulative shares (the
 Kolmogorov-Smirnov statistic). Rows are counted by value first, so a frequent value
 costs no more than a rare one. Spark then partitions the columns' values into ranges of
-about equal numbers of counts, and shares are summed up range by range: a column
-with a different value in every row is spread over many tasks.
+about equal numbers of counts, and shares are summed up range by range, each in a task of its
+own: a column with a different value in every row is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from arbora.functions.text import lenient_number
 
-RANGES = 256
+# About how many counts a range holds, and the least number of ranges.
+RANGE_ROWS = 100_000
+LEAST_RANGES = 64
 
 
-def value_drift(df: DataFrame, columns: Sequence[str], group: Column, *, ranges: int = RANGES) -> DataFrame:
+def value_drift(df: DataFrame, columns: Sequence[str], group: Column, *, ranges: int | None = None) -> DataFrame:
     """One row per group and column: ``group``, ``column_name``, ``rows``,
     ``null_share`` and ``distance``, the largest absolute difference, over all values
     v, between the group's share of rows with a value of at most v and that of the
@@ -41,34 +43,36 @@ def value_drift(df: DataFrame, columns: Sequence[str], group: Column, *, ranges:
     # Between two values of a group only the reference's share grows, so the largest
     # difference lies at one of the group's values or just before it.
     # Which of equally good cuts Spark takes may differ between runs, so they are kept.
+    ranges = ranges or max(LEAST_RANGES, counts.count() // RANGE_ROWS)
     ranged = counts.repartitionByRange(ranges, "slot", "value").withColumn("range", F.spark_partition_id()).checkpoint()
     is_reference = F.col("group").isNull()
     reference = F.coalesce(F.when(is_reference, F.col("n")), F.lit(0))
 
-    sums = ranged.groupBy("slot", "range", "group").agg(F.sum("n").alias("n"))
+    sums = ranged.groupBy("slot", "range", "group").agg(F.sum("n").alias("n")).checkpoint()
+    totals = sums.groupBy("slot", "group").agg(F.sum("n").alias("n"))
+    totals = totals.select("slot", "group", F.col("n").alias("rows"), F.sum(reference).over(Window.partitionBy("slot")).alias("reference_rows"))
+    # What earlier ranges hold enters a range as rows without a value, which sort first.
     by_range = Window.orderBy("range").rangeBetween(Window.unboundedPreceding, -1)
-    earlier = sums.select(
-        "slot",
-        "range",
-        "group",
-        F.coalesce(F.sum("n").over(by_range.partitionBy("slot", "group")), F.lit(0)).alias("own_earlier"),
-        F.coalesce(F.sum(reference).over(by_range.partitionBy("slot")), F.lit(0)).alias("reference_earlier"),
-        F.sum(reference).over(Window.partitionBy("slot")).alias("reference_rows"),
-        F.sum("n").over(Window.partitionBy("slot", "group")).alias("rows"),
-    )
+    own_earlier = sums.where(~is_reference).withColumn("n", F.sum("n").over(by_range.partitionBy("slot", "group")))
+    reference_earlier = sums.groupBy("slot", "range").agg(F.sum(reference).alias("n"))
+    reference_earlier = reference_earlier.withColumn("n", F.sum("n").over(by_range.partitionBy("slot")))
+    earlier = own_earlier.unionByName(reference_earlier, allowMissingColumns=True)
+
     ordered = Window.partitionBy("slot", "range").orderBy("value")
     until = (Window.unboundedPreceding, Window.currentRow)
+    # One range to a task: what a task sorts stays small however many counts there are.
     shares = (
-        ranged.withColumns({
+        ranged.unionByName(earlier, allowMissingColumns=True)
+        .repartitionById(ranges, "range")
+        .withColumns({
             "own": F.sum("n").over(Window.partitionBy("slot", "range", "group").orderBy("value").rowsBetween(*until)),
             "reference": F.sum(reference).over(ordered.rangeBetween(*until)),
-            "reference_here": F.sum(reference).over(Window.partitionBy("slot", "range", "value")),
+            "reference_here": F.sum(reference).over(ordered.rangeBetween(Window.currentRow, Window.currentRow)),
         })
-        .where(~is_reference)
-        .join(F.broadcast(earlier), ["slot", "range", "group"])
+        .where(~is_reference & F.col("value").isNotNull())
+        .join(F.broadcast(totals), ["slot", "group"])
     )
-    own = F.col("own") + F.col("own_earlier")
-    other = F.col("reference") + F.col("reference_earlier")
+    own, other = F.col("own"), F.col("reference")
     gap = lambda a, b: F.abs(a / F.col("rows") - F.try_divide(b, F.col("reference_rows")))
     distance = F.greatest(gap(own, other), gap(own - F.col("n"), other - F.col("reference_here")))
     names = F.array(*[F.lit(c) for c in columns])

@@ -1,12 +1,14 @@
 import datetime as dt
 import os
 import random
+import re
 
 import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arbora.operators import drift
 from arbora.operators.drift import value_drift
 from arbora.plans import sale_models
 from tests.conftest import duck_views, normalized
@@ -49,6 +51,33 @@ def test_drift_compares_no_value_with_every_range(spark):
     assert drift.first().distance == 1.0
 
 
+def test_drift_sorts_one_range_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(drift, "RANGE_ROWS", 10)
+    monkeypatch.setattr(drift, "LEAST_RANGES", 3)
+    for rows, ranges in ((20, 3), (170, 17)):
+        df = spark.range(rows).selectExpr("if(id % 2 = 0, null, 'a') as g", "double(id) as x")
+        found = value_drift(df, ["x"], F.col("g"))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        exchange = re.search(r"Exchange (\w+)\(.*, (\d+)\), ", plan[plan.index("Window") :])
+        assert exchange.groups() == ("shufflepartitionidpassthrough", str(ranges))
+        assert found.first().distance == pytest.approx(2 / rows)
+
+
+def test_drift_of_no_rows_is_empty(spark):
+    df = spark.createDataFrame([], "g string, x double, t string")
+    assert value_drift(df, ["x", "t"], F.col("g")).collect() == []
+
+
+def test_drift_keeps_odd_numbers_and_repeated_rows(spark):
+    nan = float("nan")
+    rows = [(None, -0.0), (None, 0.0), (None, None), (None, nan), ("a", nan), ("a", nan), ("a", None), ("a", 0.0)] * 3
+    df = spark.createDataFrame(rows, "g string, x double")
+    for ranges in (1, 5):
+        row = value_drift(df, ["x"], F.col("g"), ranges=ranges).first()
+        assert (row.rows, row.null_share, row.distance) == (12, 0.25, 0.25)
+    assert value_drift(df.where("g is null"), ["x"], F.col("g")).collect() == []
+
+
 def test_clean_sales_match_reference_sql(spark, data_root, scratch):
     for name in ("sf0.001", "odd"):
         folder, target = os.path.join(data_root, name), f"{scratch}/{name}"
